@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rentlens import config
 from rentlens.functions import dates, prices
-from rentlens.functions.html import ad_fields_of
+from rentlens.functions.html import ad_fields_of, spread_for_parsing
 from rentlens.functions.text import ustrip
 
 OUTCOME_OK = "ok"
@@ -28,7 +28,7 @@ def parse_ad_pages(pages: DataFrame, today_word: str = config.TODAY_WORD,
     run as column expressions on the parameter lines the parser returns.
     """
     usable = (F.col("status") == 200) & F.col("html").isNotNull()
-    parsed = (pages.withColumn("parsed", usable)
+    parsed = (spread_for_parsing(pages).withColumn("parsed", usable)
               .withColumn("f", F.when(usable, ad_fields_of(F.col("html")))).drop("html"))
     lines = F.col("f.lines")
     rooms = _last_value(lines, config.ROOMS_PREFIX)

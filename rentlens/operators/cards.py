@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rentlens import config
 from rentlens.functions import dates, footer, prices
-from rentlens.functions.html import cards_of
+from rentlens.functions.html import cards_of, spread_for_parsing
 from rentlens.operators.dims import district_names, restrict_ids
 
 
@@ -22,7 +22,7 @@ def parse_search_pages(pages: DataFrame, base_url: str = config.BASE_URL) -> Dat
     Each page is parsed exactly once; everything downstream carries only the
     small card structs.
     """
-    parsed = pages.withColumn(
+    parsed = spread_for_parsing(pages).withColumn(
         "cards", F.when((F.col("status") == 200) & F.col("html").isNotNull(),
                         cards_of(F.col("html"))))
     return (parsed
@@ -50,7 +50,8 @@ def explode_cards(pages: DataFrame, base_url: str = config.BASE_URL) -> DataFram
     Stored repeats of a capture are removed after parsing, on the small card
     arrays rather than on the HTML.
     """
-    usable = pages.filter((F.col("status") == 200) & F.col("html").isNotNull())
+    usable = spread_for_parsing(
+        pages.filter((F.col("status") == 200) & F.col("html").isNotNull()))
     parsed = (usable.select("capture_id", "district_id", "fetched_on",
                             cards_of(F.col("html")).alias("cards"))
               .dropDuplicates(["capture_id"]))
@@ -96,53 +97,53 @@ def latest_page_captures(parsed: DataFrame) -> DataFrame:
             .select("crawl_id", "page", "c.*"))
 
 
-def pagination_cutoff(pages: DataFrame, districts: DataFrame, max_pages: int = config.MAX_PAGES,
-                      district_ids: list[int] | None = None, keep_cards: bool = False) -> DataFrame:
-    """Pages of each crawl before its first failed, missing or card-less page.
+def page_table(pages: DataFrame, districts: DataFrame, max_pages: int = config.MAX_PAGES,
+               district_ids: list[int] | None = None) -> DataFrame:
+    """The capture used for every (crawl, page) of pages 1..max_pages, parsed.
 
-    A crawl is one ``crawl_id``.  Only pages 1..max_pages matter; each uses its
-    latest capture.  A page is good when the capture is status 200 with no
-    error, a body and at least one card with a link.  The kept pages are the
-    unbroken run of good pages from page 1: with good pages numbered in page
-    order, page p is kept exactly when its number is p.  Every window here is
-    one crawl, at most ``max_pages`` rows.
+    Only crawls of known (and, if given, requested) districts count.  Each
+    page is parsed once; the result holds the card arrays, the number of
+    cards with a link and the fetch status, and no HTML.
     """
     names = district_names(restrict_ids(districts, district_ids))
     scoped = (pages.filter(F.col("page").between(1, max_pages))
               .join(names, "district_id"))
-    parsed = parse_search_pages(scoped)
-    latest = latest_page_captures(parsed)
-    good = latest.filter(fetched_ok(html="html_present") & (F.col("url_cards") > 0))
+    return latest_page_captures(parse_search_pages(scoped))
+
+
+def kept_pages(table: DataFrame) -> DataFrame:
+    """Pages of each crawl before its first failed, missing or card-less page.
+
+    A page is good when its capture is status 200 with no error, a body and at
+    least one card with a link.  The kept pages are the unbroken run of good
+    pages from page 1: with good pages numbered in page order, page p is kept
+    exactly when its number is p.  Each window is one crawl, at most
+    ``max_pages`` rows.
+    """
+    good = table.filter(fetched_ok(html="html_present") & (F.col("url_cards") > 0))
     numbered = good.withColumn(
         "n", F.row_number().over(Window.partitionBy("crawl_id").orderBy("page")))
-    kept = numbered.filter(F.col("n") == F.col("page"))
-    cols = ["crawl_id", "page", "district_id", "district", "capture_id", "fetched_on",
-            F.col("url_cards").cast("int").alias("cards")]
-    if keep_cards:
-        cols.append("cards_array")
-        kept = kept.withColumnRenamed("cards", "cards_array")
-    return kept.select(*cols)
+    return numbered.filter(F.col("n") == F.col("page")).drop("n")
 
 
-def crawl_stats(pages: DataFrame, districts: DataFrame, max_pages: int = config.MAX_PAGES,
-                district_ids: list[int] | None = None) -> DataFrame:
+def pagination_cutoff(pages: DataFrame, districts: DataFrame, max_pages: int = config.MAX_PAGES,
+                      district_ids: list[int] | None = None) -> DataFrame:
+    """Kept pages of every crawl, one row each with its capture and card count."""
+    kept = kept_pages(page_table(pages, districts, max_pages, district_ids))
+    return kept.select("crawl_id", "page", "district_id", "district", "capture_id", "fetched_on",
+                       F.col("url_cards").cast("int").alias("cards"))
+
+
+def crawl_stats_of(table: DataFrame, max_pages: int = config.MAX_PAGES) -> DataFrame:
     """Per crawl, per district and overall: kept pages, cards and why a crawl stopped."""
-    names = district_names(restrict_ids(districts, district_ids))
-    scoped = pages.filter(F.col("page").between(1, max_pages)).join(names, "district_id")
-    # Only counts are needed here, so the card arrays are dropped before the
-    # per-page table is cached for its three uses.
-    latest = latest_page_captures(parse_search_pages(scoped).drop("cards")).cache()
-    good = latest.filter(fetched_ok(html="html_present") & (F.col("url_cards") > 0))
-    numbered = good.withColumn(
-        "n", F.row_number().over(Window.partitionBy("crawl_id").orderBy("page")))
-    kept = numbered.filter(F.col("n") == F.col("page"))
-    crawls = latest.select("crawl_id", "district_id").dropDuplicates(["crawl_id"])
+    kept = kept_pages(table)
+    crawls = table.select("crawl_id", "district_id").dropDuplicates(["crawl_id"])
     per_crawl = (crawls.join(kept.groupBy("crawl_id").agg(
         F.count("*").alias("pages"), F.sum("url_cards").alias("cards")), "crawl_id", "left")
         .select("crawl_id", "district_id",
                 F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages"),
                 F.coalesce("cards", F.lit(0)).cast("bigint").alias("cards")))
-    stop_page = latest.select(
+    stop_page = table.select(
         "crawl_id", F.col("page").alias("stop_page"),
         F.when((F.col("status") == 200) & F.col("error").isNull() & F.col("html_present")
                & (F.col("url_cards") == 0), "empty").otherwise("failed").alias("stop_kind"))
@@ -168,13 +169,27 @@ def crawl_stats(pages: DataFrame, districts: DataFrame, max_pages: int = config.
         F.when(F.col("g") == 0, F.col("stop_reason")).alias("stop_reason"))
 
 
-def listing_rows(kept_pages: DataFrame) -> DataFrame:
-    """Listing rows of the kept pages: one per card with a link, fields parsed."""
-    exploded = kept_pages.select(
-        "capture_id", "district_id", "district", "fetched_on",
-        F.posexplode("cards_array").alias("card_no", "card"))
+def crawl_stats(pages: DataFrame, districts: DataFrame, max_pages: int = config.MAX_PAGES,
+                district_ids: list[int] | None = None) -> DataFrame:
+    """Crawl statistics straight from a search-page archive.
+
+    Only counts are needed, so the card arrays are dropped and the per-page
+    table is cached for its three uses.
+    """
+    table = page_table(pages, districts, max_pages, district_ids).drop("cards").cache()
+    return crawl_stats_of(table, max_pages)
+
+
+def listing_rows(kept: DataFrame, carry: list[str] | tuple = ()) -> DataFrame:
+    """Listing rows of the kept pages: one per card with a link, fields parsed.
+
+    ``carry`` names page columns copied onto every row.
+    """
+    exploded = kept.select(
+        "capture_id", "district_id", "district", "fetched_on", *carry,
+        F.posexplode("cards").alias("card_no", "card"))
     cards = exploded.select("capture_id", F.col("card_no").cast("int"), "district_id",
-                            "district", "fetched_on", *_card_columns()
+                            "district", "fetched_on", *carry, *_card_columns()
                             ).filter(F.col("url").isNotNull())
     foot = footer.split_footer(F.col("footer_text"))
     with_foot = cards.withColumn("foot", foot)
@@ -190,15 +205,14 @@ def listing_rows(kept_pages: DataFrame) -> DataFrame:
         F.col("posted.time_raw").alias("time_raw"),
         "card_id", "district_id",
         F.col("district").alias("district_name"),
-        "district", "capture_id", "card_no", "fetched_on",
+        "district", "capture_id", "card_no", "fetched_on", *carry,
     )
 
 
 def build_listing_rows(pages: DataFrame, districts: DataFrame, max_pages: int = config.MAX_PAGES,
                        district_ids: list[int] | None = None) -> DataFrame:
     """Raw listing rows from a search-page archive, one per linked card of a kept page."""
-    kept = pagination_cutoff(pages, districts, max_pages, district_ids, keep_cards=True)
-    return listing_rows(kept)
+    return listing_rows(kept_pages(page_table(pages, districts, max_pages, district_ids)))
 
 
 def page_plan(districts: DataFrame, district_ids: list[int] | None = None,

@@ -72,22 +72,31 @@ def valid_ratio(ppm: F.Column) -> F.Column:
 def weighted_pairs(cleaned: DataFrame, details: DataFrame, districts: DataFrame | None = None,
                    keep_invalid: bool = False, local_currency: str = config.LOCAL_CURRENCY,
                    rate: float = config.EXCHANGE_RATE,
-                   not_specified: str = config.NOT_SPECIFIED) -> DataFrame:
+                   not_specified: str = config.NOT_SPECIFIED,
+                   reduce_details: bool = True) -> DataFrame:
     """Priced pairs as distinct value combinations with a weight ``w``.
 
     Columns: district, card_id, condition, number_rooms, furniture, area,
     price_uzs, price_per_sq_meter, w.  Summing ``w`` over any grouping gives
     the number of priced rows ``priced_listings`` would return for it.
+    With ``reduce_details`` off, each details row keeps its own row (weight
+    from the listing side only), which a details stream needs: a streaming
+    plan allows one aggregation.
     """
     d = details
     if districts is not None:
         d = d.join(_known(districts), "district", "left_semi")
-    detail_side = (d.select(
+    detail_side = d.select(
         "district", "card_id",
         fill_condition(F.col("condition"), not_specified).alias("condition"),
         "number_rooms", "furniture", prices.area_value(F.col("area")).alias("area"))
-        .groupBy("district", "card_id", "condition", "number_rooms", "furniture", "area")
-        .agg(F.count(F.lit(1)).alias("wd"))).alias("d")
+    if reduce_details:
+        detail_side = (detail_side
+                       .groupBy("district", "card_id", "condition", "number_rooms", "furniture", "area")
+                       .agg(F.count(F.lit(1)).alias("wd")))
+    else:
+        detail_side = detail_side.withColumn("wd", F.lit(1).cast("long"))
+    detail_side = detail_side.alias("d")
     listing_side = (cleaned.select(
         "district", "card_id",
         prices.price_uzs(F.col("price_value"), F.col("price_currency"),

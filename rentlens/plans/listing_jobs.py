@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,14 +116,19 @@ def run_build_listings(spark: SparkSession, data_dir: str, output: str,
     districts = tables.districts(spark, data_dir)
     if district_ids:
         pages = pages.filter(F.col("district_id").isin([int(i) for i in district_ids]))
-    rows = cards.build_listing_rows(pages, districts, max_pages, district_ids)
-    crawled = [r["district"] for r in
-               pages.select("district_id").distinct()
-               .join(districts.select("district_id", "district"), "district_id")
-               .select("district").collect()]
-    writers.write_by_district(rows.select(*RAW_OUTPUT_COLUMNS), output, crawled)
+    # Parse every page once into a written table; rows and statistics both
+    # read it, and a lost executor recomputes from it rather than from HTML.
+    table_path = f"{output}_runs/{uuid.uuid4().hex}/pages"
+    cards.page_table(pages, districts, max_pages, district_ids).write.parquet(table_path)
+    table = spark.read.parquet(table_path)
+    kept = cards.kept_pages(table)
+    # Crawled districts whose crawls kept no page yield no rows: clear them.
+    without_rows = [r["district"] for r in table.select("district").distinct()
+                    .join(kept.select("district").distinct(), "district", "left_anti").collect()]
+    rows = cards.listing_rows(kept)
+    writers.write_by_district(rows.select(*RAW_OUTPUT_COLUMNS), output, without_rows)
     written = spark.read.parquet(output).select(*RAW_OUTPUT_COLUMNS)
-    stats = cards.crawl_stats(pages, districts, max_pages, district_ids)
+    stats = cards.crawl_stats_of(table, max_pages)
     return ListingsBuild(written, stats)
 
 
@@ -148,8 +154,12 @@ def run_clean_listings(raw: DataFrame, output: str, district: str | None = None)
     if district is not None:
         raw = raw.filter(F.col("district") == district)
     cleaned = cleaning.clean_listings(raw)
-    present = [district] if district is not None else None
-    writers.write_by_district(cleaned, output, present)
+    # A district whose raw rows all vanish cannot happen (a lone priceless row
+    # stays), but a requested district without raw rows must be cleared.
+    clear = None
+    if district is not None and raw.isEmpty():
+        clear = [district]
+    writers.write_by_district(cleaned, output, clear)
     spark = raw.sparkSession
     written = writers.read_partitioned(spark, output, schemas.LISTINGS)
     if district is not None:

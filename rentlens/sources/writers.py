@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_by_district(df: DataFrame, path: str, districts: list[str] | None = None,
+def write_by_district(df: DataFrame, path: str, clear: list[str] | None = None,
                       fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``district``, replacing only the districts written.
 
     Dynamic partition overwrite leaves every other district's folder as it was.
-    ``districts`` names the districts this write is responsible for: their
-    partitions are first replaced by empty ones, so a responsible district
-    without rows loses its stale rows, and the data write then fills the
-    districts that have rows.  ``df`` is computed once, by the data write.
+    ``clear`` names districts this write is responsible for that have no rows:
+    their partitions are replaced by empty ones, so their stale rows from an
+    earlier run disappear.
     """
-    if districts:
+    if clear:
         spark = df.sparkSession
         empty = spark.createDataFrame([], df.drop("district").schema)
-        for name in sorted(set(districts)):
+        for name in sorted(set(clear)):
             empty.write.mode("overwrite").format(fmt).save(f"{path}/district={name}")
     (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
