@@ -144,12 +144,12 @@ def crawl_stats_of(table: DataFrame, max_pages: int = config.MAX_PAGES) -> DataF
                 F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages"),
                 F.coalesce("cards", F.lit(0)).cast("bigint").alias("cards")))
     stop_page = table.select(
-        "crawl_id", F.col("page").alias("stop_page"),
+        F.col("crawl_id").alias("stop_crawl"), F.col("page").alias("stop_page"),
         F.when((F.col("status") == 200) & F.col("error").isNull() & F.col("html_present")
                & (F.col("url_cards") == 0), "empty").otherwise("failed").alias("stop_kind"))
-    with_stop = (per_crawl.join(stop_page, (per_crawl.crawl_id == stop_page.crawl_id)
-                                & (stop_page.stop_page == per_crawl.pages + 1), "left")
-                 .drop(stop_page.crawl_id))
+    with_stop = per_crawl.join(
+        stop_page, (F.col("crawl_id") == F.col("stop_crawl"))
+        & (F.col("stop_page") == F.col("pages") + 1), "left")
     reason = (F.when(F.col("pages") >= max_pages, "max_pages")
               .when(F.col("stop_kind").isNull(), "missing")
               .otherwise(F.col("stop_kind")))

@@ -54,8 +54,8 @@ def replay_details(cleaned: DataFrame, existing: DataFrame, parsed: DataFrame) -
     days = broadcast_if_small(parsed.select(F.col("fetched_on").alias("day")).distinct())
     unkeyed = ok_rows.filter(F.col("card_id").isNull())
     unkeyed_new = unkeyed.join(
-        days, (days["day"] >= unkeyed["day_from"])
-        & (unkeyed["day_to"].isNull() | (days["day"] < unkeyed["day_to"])))
+        days, (F.col("day") >= F.col("day_from"))
+        & (F.col("day_to").isNull() | (F.col("day") < F.col("day_to"))))
 
     cols = [c for c in DETAIL_COLUMNS]
     appended = keyed_new.select(*cols).unionByName(unkeyed_new.select(*cols))
