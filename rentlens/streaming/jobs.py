@@ -190,7 +190,7 @@ def incremental_details_to(spark: SparkSession, pages: tuple[str, str | None], c
     """
     pending_path = f"{root}/pending"
     (details.pending_cards(cleaned, existing).withColumn("url_bucket", _bucket("url"))
-     .write.partitionBy("url_bucket").parquet(pending_path))
+     .write.mode("overwrite").partitionBy("url_bucket").parquet(pending_path))
     pending = spark.read.parquet(pending_path)
 
     def prepare(batch: DataFrame) -> DataFrame:
