@@ -29,7 +29,20 @@ def fill_condition(col: F.Column, label: str = config.NOT_SPECIFIED) -> F.Column
 
 
 def _known(districts: DataFrame) -> DataFrame:
-    return broadcast_if_small(districts.select("district").distinct())
+    # A semi join needs no de-duplicated right side.
+    return broadcast_if_small(districts.select("district"))
+
+
+def priced_candidates(raw: DataFrame) -> DataFrame:
+    """Raw listing rows that can yield a price: those with an amount.
+
+    Cleaning only ever drops rows without an amount, so these rows are exactly
+    the cleaned rows a valid priced row can come from.  Reading them straight
+    from the raw table keeps the cleaning aggregation out of every report and
+    lets the amount filter reach the Parquet scan.
+    """
+    return (raw.filter(F.col("price_value").isNotNull())
+            .withColumn("price_raw", F.when(F.col("price_raw") != "", F.col("price_raw"))))
 
 
 def _on_key(left: DataFrame, right: DataFrame):
@@ -73,7 +86,9 @@ def weighted_pairs(cleaned: DataFrame, details: DataFrame, districts: DataFrame
                    keep_invalid: bool = False, local_currency: str = config.LOCAL_CURRENCY,
                    rate: float = config.EXCHANGE_RATE,
                    not_specified: str = config.NOT_SPECIFIED,
-                   reduce_details: bool = True) -> DataFrame:
+                   reduce_details: bool = True,
+                   detail_cols: tuple[str, ...] = ("condition", "number_rooms", "furniture")
+                   ) -> DataFrame:
     """Priced pairs as distinct value combinations with a weight ``w``.
 
     Columns: district, card_id, condition, number_rooms, furniture, area,
@@ -81,32 +96,40 @@ def weighted_pairs(cleaned: DataFrame, details: DataFrame, districts: DataFrame
     the number of priced rows ``priced_listings`` would return for it.
     With ``reduce_details`` off, each details row keeps its own row (weight
     from the listing side only), which a details stream needs: a streaming
-    plan allows one aggregation.
+    plan allows one aggregation.  ``detail_cols`` names the details
+    attributes a report needs; leaving out the others lets more rows collapse.
     """
     d = details
     if districts is not None:
         d = d.join(_known(districts), "district", "left_semi")
-    detail_side = d.select(
-        "district", "card_id",
-        fill_condition(F.col("condition"), not_specified).alias("condition"),
-        "number_rooms", "furniture", prices.area_value(F.col("area")).alias("area"))
+    attrs = {
+        "condition": fill_condition(F.col("condition"), not_specified).alias("condition"),
+        "number_rooms": F.col("number_rooms"),
+        "furniture": F.col("furniture"),
+    }
+    kept = [c for c in ("condition", "number_rooms", "furniture") if c in detail_cols]
+    detail_side = d.select("district", "card_id", *[attrs[c] for c in kept],
+                           prices.area_value(F.col("area")).alias("area"))
+    if not keep_invalid:
+        detail_side = detail_side.filter(F.col("area") > 0)
     if reduce_details:
-        detail_side = (detail_side
-                       .groupBy("district", "card_id", "condition", "number_rooms", "furniture", "area")
+        detail_side = (detail_side.groupBy("district", "card_id", *kept, "area")
                        .agg(F.count(F.lit(1)).alias("wd")))
     else:
         detail_side = detail_side.withColumn("wd", F.lit(1).cast("long"))
     detail_side = detail_side.alias("d")
-    listing_side = (cleaned.select(
+    listing_side = cleaned.select(
         "district", "card_id",
         prices.price_uzs(F.col("price_value"), F.col("price_currency"),
                          local_currency, rate).alias("price_uzs"))
-        .groupBy("district", "card_id", "price_uzs")
-        .agg(F.count(F.lit(1)).alias("wl"))).alias("l")
+    if not keep_invalid:
+        listing_side = listing_side.filter(F.col("price_uzs").isNotNull())
+    listing_side = (listing_side.groupBy("district", "card_id", "price_uzs")
+                    .agg(F.count(F.lit(1)).alias("wl"))).alias("l")
     joined = detail_side.join(listing_side, _on_key(detail_side, listing_side))
     out = joined.select(
         F.col("d.district").alias("district"), F.col("d.card_id").alias("card_id"),
-        "d.condition", "d.number_rooms", "d.furniture", "d.area", "l.price_uzs",
+        *[F.col("d." + c) for c in kept], "d.area", "l.price_uzs",
         prices.price_per_sq_meter(F.col("l.price_uzs"), F.col("d.area")).alias("price_per_sq_meter"),
         (F.col("wd") * F.col("wl")).alias("w"))
     if keep_invalid:

@@ -18,13 +18,16 @@ def parsed_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     return captures.parse_ad_pages(tables.ad_pages(spark, data_dir))
 
 
-def pairs(spark: SparkSession, data_dir: str, keep_invalid: bool = False) -> DataFrame:
-    """Weighted priced pairs of cleaned listings and details."""
-    return pricing.weighted_pairs(cleaned(spark, data_dir), tables.card_details(spark, data_dir),
-                                  tables.districts(spark, data_dir), keep_invalid=keep_invalid)
+def pairs(spark: SparkSession, data_dir: str,
+          detail_cols: tuple[str, ...] = ("condition", "number_rooms", "furniture")) -> DataFrame:
+    """Weighted priced pairs of cleaned listings and details (valid ratios only)."""
+    listings = pricing.priced_candidates(tables.raw_listings(spark, data_dir))
+    return pricing.weighted_pairs(listings, tables.card_details(spark, data_dir),
+                                  tables.districts(spark, data_dir), detail_cols=detail_cols)
 
 
 def priced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Priced rows, one per joined pair."""
-    return pricing.priced_listings(cleaned(spark, data_dir), tables.card_details(spark, data_dir),
+    """Priced rows, one per joined pair with a valid ratio."""
+    listings = pricing.priced_candidates(tables.raw_listings(spark, data_dir))
+    return pricing.priced_listings(listings, tables.card_details(spark, data_dir),
                                    tables.districts(spark, data_dir))

@@ -35,23 +35,23 @@ def numeric_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_by_district_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price per square metre per district and condition (the flagship report)."""
-    return reports.avg_by_district_condition(inputs.pairs(spark, data_dir),
+    return reports.avg_by_district_condition(inputs.pairs(spark, data_dir, ("condition",)),
                                              tables.districts(spark, data_dir))
 
 
 def median_by_district_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median price per square metre per district and condition."""
-    return reports.median_by_district_condition(inputs.pairs(spark, data_dir))
+    return reports.median_by_district_condition(inputs.pairs(spark, data_dir, ("condition",)))
 
 
 def avg_by_district_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price per square metre per district and number of rooms."""
-    return reports.avg_by_district_rooms(inputs.pairs(spark, data_dir))
+    return reports.avg_by_district_rooms(inputs.pairs(spark, data_dir, ("number_rooms",)))
 
 
 def overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean and exact median over all priced rows."""
-    return reports.overall_summary(inputs.pairs(spark, data_dir))
+    return reports.overall_summary(inputs.pairs(spark, data_dir, ()))
 
 
 def _coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,17 +69,17 @@ def district_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Priced rows per loaded district and in total."""
-    return reports.listing_counts(inputs.pairs(spark, data_dir), _coverage(spark, data_dir))
+    return reports.listing_counts(inputs.pairs(spark, data_dir, ()), _coverage(spark, data_dir))
 
 
 def district_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Districts ranked by mean price per square metre."""
-    return reports.district_ranking(inputs.pairs(spark, data_dir), tables.districts(spark, data_dir))
+    return reports.district_ranking(inputs.pairs(spark, data_dir, ()), tables.districts(spark, data_dir))
 
 
 def condition_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conditions ranked by mean price per square metre."""
-    return reports.condition_ranking(inputs.pairs(spark, data_dir))
+    return reports.condition_ranking(inputs.pairs(spark, data_dir, ("condition",)))
 
 
 def district_condition_head(spark: SparkSession, data_dir: str,
@@ -87,7 +87,7 @@ def district_condition_head(spark: SparkSession, data_dir: str,
     """One district's mean by condition without the validity filter, first five labels."""
     cleaned = inputs.cleaned(spark, data_dir).filter(F.col("district") == district)
     det = tables.card_details(spark, data_dir).filter(F.col("district") == district)
-    pairs = pricing.weighted_pairs(cleaned, det, None, keep_invalid=True)
+    pairs = pricing.weighted_pairs(cleaned, det, None, keep_invalid=True, detail_cols=("condition",))
     return reports.district_condition_head(pairs)
 
 
@@ -105,12 +105,12 @@ def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ppm_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per district and price-per-square-metre bucket."""
-    return reports.ppm_histogram(inputs.pairs(spark, data_dir))
+    return reports.ppm_histogram(inputs.pairs(spark, data_dir, ()))
 
 
 def top_priced_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-priced ads per square metre in each district."""
-    return reports.top_priced_ads(inputs.pairs(spark, data_dir))
+    return reports.top_priced_ads(inputs.pairs(spark, data_dir, ()))
 
 
 def approx_median_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
