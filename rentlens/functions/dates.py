@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rentlens import config
-from rentlens.functions.text import U, WS, ustrip
+from rentlens.functions.text import U, WS, let, ustrip
 
 _TIME = r"([0-2]?\d:[0-5]\d)"
 _DAY_MONTH = "(?iU)(\\d{1,2})" + WS + "+([а-я]+)" + WS + "*(?:в" + WS + "*" + _TIME + ")?"
@@ -50,39 +50,42 @@ def resolve_posted_date(text: Column, today: Column,
        an impossible day a NULL date with the time kept;
     4. 'D.M', 'D.M.YY' or 'D.M.YYYY': that date, today's year when none is
        written, two-digit years in 2000-2099; no time.
+
+    Each rule's patterns run only when the rules before it did not match.
     """
-    has_today = F.instr(text, today_word) > 0
-    has_yesterday = F.instr(text, yesterday_word) > 0
-
-    day3 = F.regexp_extract(text, _DAY_MONTH, 1).try_cast("int")
-    month3 = _month_number(F.regexp_extract(text, _DAY_MONTH, 2), months)
-    time3 = F.regexp_extract(text, _DAY_MONTH, 3)
-    year3 = F.year(today) - F.when(month3 > F.month(today), 1).otherwise(0)
-    date3 = F.when(month3 > 0, _date_of(year3, month3, day3))
-    time3 = F.when((month3 > 0) & (time3 != ""), time3)
-
-    day4 = F.regexp_extract(text, _DOTTED, 1).try_cast("int")
-    month4 = F.regexp_extract(text, _DOTTED, 2).try_cast("int")
-    year_text = F.regexp_extract(text, _DOTTED, 3)
-    year_written = year_text.try_cast("int")
-    year4 = F.when(year_text == "", F.year(today)).otherwise(
-        F.when(year_written < 100, year_written + 2000).otherwise(year_written))
-    date4 = _date_of(year4, month4, day4)
-
-    null_date = F.lit(None).cast("date")
-    null_time = F.lit(None).cast("string")
-    date = (F.when(text.isNull(), null_date)
-            .when(has_today, today)
-            .when(has_yesterday, F.date_sub(today, 1))
-            .when(text.rlike(_DAY_MONTH), date3)
-            .when(text.rlike(_DOTTED), date4)
-            .otherwise(null_date))
-    time = (F.when(text.isNull(), null_time)
-            .when(has_today, _time_after(today_word, text))
-            .when(has_yesterday, _time_after(yesterday_word, text))
-            .when(text.rlike(_DAY_MONTH), time3)
-            .otherwise(null_time))
-    return F.struct(date.alias("posted_date"), time.alias("time_raw"))
+    def result(date: Column, time: Column) -> Column:
+        return F.struct(date.cast("date").alias("posted_date"), time.cast("string").alias("time_raw"))
+
+    def dotted(t: Column, d: Column) -> Column:
+        def build(day: Column, month: Column, year_text: Column) -> Column:
+            written = year_text.try_cast("int")
+            year = F.when(year_text == "", F.year(d)).otherwise(
+                F.when(written < 100, written + 2000).otherwise(written))
+            date = F.when(day != "", _date_of(year, month.try_cast("int"), day.try_cast("int")))
+            return result(date, F.lit(None))
+        return let(build, day=F.regexp_extract(t, _DOTTED, 1), month=F.regexp_extract(t, _DOTTED, 2),
+                   year_text=F.regexp_extract(t, _DOTTED, 3))
+
+    def day_month(t: Column, d: Column) -> Column:
+        def build(day: Column, name: Column, time: Column) -> Column:
+            def with_month(month: Column) -> Column:
+                year = F.year(d) - F.when(month > F.month(d), 1).otherwise(0)
+                known = month > 0
+                return result(F.when(known, _date_of(year, month, day.try_cast("int"))),
+                              F.when(known & (time != ""), time))
+            return F.when(day == "", dotted(t, d)).otherwise(
+                let(with_month, month=_month_number(name, months)))
+        return let(build, day=F.regexp_extract(t, _DAY_MONTH, 1),
+                   name=F.regexp_extract(t, _DAY_MONTH, 2), time=F.regexp_extract(t, _DAY_MONTH, 3))
+
+    def resolve(t: Column, d: Column) -> Column:
+        return (F.when(t.isNull(), result(F.lit(None), F.lit(None)))
+                .when(F.instr(t, today_word) > 0, result(d, _time_after(today_word, t)))
+                .when(F.instr(t, yesterday_word) > 0,
+                      result(F.date_sub(d, 1), _time_after(yesterday_word, t)))
+                .otherwise(day_month(t, d)))
+
+    return let(resolve, t=text, d=today)
 
 
 def resolve_detail_date(date_text: Column, today: Column,
@@ -97,22 +100,28 @@ def resolve_detail_date(date_text: Column, today: Column,
     month or an impossible date gives NULL.  ``parse_ok`` is false only when
     such text has fewer than three tokens, which makes the ad a parse failure.
     """
-    text = ustrip(date_text)
-    starts_today = text.startswith(today_word)
-    starts_yesterday = text.startswith(yesterday_word)
-    body = ustrip(F.replace(text, F.lit(" г."), F.lit("")))
-    tokens = F.split(body, U + WS + "+")
-    n_tokens = F.when(body == "", 0).otherwise(F.size(tokens))
-    day = F.try_element_at(tokens, F.lit(1))
-    month = _month_number(F.try_element_at(tokens, F.lit(2)), months)
-    year = F.try_element_at(tokens, F.lit(3))
-    digits = r"^[0-9]+$"
-    written = F.when(
-        (month > 0) & day.rlike(digits) & year.rlike(digits),
-        _date_of(year.try_cast("int"), month, day.try_cast("int")))
-    date = (F.when(date_text.isNull(), F.lit(None).cast("date"))
-            .when(starts_today, today)
-            .when(starts_yesterday, F.date_sub(today, 1))
-            .when(n_tokens >= 3, written))
-    parse_ok = date_text.isNull() | starts_today | starts_yesterday | (n_tokens >= 3)
-    return F.struct(date.alias("date"), parse_ok.alias("parse_ok"))
+    def resolve(raw: Column, text: Column, d: Column) -> Column:
+        starts_today = text.startswith(today_word)
+        starts_yesterday = text.startswith(yesterday_word)
+
+        def written(tokens: Column, n_tokens: Column) -> Column:
+            day = F.try_element_at(tokens, F.lit(1))
+            month = _month_number(F.try_element_at(tokens, F.lit(2)), months)
+            year = F.try_element_at(tokens, F.lit(3))
+            digits = r"^[0-9]+$"
+            date = F.when((n_tokens >= 3) & (month > 0) & day.rlike(digits) & year.rlike(digits),
+                          _date_of(year.try_cast("int"), month, day.try_cast("int")))
+            return F.struct(date.alias("date"), (n_tokens >= 3).alias("parse_ok"))
+
+        def tokenised(body: Column) -> Column:
+            tokens = F.split(body, U + WS + "+")
+            return let(written, tokens=tokens,
+                       n_tokens=F.when(body == "", 0).otherwise(F.size(tokens)))
+
+        ok = F.lit(True)
+        return (F.when(raw.isNull(), F.struct(F.lit(None).cast("date").alias("date"), ok.alias("parse_ok")))
+                .when(starts_today, F.struct(d.alias("date"), ok.alias("parse_ok")))
+                .when(starts_yesterday, F.struct(F.date_sub(d, 1).alias("date"), ok.alias("parse_ok")))
+                .otherwise(let(tokenised, body=ustrip(F.replace(text, F.lit(" г."), F.lit(""))))))
+
+    return let(resolve, raw=date_text, text=ustrip(date_text), d=today)

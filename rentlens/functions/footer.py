@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rentlens.functions.text import ustrip
+from rentlens.functions.text import let, ustrip
 
 _SEP = " - "
 
@@ -17,15 +17,17 @@ def split_footer(text: Column) -> Column:
     every two-space separator and the first two parts are taken; a single part
     gives an empty date text.  NULL or empty text gives two NULLs.
     """
-    s = ustrip(text)
-    pos = F.instr(s, _SEP)
-    parts = F.split(s, "  ")
-    location = F.when(pos > 0, F.substring_index(s, _SEP, 1)).otherwise(parts.getItem(0))
-    posted = F.when(pos > 0, s.substr(pos + F.lit(len(_SEP)), F.length(s))).otherwise(
-        F.coalesce(F.try_element_at(parts, F.lit(2)), F.lit("")))
-    empty = text.isNull() | (text == "")
-    null = F.lit(None).cast("string")
-    return F.struct(
-        F.when(empty, null).otherwise(ustrip(location)).alias("location_text"),
-        F.when(empty, null).otherwise(ustrip(posted)).alias("posted_date_raw"),
-    )
+    def split(raw: Column, s: Column) -> Column:
+        pos = F.instr(s, _SEP)
+        parts = F.split(s, "  ")
+        location = F.when(pos > 0, F.substring_index(s, _SEP, 1)).otherwise(parts.getItem(0))
+        posted = F.when(pos > 0, s.substr(pos + F.lit(len(_SEP)), F.length(s))).otherwise(
+            F.coalesce(F.try_element_at(parts, F.lit(2)), F.lit("")))
+        empty = raw.isNull() | (raw == "")
+        null = F.lit(None).cast("string")
+        return F.struct(
+            F.when(empty, null).otherwise(ustrip(location)).alias("location_text"),
+            F.when(empty, null).otherwise(ustrip(posted)).alias("posted_date_raw"),
+        )
+
+    return let(split, raw=text, s=ustrip(text))

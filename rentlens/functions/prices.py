@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rentlens import config
-from rentlens.functions.text import U, WS, nullif_empty, ustrip
+from rentlens.functions.text import U, WS, let, nullif_empty, ustrip
 
 # A character of a number run: a digit, white space, comma or point.
 _RUN_CHAR = r"\d" + WS[1:-1] + ",."
@@ -20,28 +20,40 @@ def _normalised(text: Column) -> Column:
     return F.translate(ustrip(text), "\u00a0", " ")
 
 
-def price_value(text: Column) -> Column:
-    """Amount of a price text: the first run of digits, spaces, commas and points.
+def price_fields(text: Column) -> Column:
+    """``struct(price_value, price_currency)`` of a price text, the text read once.
 
-    ASCII spaces are removed and commas become points, so a comma is always a
+    The amount is the first run of digits, spaces, commas and points, with
+    ASCII spaces removed and commas turned into points, so a comma is always a
     decimal mark ('1,200' is 1.2).  A run that is not one decimal number
-    (U+202F between digit groups, two points, only spaces) gives NULL.
+    (U+202F between digit groups, two points, only spaces) gives NULL.  The
+    currency is the first non-numeric word after a number run, case kept, one
+    inner point allowed ('у.е.' gives 'у.е'); text with no number run before a
+    word ('$500') gives NULL.  NULL or empty text gives two NULLs.
     """
-    s = _normalised(text)
-    run = F.regexp_extract(s, _AMOUNT_RUN, 1)
-    num = ustrip(F.replace(F.replace(run, F.lit(" "), F.lit("")), F.lit(","), F.lit(".")))
-    value = F.when(num.rlike(_DECIMAL), num.try_cast("double"))
-    return F.when(text.isNull() | (text == ""), F.lit(None).cast("double")).otherwise(value)
+    def fields(raw: Column, s: Column) -> Column:
+        def amount(num: Column) -> Column:
+            return F.when(num.rlike(_DECIMAL), num.try_cast("double"))
 
+        run = F.regexp_extract(s, _AMOUNT_RUN, 1)
+        num = ustrip(F.replace(F.replace(run, F.lit(" "), F.lit("")), F.lit(","), F.lit(".")))
+        token = nullif_empty(F.regexp_extract(s, _CURRENCY, 1))
+        empty = raw.isNull() | (raw == "")
+        return F.struct(
+            F.when(empty, F.lit(None).cast("double")).otherwise(let(amount, num=num)).alias("price_value"),
+            F.when(empty, F.lit(None).cast("string")).otherwise(token).alias("price_currency"))
 
-def price_currency(text: Column) -> Column:
-    """Currency token: the first non-numeric word after a number run, case kept.
+    return let(fields, raw=text, s=_normalised(text))
 
-    One inner point is allowed, so 'у.е.' gives 'у.е'; text with no number run
-    before a word ('$500') gives NULL.
-    """
-    token = nullif_empty(F.regexp_extract(_normalised(text), _CURRENCY, 1))
-    return F.when(text.isNull() | (text == ""), F.lit(None).cast("string")).otherwise(token)
+
+def price_value(text: Column) -> Column:
+    """Amount of a price text (see ``price_fields``)."""
+    return price_fields(text)["price_value"]
+
+
+def price_currency(text: Column) -> Column:
+    """Currency token of a price text (see ``price_fields``)."""
+    return price_fields(text)["price_currency"]
 
 
 def price_uzs(value: Column, currency: Column, local_currency: str = config.LOCAL_CURRENCY,

@@ -25,3 +25,16 @@ def ustrip(col: Column) -> Column:
 def nullif_empty(col: Column) -> Column:
     """Turn an empty string into NULL."""
     return F.when(col == "", F.lit(None).cast("string")).otherwise(col)
+
+
+def let(fn, **values: Column) -> Column:
+    """Evaluate each named column once and call ``fn`` with the values.
+
+    Spark inlines a derived column into every expression that uses it, so a
+    rule that reads its input ten times would evaluate that input, say a
+    footer split, ten times per row.  Binding the values as lambda variables
+    of a one-element ``transform`` evaluates each exactly once.
+    """
+    names = list(values)
+    packed = F.array(F.struct(*[values[n].alias(n) for n in names]))
+    return F.transform(packed, lambda s: fn(*[s[n] for n in names]))[0]
