@@ -20,9 +20,10 @@ def parse_search_pages(pages: DataFrame, base_url: str = config.BASE_URL) -> Dat
     """Add ``cards`` (parsed from status-200 pages with a body) and drop the HTML.
 
     Each page is parsed exactly once; everything downstream carries only the
-    small card structs.
+    small card structs.  Callers spread a small scan over the cores first
+    (``spread_for_parsing``), before any filter or join.
     """
-    parsed = spread_for_parsing(pages).withColumn(
+    parsed = pages.withColumn(
         "cards", F.when((F.col("status") == 200) & F.col("html").isNotNull(),
                         cards_of(F.col("html"))))
     return (parsed
@@ -50,8 +51,8 @@ def explode_cards(pages: DataFrame, base_url: str = config.BASE_URL) -> DataFram
     Stored repeats of a capture are removed after parsing, on the small card
     arrays rather than on the HTML.
     """
-    usable = spread_for_parsing(
-        pages.filter((F.col("status") == 200) & F.col("html").isNotNull()))
+    usable = spread_for_parsing(pages).filter(
+        (F.col("status") == 200) & F.col("html").isNotNull())
     parsed = (usable.select("capture_id", "district_id", "fetched_on",
                             cards_of(F.col("html")).alias("cards"))
               .dropDuplicates(["capture_id"]))
@@ -106,7 +107,7 @@ def page_table(pages: DataFrame, districts: DataFrame, max_pages: int = config.M
     cards with a link and the fetch status, and no HTML.
     """
     names = district_names(restrict_ids(districts, district_ids))
-    scoped = (pages.filter(F.col("page").between(1, max_pages))
+    scoped = (spread_for_parsing(pages).filter(F.col("page").between(1, max_pages))
               .join(names, "district_id"))
     return latest_page_captures(parse_search_pages(scoped))
 

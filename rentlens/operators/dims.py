@@ -28,8 +28,8 @@ def broadcast_if_small(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) ->
 
 
 def district_names(districts: DataFrame) -> DataFrame:
-    """``district_id, district`` of the dimension, ready to broadcast."""
-    return broadcast_if_small(districts.select("district_id", "district").dropDuplicates(["district_id"]))
+    """``district_id, district`` of the dimension (one row per id), ready to broadcast."""
+    return broadcast_if_small(districts.select("district_id", "district"))
 
 
 def restrict_ids(districts: DataFrame, ids: list[int] | None) -> DataFrame:

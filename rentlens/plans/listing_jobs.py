@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from rentlens.operators.cards import fetched_ok
 from rentlens.session import work_path
 from rentlens.sources import tables, writers
 
+log = logging.getLogger(__name__)
+
 RAW_OUTPUT_COLUMNS = schemas.LISTING_COLUMNS + ["capture_id", "card_no", "fetched_on"]
 
 
@@ -158,6 +161,7 @@ def run_clean_listings(raw: DataFrame, output: str, district: str | None = None)
     # stays), but a requested district without raw rows must be cleared.
     clear = None
     if district is not None and raw.isEmpty():
+        log.warning("district %s has no raw listings; its cleaned output is cleared", district)
         clear = [district]
     writers.write_by_district(cleaned, output, clear)
     spark = raw.sparkSession

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens import config, schemas
+from rentlens.functions.html import spread_for_parsing
 from rentlens.operators import captures, cards, cleaning, details, pricing
 from rentlens.plans import inputs
 from rentlens.session import work_path
@@ -39,7 +40,8 @@ def stream_build_listings_to(spark: SparkSession, pages: tuple[str, str | None],
     names = districts.select("district_id", "district")
 
     def prepare(batch: DataFrame) -> DataFrame:
-        scoped = batch.filter(F.col("page").between(1, max_pages)).join(F.broadcast(names), "district_id")
+        scoped = (spread_for_parsing(batch).filter(F.col("page").between(1, max_pages))
+                  .join(F.broadcast(names), "district_id"))
         return cards.parse_search_pages(scoped).withColumn("crawl_bucket", _bucket("crawl_id"))
 
     def transform(stored: DataFrame) -> DataFrame:
