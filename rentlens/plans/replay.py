@@ -39,7 +39,7 @@ def url_states(parsed: DataFrame) -> DataFrame:
 def replay_details(cleaned: DataFrame, existing: DataFrame, parsed: DataFrame) -> DataFrame:
     """The details table after replaying one details run per archive fetch day."""
     pending = cleaned.join(done_keys(existing), ["district", "card_id"], "left_anti").select(
-        "district", "card_id", "url", F.monotonically_increasing_id().alias("_row"))
+        "district", "card_id", "url")
     ok_states = url_states(parsed).filter(F.col("outcome") == OUTCOME_OK)
     ok_rows = pending.join(ok_states, "url")
 

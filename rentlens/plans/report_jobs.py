@@ -142,29 +142,35 @@ class PriceReport:
 
 def run_price_report(cleaned: DataFrame, details: DataFrame, districts: DataFrame,
                      output: str) -> PriceReport:
-    """Join, price and report, writing the priced table by district.
+    """Join, price and report, writing the priced table and every report.
 
     Fails when no district has both inputs; districts lacking one are listed
-    in ``skipped``.  The priced rows are written once and every report is
-    computed from the written table.
+    in ``skipped``.  The priced rows are written by district.  All reports come
+    from one written table of weighted priced pairs (the priced rows reduced
+    to distinct value combinations with their counts) and are written under
+    ``output``/reports, then read back.
     """
     spark = cleaned.sparkSession
     coverage = reports.district_coverage(cleaned, details, districts)
     skipped = reports.require_coverage(coverage)
     writers.write_by_district(pricing.priced_listings(cleaned, details, districts),
                               f"{output}/priced")
-    pairs = pricing.weighted_pairs(cleaned, details, districts)
-    pairs.write.mode("errorifexists").parquet(f"{output}/pairs")
+    pricing.weighted_pairs(cleaned, details, districts).write.parquet(f"{output}/pairs")
     pairs = spark.read.parquet(f"{output}/pairs")
-    means = reports.avg_by_district_condition(pairs, districts)
+
+    def saved(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{output}/reports/{name}")
+        return spark.read.parquet(f"{output}/reports/{name}")
+
+    means = saved("means", reports.avg_by_district_condition(pairs, districts))
     return PriceReport(
         means=means,
-        pivot=reports.condition_pivot(means, districts),
-        summary=reports.overall_summary(pairs),
-        counts=reports.listing_counts(pairs, coverage),
-        district_ranking=reports.district_ranking(pairs, districts),
-        condition_ranking=reports.condition_ranking(pairs),
-        chart_series=reports.chart_series(means, districts),
+        pivot=saved("condition_pivot", reports.condition_pivot(means, districts)),
+        summary=saved("overall_summary", reports.overall_summary(pairs)),
+        counts=saved("listing_counts", reports.listing_counts(pairs, coverage)),
+        district_ranking=saved("district_ranking", reports.district_ranking(pairs, districts)),
+        condition_ranking=saved("condition_ranking", reports.condition_ranking(pairs)),
+        chart_series=saved("chart_series", reports.chart_series(means, districts)),
         skipped=skipped)
 
 

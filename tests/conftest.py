@@ -25,6 +25,9 @@ def spark():
 
     from rentlens.session import RECOMMENDED_CONF
 
+    # Python workers start in the current folder; starting elsewhere proves the
+    # package's UDF code reaches them with the tasks, not through the repo folder.
+    os.chdir(tempfile.mkdtemp(prefix="rentlens-cwd-"))
     builder = (SparkSession.builder.master("local[4]").appName("rentlens-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
