@@ -13,8 +13,9 @@ from rentlens.session import work_path
 from rentlens.sources import tables
 from rentlens.streaming.common import PartitionRecompute, run_until_caught_up, stream_of
 
-# Buckets that spread one district's crawls, ads or URLs over output folders,
-# so a batch rewrites only the slices it touched.
+# Default number of buckets that spread one district's crawls, ads or URLs over
+# output folders, so a batch rewrites only the slices it touched.  Raise it
+# with the data: each batch re-reads the stored rows of every slice it touches.
 BUCKETS = 16
 
 
@@ -23,14 +24,15 @@ def _source(data_dir: str, name: str) -> tuple[str, str]:
     return data_dir.rstrip("/"), f"{name}.parquet"
 
 
-def _bucket(col: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+def _bucket(col: str, buckets: int = BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
 # --- raw listings from the search-page archive --------------------------------------
 
 def stream_build_listings_to(spark: SparkSession, pages: tuple[str, str | None], districts: DataFrame,
-                             root: str, max_pages: int = config.MAX_PAGES) -> DataFrame:
+                             root: str, max_pages: int = config.MAX_PAGES,
+                             buckets: int = BUCKETS) -> DataFrame:
     """Build raw listings from a search-page stream into ``root``/listings.
 
     Each batch's pages are parsed once and stored by (district, crawl bucket).
@@ -42,11 +44,11 @@ def stream_build_listings_to(spark: SparkSession, pages: tuple[str, str | None],
     def prepare(batch: DataFrame) -> DataFrame:
         scoped = (spread_for_parsing(batch).filter(F.col("page").between(1, max_pages))
                   .join(F.broadcast(names), "district_id"))
-        return cards.parse_search_pages(scoped).withColumn("crawl_bucket", _bucket("crawl_id"))
+        return cards.parse_search_pages(scoped).withColumn("crawl_bucket", _bucket("crawl_id", buckets))
 
     def transform(stored: DataFrame) -> DataFrame:
         table = cards.latest_page_captures(stored.drop("crawl_bucket")) \
-            .withColumn("crawl_bucket", _bucket("crawl_id"))
+            .withColumn("crawl_bucket", _bucket("crawl_id", buckets))
         return cards.listing_rows(cards.kept_pages(table), carry=["crawl_bucket"])
 
     sink = PartitionRecompute(f"{root}/state", f"{root}/listings",
@@ -66,7 +68,8 @@ def stream_build_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- cleaning a raw-listing stream --------------------------------------------------
 
-def stream_clean_listings_to(spark: SparkSession, raw: tuple[str, str | None], root: str) -> DataFrame:
+def stream_clean_listings_to(spark: SparkSession, raw: tuple[str, str | None], root: str,
+                             buckets: int = BUCKETS) -> DataFrame:
     """Clean a raw-listing stream into ``root``/cleaned.
 
     Rows are stored by (district, id bucket); a batch re-cleans the buckets it
@@ -74,11 +77,11 @@ def stream_clean_listings_to(spark: SparkSession, raw: tuple[str, str | None], r
     row of its ad arrives.
     """
     def prepare(batch: DataFrame) -> DataFrame:
-        return batch.withColumn("id_bucket", _bucket("card_id"))
+        return batch.withColumn("id_bucket", _bucket("card_id", buckets))
 
     def transform(stored: DataFrame) -> DataFrame:
         return cleaning.clean_listings(stored.drop("id_bucket")).withColumn(
-            "id_bucket", _bucket("card_id"))
+            "id_bucket", _bucket("card_id", buckets))
 
     sink = PartitionRecompute(f"{root}/state", f"{root}/cleaned", ["district", "id_bucket"],
                               transform, prepare)
@@ -181,7 +184,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- details from an ad-page stream -------------------------------------------------
 
 def incremental_details_to(spark: SparkSession, pages: tuple[str, str | None], cleaned: DataFrame,
-                           existing: DataFrame, root: str) -> DataFrame:
+                           existing: DataFrame, root: str, buckets: int = BUCKETS) -> DataFrame:
     """Details for pending listing rows, built from an ad-page stream into ``root``.
 
     The pending rows (cleaned listings without details) are written once, by
@@ -191,19 +194,19 @@ def incremental_details_to(spark: SparkSession, pages: tuple[str, str | None], c
     newer one.  The final table is the existing details plus those rows.
     """
     pending_path = f"{root}/pending"
-    (details.pending_cards(cleaned, existing).withColumn("url_bucket", _bucket("url"))
+    (details.pending_cards(cleaned, existing).withColumn("url_bucket", _bucket("url", buckets))
      .write.mode("overwrite").partitionBy("url_bucket").parquet(pending_path))
     pending = spark.read.parquet(pending_path)
 
     def prepare(batch: DataFrame) -> DataFrame:
-        return captures.parse_ad_pages(batch).withColumn("url_bucket", _bucket("url"))
+        return captures.parse_ad_pages(batch).withColumn("url_bucket", _bucket("url", buckets))
 
     def transform(stored: DataFrame) -> DataFrame:
-        buckets = stored.select("url_bucket").distinct()
-        rows = pending.join(F.broadcast(buckets), "url_bucket", "left_semi").drop("url_bucket")
+        touched = stored.select("url_bucket").distinct()
+        rows = pending.join(F.broadcast(touched), "url_bucket", "left_semi").drop("url_bucket")
         attached = details.attach_pages(rows, stored.drop("url_bucket"))
         return (attached.filter(F.col("outcome") == captures.OUTCOME_OK)
-                .withColumn("url_bucket", _bucket("url"))
+                .withColumn("url_bucket", _bucket("url", buckets))
                 .select(*schemas.DETAIL_COLUMNS, "url_bucket"))
 
     sink = PartitionRecompute(f"{root}/state", f"{root}/new_details", ["url_bucket"],
