@@ -26,8 +26,11 @@ RECOMMENDED_CONF = {
 
 def build_session(app_name: str = "rentlens", master: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the recommended settings."""
-    builder = SparkSession.builder.appName(app_name)
+    """Create or reuse a session with the recommended settings.
+
+    The web UI stays off unless ``extra`` turns it on; batch jobs need no server.
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
