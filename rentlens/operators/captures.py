@@ -27,7 +27,7 @@ def parse_ad_pages(pages: DataFrame, today_word: str = config.TODAY_WORD,
     Only usable captures (status 200 with a body) are parsed.  The value rules
     run as column expressions on the parameter lines the parser returns.
     """
-    usable = (F.col("status") == 200) & F.col("html").isNotNull()
+    usable = F.coalesce((F.col("status") == 200) & F.col("html").isNotNull(), F.lit(False))
     parsed = (spread_for_parsing(pages).withColumn("parsed", usable)
               .withColumn("f", F.when(usable, ad_fields_of(F.col("html")))).drop("html"))
     lines = F.col("f.lines")

@@ -12,8 +12,9 @@ from rentlens.operators.dims import district_names, restrict_ids
 
 
 def fetched_ok(status="status", error="error", html="html"):
-    """True when a capture is a usable page: status 200, no error, a body."""
-    return (F.col(status) == 200) & F.col(error).isNull() & F.col(html).isNotNull()
+    """True when a capture is a usable page: status 200, no error, a body; never NULL."""
+    ok = (F.col(status) == 200) & F.col(error).isNull() & F.col(html).isNotNull()
+    return F.coalesce(ok, F.lit(False))
 
 
 def parse_search_pages(pages: DataFrame, base_url: str = config.BASE_URL) -> DataFrame:

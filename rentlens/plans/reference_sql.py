@@ -311,9 +311,22 @@ WHERE district_id IN (41, 39, 99) AND district_id IN (SELECT district_id FROM di
 """
 
 LATEST_AD_CAPTURE_KEYS = """
-SELECT url, COUNT(DISTINCT capture_id)::BIGINT AS captures,
-       arg_max(capture_id, (fetched_at, capture_id)) AS capture_id,
-       arg_max(status, (fetched_at, capture_id)) AS status,
-       MAX(fetched_at) AS fetched_at
-FROM ad_pages GROUP BY url
+WITH d AS (SELECT DISTINCT capture_id, url, status, fetched_at FROM ad_pages),
+n AS (SELECT url, COUNT(*) AS captures FROM d GROUP BY url),
+l AS (SELECT * FROM d QUALIFY ROW_NUMBER() OVER (PARTITION BY url
+                                                  ORDER BY fetched_at DESC, capture_id DESC) = 1)
+SELECT l.url, n.captures::BIGINT AS captures, l.capture_id, l.status, l.fetched_at
+FROM l JOIN n USING (url)
+"""
+
+SCAN_PAGES = """
+SELECT DISTINCT 'search' AS kind, capture_id, district_id, page, url, status, error, html,
+       fetched_at, fetched_on,
+       COALESCE(status = 200 AND error IS NULL AND html IS NOT NULL, false) AS fetched_ok
+FROM search_pages
+UNION ALL
+SELECT DISTINCT 'ad', capture_id, NULL::INTEGER, NULL::INTEGER, url, status, error, html,
+       fetched_at, fetched_on,
+       COALESCE(status = 200 AND error IS NULL AND html IS NOT NULL, false)
+FROM ad_pages
 """

@@ -10,6 +10,7 @@ CASES = [
     (listing_jobs.clean_one_district, reference_sql.CLEAN_ONE_DISTRICT),
     (listing_jobs.cleaning_stats, reference_sql.CLEANING_STATS),
     (listing_jobs.page_plan, reference_sql.PAGE_PLAN),
+    (listing_jobs.scan_pages, reference_sql.SCAN_PAGES),
     (listing_jobs.select_districts, reference_sql.SELECT_DISTRICTS),
     (detail_jobs.pending_cards, reference_sql.PENDING_CARDS),
     (report_jobs.normalize_currency, reference_sql.NORMALIZE_CURRENCY),
@@ -45,3 +46,11 @@ CASES = [
 def test_job_matches_sql(spark, folder, job, sql):
     path = data_dir(folder)
     assert_same_rows(rows_of(job(spark, path)), sql_rows(duck(path), sql))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_latest_capture_keys_match_sql(spark, folder):
+    path = data_dir(folder)
+    got = detail_jobs.latest_ad_capture(spark, path).select(
+        "url", "captures", "capture_id", "status", "fetched_at")
+    assert_same_rows(rows_of(got), sql_rows(duck(path), reference_sql.LATEST_AD_CAPTURE_KEYS))
