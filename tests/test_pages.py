@@ -5,7 +5,6 @@ The pages below are made up for the tests, in the shape of the archived pages.
 
 from datetime import date, datetime
 
-from pyspark.sql import functions as F
 
 from rentlens import schemas
 from rentlens.functions.html import ad_page_fields, search_page_cards

@@ -154,3 +154,15 @@ def test_build_details_job_matches_single_day_loop(spark, folder):
             expected.append((row["card_id"], c["area"], c["number_rooms"], c["furniture"],
                              c["condition"], c["date"], row["district"]))
     assert Counter(tuple(r) for r in got.select(*schemas.DETAIL_COLUMNS).collect()) == Counter(expected)
+
+
+def test_full_chain_equals_its_stages(spark):
+    from rentlens.operators import cards
+
+    path = data_dir("sf0.01")
+    got = detail_jobs.pages_to_details(spark, path)
+    raw = cards.build_listing_rows(tables.search_pages(spark, path), tables.districts(spark, path))
+    cleaned = cleaning.clean_listings(raw.select(*schemas.LISTING_COLUMNS))
+    want = details.build_details(cleaned, tables.card_details(spark, path), inputs.parsed_ads(spark, path))
+    assert Counter(tuple(r) for r in got.select(*schemas.DETAIL_COLUMNS).collect()) == Counter(
+        tuple(r) for r in want.select(*schemas.DETAIL_COLUMNS).collect())

@@ -7,7 +7,6 @@ import tempfile
 from collections import Counter
 
 import pyarrow.parquet as pq
-import pytest
 
 from rentlens import schemas
 from rentlens.plans import inputs, listing_jobs
