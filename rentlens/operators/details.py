@@ -88,18 +88,12 @@ def detail_run_stats(cleaned: DataFrame, details: DataFrame, attached: DataFrame
                             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                               for c in ("total", "skipped", "successful", "failed",
                                         "previous", "done_ids")]))
-    counted = ("total", "skipped", "successful", "failed", "previous")
-    # The overall row sums the districts; its done_ids counts distinct pairs,
-    # added as a second input of the same aggregation rather than a join.
-    pair_rows = done_keys(details).select(
-        *[F.lit(0).cast("bigint").alias(c) for c in counted],
-        F.lit(1).cast("bigint").alias("done_ids"))
-    total_row = (per_district.select(*counted, F.lit(0).cast("bigint").alias("done_ids"))
-                 .unionByName(pair_rows)
-                 .agg(*[F.sum(c).alias(c) for c in counted + ("done_ids",)])
-                 .select(F.lit(None).cast("string").alias("district"), *counted,
-                         F.coalesce(F.col("done_ids"), F.lit(0)).alias("done_ids")))
-    out = per_district.unionByName(total_row)
+    counted = ("total", "skipped", "successful", "failed", "previous", "done_ids")
+    # Distinct (district, id) pairs are the per-district distinct ids summed, so
+    # the overall row is a rollup of the per-district rows: one pass, no join.
+    out = (per_district.rollup("district")
+           .agg(*[F.sum(c).alias(c) for c in counted], F.grouping_id().alias("_g"))
+           .select(F.when(F.col("_g") == 0, F.col("district")).alias("district"), *counted))
     return out.select(
         "district",
         *[F.col(c).cast("bigint") for c in ("total", "skipped", "successful", "failed", "previous")],

@@ -91,6 +91,9 @@ def test_run_laws_and_rerun(spark, folder):
         assert r.final == r.previous + r.successful
     total = [r for r in stats if r.district is None][0]
     assert total.failed == details.detail_failures(attached).count()
+    assert total.done_ids == details.done_keys(existing).count()
+    for c in ("total", "skipped", "successful", "failed", "previous", "final"):
+        assert getattr(total, c) == sum(getattr(r, c) for r in stats if r.district is not None)
     final = details.build_details(cleaned, existing, parsed).cache()
     per_district = dict(final.groupBy("district").count().collect())
     for r in stats:
