@@ -48,13 +48,13 @@ def avg_by_district_rooms(pairs: DataFrame) -> DataFrame:
 
 
 def overall_summary(pairs: DataFrame) -> DataFrame:
-    """Row count, mean and exact median over all priced rows."""
-    mean = pairs.agg(F.sum("w").cast("bigint").alias("rows"),
-                     (F.sum(F.col(PPM) * F.col("w")) / F.sum("w")).alias("mean"))
-    med = weighted_median(pairs.withColumn("_all", F.lit(1)), ["_all"], PPM, "w", out="median")
-    # Both sides have exactly one row (or none): joined on the constant group key.
-    return (mean.withColumn("_all", F.lit(1))
-            .join(med.select("_all", "median"), "_all", "left")
+    """Row count, mean and exact median over all priced rows, from one pass."""
+    spark = pairs.sparkSession
+    stats = weighted_median(pairs.withColumn("_all", F.lit(1)), ["_all"], PPM, "w",
+                            out="median", mean="mean")
+    # No priced rows: one row of zero count and NULL statistics.
+    empty = spark.createDataFrame([(1,)], "_all int")
+    return (empty.join(stats, "_all", "left")
             .select(F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
                     "mean", "median"))
 
