@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.operators.captures import OUTCOME_OK, latest_capture_per_url
+from rentlens.operators.skew import HOT_KEY_ROWS, split_hot_join
 from rentlens.schemas import DETAIL_COLUMNS, LISTING_COLUMNS
 
 _KEY = ["district", "card_id"]
@@ -16,14 +17,19 @@ def done_keys(details: DataFrame) -> DataFrame:
     return details.filter(F.col("card_id").isNotNull()).select(*_KEY).distinct()
 
 
-def pending_cards(cleaned: DataFrame, details: DataFrame) -> DataFrame:
+def pending_cards(cleaned: DataFrame, details: DataFrame,
+                  hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Cleaned rows whose exact (district, card_id) has no details row yet, repeats kept.
 
     A left anti join on the distinct done pairs.  NULL ids never match, so they
-    are always pending.  A hot ad on the listing side is split by adaptive
-    skew-join handling.
+    are always pending.  Rows of an ad with more than ``hot_key_rows`` listing
+    rows are decided against a broadcast of its done pair, not shuffled.
     """
-    return cleaned.join(done_keys(details), _KEY, "left_anti").select(*LISTING_COLUMNS)
+    done = done_keys(details).select(F.col("district").alias("d_district"),
+                                     F.col("card_id").alias("d_card_id"))
+    on = (F.col("district") == F.col("d_district")) & (F.col("card_id") == F.col("d_card_id"))
+    return split_hot_join(cleaned, done, _KEY, ["d_district", "d_card_id"], on, "left_anti",
+                          threshold=hot_key_rows).select(*LISTING_COLUMNS)
 
 
 def attach_pages(pending: DataFrame, parsed_captures: DataFrame) -> DataFrame:

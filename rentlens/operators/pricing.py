@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rentlens import config
 from rentlens.functions import prices
 from rentlens.operators.dims import broadcast_if_small
+from rentlens.operators.skew import HOT_KEY_ROWS, split_hot_join
 
 _LISTING_SIDE = ["title", "url", "price_raw", "price_value", "price_currency",
                  "district_id", "district_name"]
@@ -53,24 +54,27 @@ def _on_key(left: DataFrame, right: DataFrame):
 def priced_listings(cleaned: DataFrame, details: DataFrame, districts: DataFrame,
                     keep_invalid: bool = False, local_currency: str = config.LOCAL_CURRENCY,
                     rate: float = config.EXCHANGE_RATE,
-                    not_specified: str = config.NOT_SPECIFIED) -> DataFrame:
+                    not_specified: str = config.NOT_SPECIFIED,
+                    hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every (details row, cleaned row) pair of one district and id, priced.
 
     ``area`` is the first number of the area text, ``price_uzs`` the amount in
     local money and ``price_per_sq_meter`` their ratio.  Rows without a
-    positive ratio are dropped unless ``keep_invalid``.
+    positive ratio are dropped unless ``keep_invalid``.  Ads with more than
+    ``hot_key_rows`` listing rows are joined without shuffling their rows.
     """
-    d = details.join(_known(districts), "district", "left_semi").alias("d")
-    listing = cleaned.select("district", "card_id", *_LISTING_SIDE).alias("l")
-    joined = d.join(listing, _on_key(d, listing))
-    area = prices.area_value(F.col("d.area"))
-    price = prices.price_uzs(F.col("l.price_value"), F.col("l.price_currency"),
-                             local_currency, rate)
+    d = details.join(_known(districts), "district", "left_semi")
+    listing = cleaned.select(F.col("district").alias("l_district"),
+                             F.col("card_id").alias("l_card_id"), *_LISTING_SIDE)
+    on = (F.col("l_district") == F.col("district")) & F.col("l_card_id").eqNullSafe(F.col("card_id"))
+    joined = split_hot_join(listing, d, ["l_district", "l_card_id"], ["district", "card_id"],
+                            on, "inner", null_safe=(1,), threshold=hot_key_rows)
+    area = prices.area_value(F.col("area"))
+    price = prices.price_uzs(F.col("price_value"), F.col("price_currency"), local_currency, rate)
     out = joined.select(
-        F.col("d.card_id").alias("card_id"), area.alias("area"), "d.number_rooms",
-        "d.furniture", fill_condition(F.col("d.condition"), not_specified).alias("condition"),
-        "d.date", *[F.col("l." + c) for c in _LISTING_SIDE],
-        F.col("d.district").alias("district"), price.alias("price_uzs"),
+        "card_id", area.alias("area"), "number_rooms", "furniture",
+        fill_condition(F.col("condition"), not_specified).alias("condition"),
+        "date", *_LISTING_SIDE, "district", price.alias("price_uzs"),
     ).withColumn("price_per_sq_meter", prices.price_per_sq_meter(F.col("price_uzs"), F.col("area")))
     if keep_invalid:
         return out

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentlens import schemas
-from rentlens.operators import captures, cleaning, details, pricing
+from rentlens.operators import captures, cleaning, details, pricing, skew
 from rentlens.plans import detail_jobs, inputs, replay
 from rentlens.sources import tables
 from tests.conftest import data_dir
@@ -169,3 +169,18 @@ def test_full_chain_equals_its_stages(spark):
     want = details.build_details(cleaned, tables.card_details(spark, path), inputs.parsed_ads(spark, path))
     assert Counter(tuple(r) for r in got.select(*schemas.DETAIL_COLUMNS).collect()) == Counter(
         tuple(r) for r in want.select(*schemas.DETAIL_COLUMNS).collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hot_key_split_gives_the_same_rows(spark, folder):
+    path = data_dir(folder)
+    cleaned = inputs.cleaned(spark, path).cache()
+    det = tables.card_details(spark, path)
+    districts = tables.districts(spark, path)
+    plain = pricing.priced_listings(cleaned, det, districts)
+    split = pricing.priced_listings(cleaned, det, districts, hot_key_rows=5)
+    # The threshold is low enough that some ads take the broadcast path.
+    assert skew.hot_keys(cleaned, ["district", "card_id"], 5).count() > 0
+    assert Counter(plain.collect()) == Counter(split.collect())
+    assert Counter(details.pending_cards(cleaned, det).collect()) == Counter(
+        details.pending_cards(cleaned, det, hot_key_rows=5).collect())
