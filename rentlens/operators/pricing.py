@@ -86,13 +86,26 @@ def valid_ratio(ppm: F.Column) -> F.Column:
     return ppm.isNotNull() & ~F.isnan(ppm) & (ppm > 0)
 
 
-def weighted_pairs(cleaned: DataFrame, details: DataFrame, districts: DataFrame | None = None,
+def listing_weights(cleaned: DataFrame, keep_invalid: bool = False,
+                    local_currency: str = config.LOCAL_CURRENCY,
+                    rate: float = config.EXCHANGE_RATE) -> DataFrame:
+    """Listing side of the weighted pairs: (district, card_id, price_uzs) with a count ``wl``."""
+    side = cleaned.select(
+        "district", "card_id",
+        prices.price_uzs(F.col("price_value"), F.col("price_currency"),
+                         local_currency, rate).alias("price_uzs"))
+    if not keep_invalid:
+        side = side.filter(F.col("price_uzs").isNotNull())
+    return side.groupBy("district", "card_id", "price_uzs").agg(F.count(F.lit(1)).alias("wl"))
+
+
+def weighted_pairs(cleaned: DataFrame | None, details: DataFrame, districts: DataFrame | None = None,
                    keep_invalid: bool = False, local_currency: str = config.LOCAL_CURRENCY,
                    rate: float = config.EXCHANGE_RATE,
                    not_specified: str = config.NOT_SPECIFIED,
                    reduce_details: bool = True,
-                   detail_cols: tuple[str, ...] = ("condition", "number_rooms", "furniture")
-                   ) -> DataFrame:
+                   detail_cols: tuple[str, ...] = ("condition", "number_rooms", "furniture"),
+                   listing_side: DataFrame | None = None) -> DataFrame:
     """Priced pairs as distinct value combinations with a weight ``w``.
 
     Columns: district, card_id, condition, number_rooms, furniture, area,
@@ -102,6 +115,8 @@ def weighted_pairs(cleaned: DataFrame, details: DataFrame, districts: DataFrame
     from the listing side only), which a details stream needs: a streaming
     plan allows one aggregation.  ``detail_cols`` names the details
     attributes a report needs; leaving out the others lets more rows collapse.
+    ``listing_side`` may pass a ready ``listing_weights`` table instead of
+    ``cleaned``.
     """
     d = details
     if districts is not None:
@@ -122,14 +137,9 @@ def weighted_pairs(cleaned: DataFrame, details: DataFrame, districts: DataFrame
     else:
         detail_side = detail_side.withColumn("wd", F.lit(1).cast("long"))
     detail_side = detail_side.alias("d")
-    listing_side = cleaned.select(
-        "district", "card_id",
-        prices.price_uzs(F.col("price_value"), F.col("price_currency"),
-                         local_currency, rate).alias("price_uzs"))
-    if not keep_invalid:
-        listing_side = listing_side.filter(F.col("price_uzs").isNotNull())
-    listing_side = (listing_side.groupBy("district", "card_id", "price_uzs")
-                    .agg(F.count(F.lit(1)).alias("wl"))).alias("l")
+    if listing_side is None:
+        listing_side = listing_weights(cleaned, keep_invalid, local_currency, rate)
+    listing_side = listing_side.alias("l")
     joined = detail_side.join(listing_side, _on_key(detail_side, listing_side))
     out = joined.select(
         F.col("d.district").alias("district"), F.col("d.card_id").alias("card_id"),

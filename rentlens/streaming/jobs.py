@@ -103,13 +103,19 @@ def stream_price_means_to(spark: SparkSession, details_src: tuple[str, str | Non
     """Maintain sums behind the mean price per square metre as details rows stream in.
 
     Each arriving details row joins the static cleaned listings of its
-    (district, card_id), reduced first to distinct prices with counts.  The
+    (district, card_id), reduced once, before the stream starts, to distinct
+    prices with counts.  The
     streaming aggregation keeps, per (district, condition), the weighted sum
     of ratios and the row count, which are additive; the checkpointed state
     makes a restart neither lose nor double-count a row.
     """
+    # The static side is reduced and written once; a stream-static join would
+    # otherwise recompute the cleaning for every micro-batch.
+    pricing.listing_weights(cleaned).write.mode("overwrite").parquet(f"{root}/listing_weights")
+    weights = spark.read.parquet(f"{root}/listing_weights")
     stream = stream_of(spark, details_src[0], schemas.DETAILS, details_src[1])
-    pairs = pricing.weighted_pairs(cleaned, stream, districts, reduce_details=False)
+    pairs = pricing.weighted_pairs(None, stream, districts, reduce_details=False,
+                                   detail_cols=("condition",), listing_side=weights)
     sums = pairs.groupBy("district", "condition").agg(
         F.sum(F.col("price_per_sq_meter") * F.col("w")).alias("ppm_sum"),
         F.sum("w").alias("rows"))
