@@ -47,6 +47,15 @@ def avg_by_district_rooms(pairs: DataFrame) -> DataFrame:
         "district", "number_rooms", "rows", "avg_price_per_sq_meter")
 
 
+def monthly_price_trend(pairs: DataFrame) -> DataFrame:
+    """Mean price per square metre per district and posting month (first day of the month).
+
+    Rows whose details carry no posting date form a NULL month.
+    """
+    return pairs.groupBy("district", "posted_month").agg(*_mean_aggs()).select(
+        "district", "posted_month", "rows", "avg_price_per_sq_meter")
+
+
 def overall_summary(pairs: DataFrame) -> DataFrame:
     """Row count, mean and exact median over all priced rows, from one pass."""
     spark = pairs.sparkSession

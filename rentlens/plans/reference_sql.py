@@ -116,6 +116,12 @@ SELECT district, number_rooms, COUNT(*)::BIGINT AS rows,
 FROM priced GROUP BY district, number_rooms
 """
 
+MONTHLY_PRICE_TREND = "WITH " + PRICED_CTE + """
+SELECT district, date_trunc('month', date)::DATE AS posted_month, COUNT(*)::BIGINT AS rows,
+       AVG(price_per_sq_meter) AS avg_price_per_sq_meter
+FROM priced GROUP BY ALL
+"""
+
 OVERALL_SUMMARY = "WITH " + PRICED_CTE + """
 SELECT COUNT(*)::BIGINT AS rows, AVG(price_per_sq_meter) AS mean,
        MEDIAN(price_per_sq_meter) AS median

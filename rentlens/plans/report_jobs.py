@@ -49,6 +49,11 @@ def avg_by_district_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.avg_by_district_rooms(inputs.pairs(spark, data_dir, ("number_rooms",)))
 
 
+def monthly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price per square metre per district and posting month."""
+    return reports.monthly_price_trend(inputs.pairs(spark, data_dir, ("posted_month",)))
+
+
 def overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean and exact median over all priced rows."""
     return reports.overall_summary(inputs.pairs(spark, data_dir, ()))

@@ -21,6 +21,7 @@ CASES = [
     (report_jobs.median_by_district_condition, reference_sql.MEDIAN_BY_DISTRICT_CONDITION),
     (report_jobs.avg_by_district_rooms, reference_sql.AVG_BY_DISTRICT_ROOMS),
     (report_jobs.overall_summary, reference_sql.OVERALL_SUMMARY),
+    (report_jobs.monthly_price_trend, reference_sql.MONTHLY_PRICE_TREND),
     (report_jobs.district_coverage, reference_sql.DISTRICT_COVERAGE),
     (report_jobs.listing_counts, reference_sql.LISTING_COUNTS),
     (report_jobs.district_ranking, reference_sql.DISTRICT_RANKING),
