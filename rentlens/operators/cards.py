@@ -26,7 +26,7 @@ def parse_search_pages(pages: DataFrame, base_url: str = config.BASE_URL) -> Dat
     """
     parsed = pages.withColumn(
         "cards", F.when((F.col("status") == 200) & F.col("html").isNotNull(),
-                        cards_of(F.col("html"))))
+                        cards_of(F.col("html"), base_url)))
     return (parsed
             .withColumn("url_cards",
                         F.coalesce(F.size(F.filter("cards", lambda c: c["url"].isNotNull())),
@@ -55,7 +55,7 @@ def explode_cards(pages: DataFrame, base_url: str = config.BASE_URL) -> DataFram
     usable = spread_for_parsing(pages).filter(
         (F.col("status") == 200) & F.col("html").isNotNull())
     parsed = (usable.select("capture_id", "district_id", "fetched_on",
-                            cards_of(F.col("html")).alias("cards"))
+                            cards_of(F.col("html"), base_url).alias("cards"))
               .dropDuplicates(["capture_id"]))
     return parsed.select(
         "capture_id",
