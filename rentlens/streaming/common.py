@@ -23,6 +23,11 @@ def stream_of(spark: SparkSession, folder: str, schema: StructType, glob: str |
     return reader.parquet(folder)
 
 
+def ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Create an empty table at ``path`` unless one is there already."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+
+
 def run_until_caught_up(writer, checkpoint: str, name: str | None = None) -> None:
     """Run a stream over everything available now, then stop.
 
@@ -59,6 +64,19 @@ class PartitionRecompute:
         self.transform = transform
         self.prepare = prepare
 
+    def output(self, spark: SparkSession, input_schema: StructType) -> DataFrame:
+        """The output table, empty (with its schema) when no batch has written yet.
+
+        The schema comes from planning ``transform`` on an empty input; nothing
+        is computed.
+        """
+        empty = spark.createDataFrame([], input_schema)
+        staged = self.prepare(empty) if self.prepare else empty
+        schema = self.transform(staged).schema
+        (spark.createDataFrame([], schema).write.mode("ignore")
+         .partitionBy(*self.keys).parquet(self.output_path))
+        return spark.read.schema(schema).parquet(self.output_path)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         staged = self.prepare(batch) if self.prepare else batch

@@ -11,7 +11,9 @@ from rentlens.operators import captures, cards, cleaning, details, pricing
 from rentlens.plans import inputs
 from rentlens.session import work_path
 from rentlens.sources import tables
-from rentlens.streaming.common import PartitionRecompute, run_until_caught_up, stream_of
+from rentlens.operators.dims import district_names
+from rentlens.streaming.common import (PartitionRecompute, ensure_table, run_until_caught_up,
+                                       stream_of)
 
 # Default number of buckets that spread one district's crawls, ads or URLs over
 # output folders, so a batch rewrites only the slices it touched.  Raise it
@@ -39,11 +41,11 @@ def stream_build_listings_to(spark: SparkSession, pages: tuple[str, str | None],
     The kept pages of the touched crawls are recomputed from every stored
     capture, so a late capture that moves a crawl's cutoff revises its rows.
     """
-    names = districts.select("district_id", "district")
+    names = district_names(districts)
 
     def prepare(batch: DataFrame) -> DataFrame:
         scoped = (spread_for_parsing(batch).filter(F.col("page").between(1, max_pages))
-                  .join(F.broadcast(names), "district_id"))
+                  .join(names, "district_id"))
         return cards.parse_search_pages(scoped).withColumn("crawl_bucket", _bucket("crawl_id", buckets))
 
     def transform(stored: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def stream_build_listings_to(spark: SparkSession, pages: tuple[str, str | None],
                               ["district", "crawl_bucket"], transform, prepare)
     stream = stream_of(spark, pages[0], schemas.SEARCH_PAGES, pages[1])
     run_until_caught_up(stream.writeStream.foreachBatch(sink), f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/listings")
+    return sink.output(spark, schemas.SEARCH_PAGES)
 
 
 def stream_build_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +89,7 @@ def stream_clean_listings_to(spark: SparkSession, raw: tuple[str, str | None], r
                               transform, prepare)
     stream = stream_of(spark, raw[0], schemas.LISTINGS, raw[1])
     run_until_caught_up(stream.writeStream.foreachBatch(sink), f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/cleaned").select(*schemas.LISTING_COLUMNS)
+    return sink.output(spark, schemas.LISTINGS).select(*schemas.LISTING_COLUMNS)
 
 
 def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +125,7 @@ def stream_price_means_to(spark: SparkSession, details_src: tuple[str, str | Non
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/sums")
 
+    ensure_table(spark, f"{root}/sums", sums.schema)
     run_until_caught_up(sums.writeStream.outputMode("complete").foreachBatch(publish),
                         f"{root}/checkpoint")
     result = spark.read.parquet(f"{root}/sums")
@@ -174,6 +177,7 @@ def stream_fetch_health_to(spark: SparkSession, search: tuple[str, str | None],
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/counts")
 
+    ensure_table(spark, f"{root}/counts", counts.schema)
     run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(publish),
                         f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/counts").select(
@@ -219,7 +223,7 @@ def incremental_details_to(spark: SparkSession, pages: tuple[str, str | None], c
                               transform, prepare)
     stream = stream_of(spark, pages[0], schemas.AD_PAGES, pages[1])
     run_until_caught_up(stream.writeStream.foreachBatch(sink), f"{root}/checkpoint")
-    new_rows = spark.read.parquet(f"{root}/new_details").select(*schemas.DETAIL_COLUMNS)
+    new_rows = sink.output(spark, schemas.AD_PAGES).select(*schemas.DETAIL_COLUMNS)
     return existing.select(*schemas.DETAIL_COLUMNS).unionByName(new_rows)
 
 

@@ -124,3 +124,21 @@ def test_incremental_details_resumes_with_late_captures(spark):
     out = jobs.incremental_details_to(spark, (landing, "*.parquet"), cleaned, existing, root)
     batch = details.build_details(cleaned, existing, inputs.parsed_ads(spark, path))
     assert _multiset(out, schemas.DETAIL_COLUMNS) == _multiset(batch, schemas.DETAIL_COLUMNS)
+
+
+def test_streams_over_an_empty_folder_give_empty_tables(spark):
+    path = data_dir("sf0.01")
+    work = tempfile.mkdtemp(prefix="stream-empty-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    src = (landing, "*.parquet")
+    districts = tables.districts(spark, path)
+    assert jobs.stream_build_listings_to(spark, src, districts, os.path.join(work, "a")).count() == 0
+    assert jobs.stream_clean_listings_to(spark, src, os.path.join(work, "b")).count() == 0
+    assert jobs.stream_price_means_to(spark, src, inputs.cleaned(spark, path), districts,
+                                      os.path.join(work, "c")).count() == 0
+    assert jobs.stream_fetch_health_to(spark, src, src, os.path.join(work, "d")).count() == 0
+    existing = tables.card_details(spark, path)
+    out = jobs.incremental_details_to(spark, src, inputs.cleaned(spark, path), existing,
+                                      os.path.join(work, "e"))
+    assert out.count() == existing.count()
