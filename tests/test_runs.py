@@ -184,3 +184,29 @@ def test_hot_key_split_gives_the_same_rows(spark, folder):
     assert Counter(plain.collect()) == Counter(split.collect())
     assert Counter(details.pending_cards(cleaned, det).collect()) == Counter(
         details.pending_cards(cleaned, det, hot_key_rows=5).collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cleaning_is_idempotent_on_archives(spark, folder):
+    cleaned = inputs.cleaned(spark, data_dir(folder))
+    assert Counter(cleaning.clean_listings(cleaned).collect()) == Counter(cleaned.collect())
+
+
+def test_results_do_not_depend_on_partition_count(spark):
+    from rentlens.plans import report_jobs
+
+    path = data_dir("odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append((
+                Counter(inputs.cleaned(spark, path).collect()),
+                sorted((r.district, r.condition, r.rows, round(r.median_price_per_sq_meter, 6))
+                       for r in report_jobs.median_by_district_condition(spark, path).collect()),
+                Counter(detail_jobs.pending_cards(spark, path).collect()),
+            ))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
