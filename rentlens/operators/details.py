@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.operators.captures import OUTCOME_OK, latest_capture_per_url
-from rentlens.operators.skew import HOT_KEY_ROWS, split_hot_join
+from rentlens.operators.skew import split_hot_join
 from rentlens.schemas import DETAIL_COLUMNS, LISTING_COLUMNS
 
 _KEY = ["district", "card_id"]
@@ -18,16 +18,21 @@ def done_keys(details: DataFrame) -> DataFrame:
 
 
 def pending_cards(cleaned: DataFrame, details: DataFrame,
-                  hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                  hot_key_rows: int | None = None) -> DataFrame:
     """Cleaned rows whose exact (district, card_id) has no details row yet, repeats kept.
 
     A left anti join on the distinct done pairs.  NULL ids never match, so they
-    are always pending.  Rows of an ad with more than ``hot_key_rows`` listing
-    rows are decided against a broadcast of its done pair, not shuffled.
+    are always pending.  The cleaned rows come out of an aggregation, so
+    counting their keys up front would repeat the cleaning; by default a hot
+    ad is left to adaptive skew-join splitting, which sizes partitions from
+    the shuffle itself.  With ``hot_key_rows`` set, ads above that many rows
+    are decided against a broadcast of their done pairs instead.
     """
     done = done_keys(details).select(F.col("district").alias("d_district"),
                                      F.col("card_id").alias("d_card_id"))
     on = (F.col("district") == F.col("d_district")) & (F.col("card_id") == F.col("d_card_id"))
+    if hot_key_rows is None:
+        return cleaned.join(done, on, "left_anti").select(*LISTING_COLUMNS)
     return split_hot_join(cleaned, done, _KEY, ["d_district", "d_card_id"], on, "left_anti",
                           threshold=hot_key_rows).select(*LISTING_COLUMNS)
 
