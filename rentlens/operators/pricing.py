@@ -153,6 +153,13 @@ def weighted_pairs(cleaned: DataFrame | None, details: DataFrame, districts: Dat
     return out.filter(valid_ratio(F.col("price_per_sq_meter")))
 
 
+def pairs_from_priced(priced: DataFrame) -> DataFrame:
+    """Weighted pairs of an already written priced table: equal rows counted once with ``w``."""
+    cols = ["district", "card_id", "condition", "number_rooms", "furniture", "area",
+            "price_uzs", "price_per_sq_meter"]
+    return priced.groupBy(*cols).agg(F.count(F.lit(1)).alias("w"))
+
+
 def join_audit(cleaned: DataFrame, details: DataFrame) -> DataFrame:
     """Per (district, card_id) on both sides: detail rows, listing rows and their product."""
     d = details.groupBy("district", "card_id").agg(F.count(F.lit(1)).alias("detail_rows")).alias("d")

@@ -150,17 +150,17 @@ def run_price_report(cleaned: DataFrame, details: DataFrame, districts: DataFram
     """Join, price and report, writing the priced table and every report.
 
     Fails when no district has both inputs; districts lacking one are listed
-    in ``skipped``.  The priced rows are written by district.  All reports come
-    from one written table of weighted priced pairs (the priced rows reduced
-    to distinct value combinations with their counts) and are written under
-    ``output``/reports, then read back.
+    in ``skipped``.  The priced rows are written by district; every report
+    comes from that one table, reduced to distinct value combinations with
+    their counts, and is written under ``output``/reports, then read back.
     """
     spark = cleaned.sparkSession
     coverage = reports.district_coverage(cleaned, details, districts)
     skipped = reports.require_coverage(coverage)
     writers.write_by_district(pricing.priced_listings(cleaned, details, districts),
                               f"{output}/priced")
-    pricing.weighted_pairs(cleaned, details, districts).write.parquet(f"{output}/pairs")
+    priced = spark.read.parquet(f"{output}/priced")
+    pricing.pairs_from_priced(priced).write.parquet(f"{output}/pairs")
     pairs = spark.read.parquet(f"{output}/pairs")
 
     def saved(name: str, df: DataFrame) -> DataFrame:
