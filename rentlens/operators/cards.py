@@ -175,10 +175,10 @@ def crawl_stats(pages: DataFrame, districts: DataFrame, max_pages: int = config.
                 district_ids: list[int] | None = None) -> DataFrame:
     """Crawl statistics straight from a search-page archive.
 
-    Only counts are needed, so the card arrays are dropped and the per-page
-    table is cached for its three uses.
+    Only counts are needed, so the card arrays are dropped.  The per-page
+    table feeds three branches of one plan, which share its shuffle.
     """
-    table = page_table(pages, districts, max_pages, district_ids).drop("cards").cache()
+    table = page_table(pages, districts, max_pages, district_ids).drop("cards")
     return crawl_stats_of(table, max_pages)
 
 
