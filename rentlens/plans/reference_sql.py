@@ -211,11 +211,6 @@ SELECT condition, display_name, position, value,
 FROM cells
 """
 
-APPROX_DISTINCT_ADS = "WITH " + CLEANED_LISTINGS_CTE + """
-SELECT district, COUNT(DISTINCT card_id)::BIGINT AS approx_ads, COUNT(*)::BIGINT AS rows
-FROM cleaned WHERE card_id IS NOT NULL GROUP BY district
-"""
-
 PRICE_TEXT_AUDIT = """
 SELECT price_currency, COUNT(*)::BIGINT AS rows,
        COUNT(price_value)::BIGINT AS with_amount,
