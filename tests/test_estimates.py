@@ -111,3 +111,44 @@ def test_repost_clusters_properties(spark):
     for m in multi:
         homes = {c for (d, cid), c in where.items() if cid == m.card_id}
         assert len(homes) == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_repost_clusters_match_union_find(spark, folder):
+    from rentlens.operators import reposts
+
+    path = data_dir(folder)
+    cleaned = inputs.cleaned(spark, path)
+    details = tables.card_details(spark, path)
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    def union(a, b):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+
+    by_id, by_sig = defaultdict(set), defaultdict(set)
+    for r in cleaned.filter(F.col("card_id").isNotNull()).select("district", "card_id").distinct().collect():
+        by_id[r.card_id].add(f"{r.district}/{r.card_id}")
+    for r in reposts.flat_signatures(cleaned, details).collect():
+        by_sig[r.signature].add(r.ad)
+        by_id[r.card_id].add(r.ad)
+    for group in list(by_id.values()) + list(by_sig.values()):
+        first = min(group)
+        for ad in group:
+            union(first, ad)
+    clusters = defaultdict(set)
+    for ad in list(parent):
+        clusters[find(ad)].add(ad)
+    expected = {frozenset(c) for c in clusters.values() if len(c) >= 2}
+
+    got = defaultdict(set)
+    for r in model_jobs.repost_clusters(spark, path).collect():
+        got[r.cluster].add(f"{r.district}/{r.card_id}")
+    assert {frozenset(c) for c in got.values()} == expected
