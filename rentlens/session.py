@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  Adaptive execution re-plans joins and
 # shuffle partition counts at run time and splits skewed join partitions: the
@@ -48,19 +50,29 @@ def apply_runtime_conf(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def prepare(spark: SparkSession) -> None:
+    """Settings and a checkpoint folder for a session that was built elsewhere."""
+    apply_runtime_conf(spark)
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for streaming progress, stored tables and job outputs.
 
-    Streaming progress, written intermediate tables and job outputs live under
-    it, so they survive the loss of an executor.  The setting must be present:
-    on a cluster it names shared storage, never a machine-local folder.
+    ``spark.checkpoint.dir`` names it, so what lies there survives the loss of
+    an executor.  Where the setting is missing, a single-machine session gets a
+    temporary folder, and a cluster the warehouse, which its machines share.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
+        if re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            root = tempfile.mkdtemp(prefix="rentlens-")
+        else:
+            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -70,3 +82,15 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     if fresh:
         segments.append(uuid.uuid4().hex)
     return "/".join(segments)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared work folder and read it back.
+
+    This cuts the lineage: later jobs, and retries after a lost executor, read
+    the files instead of running the plan again.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, "tables", name, fresh=True)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
