@@ -75,22 +75,37 @@ def redact(text: str, spans: list[tuple[int, int, int]]) -> str:
     return "".join([*out, text[done:]])
 
 
-def scan(docs: DataFrame, ranks_path: str, redacted: bool = False) -> DataFrame:
-    """``doc_id``, the sorted ``spans`` (start, kind, end) and, if asked for, the redacted ``text``.
+def scan(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """``doc_id, spans`` of every document: start, kind and end of each secret, sorted.
 
-    Positions count characters.  A null text has no spans and stays null.
+    Positions count characters.  A null text has no spans.
     """
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = load_encoding(ranks_path)
         for batch in batches:
-            spans = [find_spans(text or "", encoding) for text in batch["text"]]
-            out = {"doc_id": batch["doc_id"], "spans": [[{"start": s, "kind": KINDS[k], "end": e} for s, k, e in x] for x in spans]}
-            if redacted:
-                out["text"] = [redact(t, s) if s else t for t, s in zip(batch["text"], spans)]
-            yield pd.DataFrame(out)
-
-    schema = "doc_id bigint, spans array<struct<start: int, kind: string, end: int>>" + ", text string" * redacted
-    return docs.select("doc_id", "text").mapInPandas(each, schema)
+            spans = [[{"start": s, "kind": KINDS[k], "end": e} for s, k, e in find_spans(t or "", encoding)] for t in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": spans})
+
+    return docs.select("doc_id", "text").mapInPandas(
+        each, "doc_id bigint, spans array<struct<start: int, kind: string, end: int>>")
+
+
+def redact_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """All documents with their secrets replaced by a marker, and ``n_chars`` to match.
+
+    Texts without secrets stay as they are, null ones included.
+    """
+    @F.pandas_udf("string")
+    def redacted(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoding = load_encoding(ranks_path)
+        for batch in texts:
+            yield batch.map(lambda t: redact(t, find_spans(t, encoding)) if t else t)
+
+    changed = docs.withColumn("_text", redacted("text"))
+    return changed.select(*[
+        F.col("_text").alias("text") if c == "text" else
+        F.when(F.col("_text") != F.col("text"), F.char_length("_text").cast("bigint")).otherwise(F.col(c)).alias(c)
+        if c == "n_chars" else F.col(c) for c in docs.columns])
 
 
 def scanned_documents(spark: SparkSession, folder: str) -> DataFrame:
