@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens import schemas
+from rentlens.session import prepare
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,6 +14,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Column pruning and filters reach the Parquet scan, so a job that needs two
     columns of a page archive never reads the HTML.
     """
+    prepare(spark)
     schema = schemas.TABLE_SCHEMAS[name]
     return spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
