@@ -12,7 +12,7 @@ Documents that share a band of their signature are compared shingle by shingle,
 the pairs that are similar enough are joined into classes.  Copies, as judged by
 their words, stand for each other from the start.  A group of any size is linked
 to one leader per band and in a chain, never in all pairs; groups that still hold
-several classes are linked in new orders until no new link turns up.
+several classes are compared across them in new orders until no link turns up.
 """
 
 from __future__ import annotations
@@ -177,23 +177,27 @@ def _verify(threshold: float):
 
 
 def _proposals(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs to compare: in each bucket every member with the leader and with the next in line."""
+    """Pairs to compare: in each bucket every member with the leader and with the one before it.
+
+    The order changes with ``turn``.  Members that are known to be of one class
+    are not compared again.
+    """
     order = Window.partitionBy("band", "key").orderBy(F.xxhash64(F.lit(turn), "band", "doc_id"), "doc_id")
-    linked = members.select(
-        "doc_id", F.first("doc_id").over(order).alias("leader"), F.lag("doc_id").over(order).alias("previous"))
-    pairs = linked.select("doc_id", F.explode(F.array("leader", "previous")).alias("other"))
-    return pairs.filter(F.col("other") != F.col("doc_id")).select(
-        F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+    me = F.struct("doc_id", "component")
+    linked = members.select(me.alias("me"), F.first(me).over(order).alias("leader"), F.lag(me).over(order).alias("previous"))
+    pairs = linked.select("me", F.explode(F.array("leader", "previous")).alias("other"))
+    return pairs.filter(F.col("other.component") != F.col("me.component")).select(
+        F.least("me.doc_id", "other.doc_id").alias("a"), F.greatest("me.doc_id", "other.doc_id").alias("b")).distinct()
 
 
 def _mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Members of the buckets that hold more than one class."""
+    """Members, with their classes, of the buckets that hold more than one class."""
     labelled = members.join(classes, members["doc_id"] == classes["node"], "left").select(
         "band", "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = labelled.groupBy("band", "key").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
     # Buckets of three or fewer have had all their pairs compared.
-    return members.join(mixed.filter((F.col("low") != F.col("high")) & (F.col("n") > 3)), ["band", "key"], "left_semi")
+    return labelled.join(mixed.filter((F.col("low") != F.col("high")) & (F.col("n") > 3)), ["band", "key"], "left_semi")
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -221,16 +225,15 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
         return stored(pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b")
                       .mapInPandas(_verify(threshold), "a bigint, b bigint"), "links")
 
-    tried = stored(_proposals(members, 0), "pairs")
-    links, turn = confirmed(tried), 0
+    links = confirmed(_proposals(members.withColumn("component", F.col("doc_id")), 0))
+    turn = 0
     while True:
         classes = stored(connected_components(links, "a", "b"), "classes")
         turn += 1
-        fresh = stored(_proposals(_mixed_buckets(members, classes), turn).join(tried, ["a", "b"], "left_anti"), "pairs")
-        found = confirmed(fresh)
+        found = confirmed(_proposals(_mixed_buckets(members, classes), turn))
         if found.isEmpty():
             break
-        links, tried = links.unionByName(found), tried.unionByName(fresh)
+        links = found.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
     named = copies.join(classes, copies["first"] == classes["node"], "left").select(
         "doc_id", F.coalesce("component", "first").alias("class_id"))
     sizes = named.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))

@@ -26,9 +26,9 @@ from rentlens.llm.tokens import WordPieceEncoder, tokenizer_file
 from rentlens.session import stored, work_path
 
 SCALE_BITS = 20
-LANES = 1024
+LANES = 2048
 CHECKPOINT_STEPS = 128
-BLOCK_IDS = 1 << 18
+BLOCK_IDS = 1 << 19
 LOW = np.uint64(1 << 31)
 _HEADER = "<4sIIIII"
 _MAGIC = b"RTK1"
@@ -64,7 +64,7 @@ class Codec:
         self.id_at = np.repeat(np.arange(len(self.freq), dtype=np.uint32), self.freq.astype(np.int64))
 
     def encode(self, ids: np.ndarray) -> bytes:
-        steps = -(-len(ids) // LANES)
+        steps, checksum, ids = -(-len(ids) // LANES), zlib.crc32(ids.astype("<u4").tobytes()), ids.astype(np.intp)
         states = np.full(LANES, LOW, dtype=np.uint64)
         words, marks = [], []
         bits, limit_shift = np.uint64(SCALE_BITS), np.uint64(63 - SCALE_BITS)
@@ -84,7 +84,7 @@ class Codec:
         stream = np.concatenate(words[::-1]) if words else np.zeros(0, np.uint32)
         marks = marks[::-1]
         at = read[np.arange(len(marks)) * CHECKPOINT_STEPS].astype("<u4") if marks else np.zeros(0, "<u4")
-        head = struct.pack(_HEADER, _MAGIC, len(ids), LANES, len(marks), len(stream), zlib.crc32(ids.astype("<u4").tobytes()))
+        head = struct.pack(_HEADER, _MAGIC, len(ids), LANES, len(marks), len(stream), checksum)
         return b"".join([head, at.tobytes(), *(m.astype("<u8").tobytes() for m in marks),
                          stream.astype("<u4").tobytes()])
 

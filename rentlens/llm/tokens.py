@@ -11,9 +11,9 @@ from array import array
 # Characters for which this module's split equals the vocabulary file's own:
 # ASCII and the letters of Western European languages.
 _PLAIN = re.compile(r"[\t\n\r -~À-ÖØ-öø-ÿ]*")
-_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\s0-9a-zß-öø-ÿ]+")
+_PIECE = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|'s|'t|'re|'ve|'m|'ll|'d|[^\s0-9a-zß-öø-ÿ]+")
 _GAP = re.compile(r"[ \t\n\r]+")
-REMEMBERED_PIECES = 700_000
+REMEMBERED_PIECES, REMEMBERED_WORDS = 700_000, 1_000_000
 
 
 def tokenizer_file(folder: str | None, name: str) -> str:
@@ -40,6 +40,23 @@ class _Pieces(dict):
         return ids
 
 
+class _Words(dict):
+    """Ids of whole words with their punctuation, put together from pieces."""
+
+    def __init__(self, path: str):
+        self.pieces = _Pieces(path)
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        if _PLAIN.fullmatch(word) and "<|" not in word:
+            ids = b"".join(map(self.pieces.__getitem__, _PIECE.findall(word.lower())))
+        else:
+            ids = array("I", self.pieces.whole.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
+
+
 class WordPieceEncoder:
     """Encodes texts with a lower-casing byte-pair vocabulary whose words never join.
 
@@ -51,18 +68,10 @@ class WordPieceEncoder:
     def __init__(self, path: str):
         kept = sys.modules.setdefault("_rentlens_worker", types.ModuleType("_rentlens_worker")).__dict__
         if path not in kept:
-            kept[path] = _Pieces(path)
-        self.pieces = kept[path]
+            kept[path] = _Words(path)
+        self.words = kept[path]
 
     def encode(self, text: str) -> bytes:
         """All ids of ``text`` as little-endian unsigned 32-bit integers."""
-        ids_of = self.pieces.__getitem__
-        if _PLAIN.fullmatch(text) and "<|" not in text:
-            return b"".join(map(ids_of, _PIECE.findall(text.lower())))
-        out = []
-        for word in _GAP.split(text):
-            if _PLAIN.fullmatch(word) and "<|" not in word:
-                out.extend(map(ids_of, _PIECE.findall(word.lower())))
-            else:
-                out.append(array("I", self.pieces.whole.encode(word, add_special_tokens=False).ids).tobytes())
-        return b"".join(out)
+        words = text.split() if _PLAIN.fullmatch(text) else filter(None, _GAP.split(text))
+        return b"".join(map(self.words.__getitem__, words))
