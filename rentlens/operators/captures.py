@@ -29,7 +29,7 @@ def parse_ad_pages(pages: DataFrame, today_word: str = config.TODAY_WORD,
     """
     usable = F.coalesce((F.col("status") == 200) & F.col("html").isNotNull(), F.lit(False))
     parsed = (spread_for_parsing(pages).withColumn("parsed", usable)
-              .withColumn("f", F.when(usable, ad_fields_of(F.col("html")))).drop("html"))
+              .withColumn("f", ad_fields_of(F.when(usable, F.col("html")))).drop("html"))
     lines = F.col("f.lines")
     rooms = _last_value(lines, config.ROOMS_PREFIX)
     furniture = _last_value(lines, config.FURNITURE_PREFIX)
@@ -46,7 +46,7 @@ def parse_ad_pages(pages: DataFrame, today_word: str = config.TODAY_WORD,
         _last_value(lines, config.CONDITION_PREFIX).alias("condition"),
         ustrip(F.col("f.date_text")).alias("date_text"),
         when_date["date"].alias("date"),
-        when_date["parse_ok"].alias("parse_ok"),
+        (when_date["parse_ok"] & F.coalesce("f.readable", F.lit(True))).alias("parse_ok"),
     )
     return out.withColumn("outcome", outcome(F.col("status"), F.col("error"),
                                              F.col("parsed"), F.col("parse_ok")))
@@ -55,7 +55,8 @@ def parse_ad_pages(pages: DataFrame, today_word: str = config.TODAY_WORD,
 def outcome(status: F.Column, error: F.Column, parsed: F.Column, parse_ok: F.Column) -> F.Column:
     """'http_error', 'fetch_error', 'parse_error' or 'ok' for one capture.
 
-    A status-200 page without a parameters block is 'ok' with NULL attributes.
+    A page that the parser gives up on, or whose posting date has an unknown
+    form, is a 'parse_error', so its ad stays pending.  A status-200 page without a parameters block is 'ok' with NULL attributes.
     ``parsed`` is false exactly when the body is missing.
     """
     return (F.when(status.isNotNull() & (status != 200), "http_error")

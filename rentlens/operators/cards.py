@@ -9,6 +9,7 @@ from rentlens import config
 from rentlens.functions import dates, footer, prices
 from rentlens.functions.html import cards_of, spread_for_parsing
 from rentlens.operators.dims import district_names, restrict_ids
+from rentlens.session import stored
 
 
 def fetched_ok(status="status", error="error", html="html"):
@@ -25,8 +26,7 @@ def parse_search_pages(pages: DataFrame, base_url: str = config.BASE_URL) -> Dat
     (``spread_for_parsing``), before any filter or join.
     """
     parsed = pages.withColumn(
-        "cards", F.when((F.col("status") == 200) & F.col("html").isNotNull(),
-                        cards_of(F.col("html"), base_url)))
+        "cards", cards_of(F.when(F.col("status") == 200, F.col("html")), base_url))
     return (parsed
             .withColumn("url_cards",
                         F.coalesce(F.size(F.filter("cards", lambda c: c["url"].isNotNull())),
@@ -136,10 +136,14 @@ def pagination_cutoff(pages: DataFrame, districts: DataFrame, max_pages: int = c
                        F.col("url_cards").cast("int").alias("cards"))
 
 
-def crawl_stats_of(table: DataFrame, max_pages: int = config.MAX_PAGES) -> DataFrame:
-    """Per crawl, per district and overall: kept pages, cards and why a crawl stopped."""
+def crawl_stats_of(table: DataFrame, max_pages: int = config.MAX_PAGES,
+                   crawls: DataFrame | None = None) -> DataFrame:
+    """Per crawl, per district and overall: kept pages, cards and why a crawl stopped.
+
+    ``crawls`` lists the crawls to report; without it those of ``table`` count.
+    """
     kept = kept_pages(table)
-    crawls = table.select("crawl_id", "district_id").dropDuplicates(["crawl_id"])
+    crawls = (table if crawls is None else crawls).select("crawl_id", "district_id").dropDuplicates(["crawl_id"])
     per_crawl = (crawls.join(kept.groupBy("crawl_id").agg(
         F.count("*").alias("pages"), F.sum("url_cards").alias("cards")), "crawl_id", "left")
         .select("crawl_id", "district_id",
@@ -175,11 +179,13 @@ def crawl_stats(pages: DataFrame, districts: DataFrame, max_pages: int = config.
                 district_ids: list[int] | None = None) -> DataFrame:
     """Crawl statistics straight from a search-page archive.
 
-    Only counts are needed, so the card arrays are dropped.  The per-page
-    table feeds three branches of one plan, which share its shuffle.
+    Only counts are needed, so the card arrays are dropped, and the small
+    per-page table is stored once for the three branches that read it.  A crawl
+    counts even if all its archived pages lie beyond ``max_pages``.
     """
-    table = page_table(pages, districts, max_pages, district_ids).drop("cards")
-    return crawl_stats_of(table, max_pages)
+    table = stored(page_table(pages, districts, max_pages, district_ids).drop("cards"), "crawl_pages")
+    known = district_names(restrict_ids(districts, district_ids))
+    return crawl_stats_of(table, max_pages, pages.join(known, "district_id", "left_semi"))
 
 
 def listing_rows(kept: DataFrame, carry: list[str] | tuple = ()) -> DataFrame:

@@ -9,22 +9,14 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 
-_size_checks: dict[tuple[int, int], bool] = {}
-
-
 def broadcast_if_small(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` when it has at most ``limit_rows`` rows.
 
     The district dimension has a fixed size, but it is still checked: above the
     limit the frame is returned unhinted and Spark plans a shuffle join.  The
-    check counts at most ``limit_rows + 1`` rows and is remembered per plan.
+    check counts at most ``limit_rows + 1`` rows.
     """
-    key = (df.semanticHash(), limit_rows)
-    small = _size_checks.get(key)
-    if small is None:
-        small = df.limit(limit_rows + 1).count() <= limit_rows
-        _size_checks[key] = small
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if df.limit(limit_rows + 1).count() <= limit_rows else df
 
 
 def district_names(districts: DataFrame) -> DataFrame:

@@ -5,8 +5,7 @@ districts, or when their listings and details agree on the flat's signature:
 normalised title, price in local money, floor area and room count.  Clusters
 are the connected components of those links.  Each shared id or signature
 links its ads to the group's smallest ad (a star, never all pairs), and the
-components are found by propagating the smallest ad key along the links until
-nothing changes.
+components are complete however long a chain of reposts is.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions import prices
 from rentlens.functions.text import U, WS, ustrip
+from rentlens.operators.components import connected_components
 
 
 def flat_signatures(cleaned: DataFrame, details: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def flat_signatures(cleaned: DataFrame, details: DataFrame) -> DataFrame:
     joined = listing.join(flat, ["district", "card_id"])
     return joined.select(
         F.concat_ws("/", "district", "card_id").alias("ad"), "district", "card_id",
-        F.xxhash64("title_key", "price_uzs", "area_value", "number_rooms").alias("signature"))
+        F.to_json(F.struct("title_key", "price_uzs", "area_value", "number_rooms")).alias("signature"))
 
 
 def _star_edges(members: DataFrame, group: str) -> DataFrame:
@@ -42,29 +42,15 @@ def _star_edges(members: DataFrame, group: str) -> DataFrame:
             .select(F.col("ad").alias("src"), F.col("hub").alias("dst")))
 
 
-def repost_clusters(cleaned: DataFrame, details: DataFrame, max_rounds: int = 50) -> DataFrame:
+def repost_clusters(cleaned: DataFrame, details: DataFrame) -> DataFrame:
     """One row per ad in a cluster of two or more ads, with the cluster's key and size."""
     sigs = flat_signatures(cleaned, details).cache()
     ads = (cleaned.filter(F.col("card_id").isNotNull())
            .select(F.concat_ws("/", "district", "card_id").alias("ad"), "district", "card_id")
            .unionByName(sigs.select("ad", "district", "card_id")).distinct())
     edges = _star_edges(ads, "card_id").unionByName(_star_edges(sigs, "signature"))
-    edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    edges = edges.distinct().checkpoint()
-
-    nodes = edges.select(F.col("src").alias("ad")).distinct()
-    labels = nodes.withColumn("label", F.col("ad")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (edges.join(labels.withColumnRenamed("ad", "src"), "src")
-                   .groupBy(F.col("dst").alias("ad")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, "ad", "left")
-                   .select("ad", F.least("label", F.coalesce("offer", "label")).alias("label"))
-                   .checkpoint())
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "ad").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
+    labels = connected_components(edges, "src", "dst").select(
+        F.col("node").alias("ad"), F.col("component").alias("label"))
 
     members = labels.join(ads, "ad")
     sizes = members.groupBy("label").agg(

@@ -21,9 +21,17 @@ from rentlens.streaming.common import (PartitionRecompute, ensure_table, run_unt
 BUCKETS = 16
 
 
-def _source(data_dir: str, name: str) -> tuple[str, str]:
-    """Folder and file-name pattern of one table's files in a data folder."""
-    return data_dir.rstrip("/"), f"{name}.parquet"
+def _source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name pattern of one table's files in a data folder.
+
+    A table is a single file or, once it is larger, a folder of part files.
+    """
+    folder, file = data_dir.rstrip("/"), f"{name}.parquet"
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{file}")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return f"{folder}/{file}", None
+    return folder, file
 
 
 def _bucket(col: str, buckets: int = BUCKETS) -> F.Column:
@@ -63,7 +71,7 @@ def stream_build_listings_to(spark: SparkSession, pages: tuple[str, str | None],
 def stream_build_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw listings built by streaming the search-page archive."""
     root = work_path(spark, "stream_build_listings", fresh=True)
-    out = stream_build_listings_to(spark, _source(data_dir, "search_pages"),
+    out = stream_build_listings_to(spark, _source(spark, data_dir, "search_pages"),
                                    tables.districts(spark, data_dir), root)
     return out.select(*schemas.LISTING_COLUMNS, "capture_id", "card_no", "fetched_on")
 
@@ -95,7 +103,7 @@ def stream_clean_listings_to(spark: SparkSession, raw: tuple[str, str | None], r
 def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned listings maintained from a stream of raw listing rows."""
     root = work_path(spark, "stream_clean_listings", fresh=True)
-    return stream_clean_listings_to(spark, _source(data_dir, "raw_listings"), root)
+    return stream_clean_listings_to(spark, _source(spark, data_dir, "raw_listings"), root)
 
 
 # --- running means as details arrive ------------------------------------------------
@@ -140,7 +148,7 @@ def stream_price_means_to(spark: SparkSession, details_src: tuple[str, str | Non
 def stream_price_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price per square metre kept current from a stream of details rows."""
     root = work_path(spark, "stream_price_means", fresh=True)
-    return stream_price_means_to(spark, _source(data_dir, "card_details"),
+    return stream_price_means_to(spark, _source(spark, data_dir, "card_details"),
                                  inputs.cleaned(spark, data_dir),
                                  tables.districts(spark, data_dir), root)
 
@@ -187,8 +195,8 @@ def stream_fetch_health_to(spark: SparkSession, search: tuple[str, str | None],
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture counts per archive, fetch day and status class, maintained as a stream."""
     root = work_path(spark, "stream_fetch_health", fresh=True)
-    return stream_fetch_health_to(spark, _source(data_dir, "search_pages"),
-                                  _source(data_dir, "ad_pages"), root)
+    return stream_fetch_health_to(spark, _source(spark, data_dir, "search_pages"),
+                                  _source(spark, data_dir, "ad_pages"), root)
 
 
 # --- details from an ad-page stream -------------------------------------------------
@@ -230,7 +238,7 @@ def incremental_details_to(spark: SparkSession, pages: tuple[str, str | None], c
 def incremental_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Details built from the ad-page archive read as a stream."""
     root = work_path(spark, "incremental_details", fresh=True)
-    return incremental_details_to(spark, _source(data_dir, "ad_pages"),
+    return incremental_details_to(spark, _source(spark, data_dir, "ad_pages"),
                                   inputs.cleaned(spark, data_dir),
                                   tables.card_details(spark, data_dir), root)
 

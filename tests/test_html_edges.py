@@ -71,3 +71,21 @@ def test_ad_page_uses_first_container_and_all_its_paragraphs():
     fields = ad_page_fields(html)
     assert fields["lines"] == ["Ремонт:Евроремонт", "Количество комнат: 3"]
     assert fields["date_text"] == "5 мая2025 г."
+
+
+def test_omitted_paragraph_ends_on_an_ad_page():
+    html = '<div data-testid="ad-parameters-container"><p>Ремонт: a<p>Общая площадь: 40<div>x</div></div>'
+    assert ad_page_fields(html)["lines"] == ["Ремонт: a", "Общая площадь: 40"]
+
+
+def test_page_that_the_parser_gives_up_on_is_a_parse_error(spark):
+    from datetime import date, datetime
+
+    from rentlens import schemas
+    from rentlens.operators.captures import parse_ad_pages
+
+    when = datetime(2026, 5, 1, 10)
+    pages = spark.createDataFrame(
+        [(1, "https://rent.example.test/d/a-IDa1.html", 200, None, "<p>x<![foo[x]]>", when, date(2026, 5, 1)),
+         (2, "https://rent.example.test/d/b-IDb2.html", 200, None, "<p>x", when, date(2026, 5, 1))], schemas.AD_PAGES)
+    assert {r.capture_id: r.outcome for r in parse_ad_pages(pages).collect()} == {1: "parse_error", 2: "ok"}

@@ -142,3 +142,12 @@ def test_streams_over_an_empty_folder_give_empty_tables(spark):
     out = jobs.incremental_details_to(spark, src, inputs.cleaned(spark, path), existing,
                                       os.path.join(work, "e"))
     assert out.count() == existing.count()
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    path = data_dir("sf0.001")
+    for name in ("districts", "search_pages", "ad_pages", "raw_listings", "card_details"):
+        spark.read.parquet(f"{path}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for stream in (jobs.stream_clean_listings, jobs.stream_fetch_health):
+        whole, parts = (sorted(map(repr, stream(spark, str(folder)).collect())) for folder in (path, tmp_path))
+        assert whole and whole == parts
