@@ -40,6 +40,9 @@ LABELLED_PAGES = [
     [(-1, 6, 6, 0), (-1, 14, 0, 0), (1, 7, 0, 1), (1, 85, 0, 1), (1, 2, 0, 1), (1, 40, 3, 1), (-1, 12, 2, 0)],
     [(-1, 1, 1, 0), (-1, 2, 2, 0), (1, 5, 5, 1), (1, 1, 0, 1), (1, 230, 12, 1), (1, 1, 0, 1), (-1, 45, 0, 0)],
     [(-1, 60, 0, 0), (1, 12, 0, 1), (1, 3, 3, 1), (1, 18, 0, 1), (-1, 90, 4, 0), (-1, 35, 0, 0), (-1, 8, 1, 0)],
+    [(-1, 1, 1, 0), (1, 3, 0, 1), (1, 4, 0, 1), (1, 1, 0, 1), (-1, 1, 0, 0)],
+    [(-1, 5, 5, 0), (1, 8, 0, 1), (1, 20, 0, 1)],
+    [(-1, 2, 2, 0), (1, 1, 0, 1), (1, 12, 12, 1), (1, 5, 0, 1), (-1, 3, 3, 0)],
     [(0, 1, 1, 0), (0, 1, 1, 0), (0, 2, 2, 0), (0, 8, 0, 1), (0, 70, 2, 1), (0, 55, 0, 1), (0, 4, 0, 1),
      (0, 64, 5, 1), (0, 3, 3, 0), (0, 2, 2, 0), (0, 6, 1, 0)],
     [(0, 3, 3, 0), (0, 4, 0, 0), (0, 2, 2, 0), (0, 6, 0, 1), (0, 120, 0, 1), (0, 15, 0, 1), (0, 33, 1, 1),

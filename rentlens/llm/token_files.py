@@ -114,6 +114,9 @@ class Codec:
             pos += len(empty)
             states[:width] = x
             out[start - begin:start - begin + width] = ids
+        # A whole block ends where it began: with untouched lanes and no words left.
+        if end == n and ((states != LOW).any() or pos != n_words):
+            raise ValueError("token ids are damaged")
         if first == 0 and end == n and zlib.crc32(out.astype("<u4").tobytes()) != checksum:
             raise ValueError("token ids do not match their checksum")
         return out
