@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,10 @@ from rentlens.session import stored
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, BAND_PARTS = 24, 6
+# Parts into which a bucket of the same band value is dealt.
+SLICES = 64
+# Orders in which mixed buckets are compared before the classes are brought up to date.
+ORDERS = 4
 # Characters hashed at once; longer texts are hashed alone.
 CHUNK = 1 << 20
 
@@ -177,15 +182,23 @@ def _verify(threshold: float):
 
 
 def _proposals(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs to compare: in each bucket every member with the leader and with the one before it.
+    """Pairs to compare: in each bucket every member with a leader and with the one before it.
 
-    The order changes with ``turn``.  Members that are known to be of one class
-    are not compared again.
+    A bucket is dealt into slices first, and the slices' leaders are compared in
+    the same way, so no task holds a large bucket.  The order changes with
+    ``turn``.  Members that are known to be of one class are not compared again.
     """
-    order = Window.partitionBy("band", "key").orderBy(F.xxhash64(F.lit(turn), "band", "doc_id"), "doc_id")
     me = F.struct("doc_id", "component")
-    linked = members.select(me.alias("me"), F.first(me).over(order).alias("leader"), F.lag(me).over(order).alias("previous"))
-    pairs = linked.select("me", F.explode(F.array("leader", "previous")).alias("other"))
+
+    def in_line(rows: DataFrame, *group: str) -> DataFrame:
+        order = Window.partitionBy(*group).orderBy("mixed", "doc_id")
+        return rows.withColumn("leader", F.first(me).over(order)).withColumn("previous", F.lag(me).over(order))
+
+    mixed = F.xxhash64(F.lit(turn), "band", "doc_id")
+    sliced = in_line(members.withColumn("mixed", mixed).withColumn("slice", F.pmod("mixed", F.lit(SLICES))), "band", "key", "slice")
+    leaders = in_line(sliced.filter(F.col("previous").isNull()).drop("leader", "previous"), "band", "key")
+    pairs = (sliced.unionByName(leaders).filter(F.col("previous").isNotNull())
+             .select(me.alias("me"), F.explode(F.array("leader", "previous")).alias("other")))
     return pairs.filter(F.col("other.component") != F.col("me.component")).select(
         F.least("me.doc_id", "other.doc_id").alias("a"), F.greatest("me.doc_id", "other.doc_id").alias("b")).distinct()
 
@@ -196,8 +209,8 @@ def _mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
         "band", "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = labelled.groupBy("band", "key").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
-    # Buckets of three or fewer have had all their pairs compared.
-    return labelled.join(mixed.filter((F.col("low") != F.col("high")) & (F.col("n") > 3)), ["band", "key"], "left_semi")
+    # Buckets of two have had their only pair compared.
+    return labelled.join(mixed.filter((F.col("low") != F.col("high")) & (F.col("n") > 2)), ["band", "key"], "left_semi")
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -215,9 +228,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     copies = signed.select("doc_id", "copy").join(firsts, "copy").select("doc_id", "first")
     members = (signed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
                .select("doc_id", F.posexplode("bands").alias("band", "key")))
-    shared = members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-    members = stored(members.join(shared, ["band", "key"], "left_semi"), "buckets")
-    texts = stored(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
+    pairs = stored(_proposals(members.withColumn("component", F.col("doc_id")), 0), "pairs")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    members = stored(members.join(involved, "doc_id", "left_semi"), "buckets")
+    texts = stored(docs.join(involved, "doc_id", "left_semi"), "texts")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
@@ -225,12 +239,12 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
         return stored(pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b")
                       .mapInPandas(_verify(threshold), "a bigint, b bigint"), "links")
 
-    links = confirmed(_proposals(members.withColumn("component", F.col("doc_id")), 0))
-    turn = 0
+    links, turn = confirmed(pairs), 0
     while True:
         classes = stored(connected_components(links, "a", "b"), "classes")
-        turn += 1
-        found = confirmed(_proposals(_mixed_buckets(members, classes), turn))
+        mixed = stored(_mixed_buckets(members, classes), "mixed")
+        tries = [_proposals(mixed, turn * ORDERS + n + 1) for n in range(ORDERS)]
+        found, turn = confirmed(reduce(DataFrame.unionByName, tries).distinct()), turn + 1
         if found.isEmpty():
             break
         links = found.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
