@@ -155,30 +155,16 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "bands": [k.view(np.int64) if n else np.zeros(0, np.int64) for k, n in zip(keys, counts)]})
 
 
-def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Weighted Jaccard similarity of two bags, each sorted shingles and their counts."""
-    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    shared = int(np.minimum(a[1][i], b[1][j]).sum())
-    total = int(a[1].sum() + b[1].sum()) - shared
-    return shared / total if total else 0.0
-
-
-def bag_of(text: str) -> tuple[np.ndarray, np.ndarray]:
-    h, _, n = bags(*shingles(*word_hashes([text.encode()])))
-    return h, n
-
-
-def _verify(threshold: float):
-    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, bag = None, None
-        for batch in batches:
-            alike = []
-            for a, b, text_a, text_b in batch.itertuples(index=False):
-                if a != known:  # rows of one leader mostly follow each other
-                    known, bag = a, bag_of(text_a)
-                alike.append(similarity(bag, bag_of(text_b)) >= threshold)
-            yield batch.loc[alike, ["a", "b"]]
-    return verify
+def _list_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The bag of each text as a set: the second of two equal shingles counts as another one."""
+    for batch in batches:
+        texts = [(t or "").encode() for t in batch["text"]]
+        for a, b in _chunks(texts):
+            h, doc, n = bags(*shingles(*word_hashes(texts[a:b])))
+            nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            items = mix(np.repeat(h, n) + nth.astype(np.uint64) * _ODD).view(np.int64)
+            ends = np.searchsorted(np.repeat(doc, n), np.arange(1, b - a))
+            yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b], "bag": np.split(items, ends)})
 
 
 def _proposals(members: DataFrame, turn: int) -> DataFrame:
@@ -200,7 +186,7 @@ def _proposals(members: DataFrame, turn: int) -> DataFrame:
     pairs = (sliced.unionByName(leaders).filter(F.col("previous").isNotNull())
              .select(me.alias("me"), F.explode(F.array("leader", "previous")).alias("other")))
     return pairs.filter(F.col("other.component") != F.col("me.component")).select(
-        F.least("me.doc_id", "other.doc_id").alias("a"), F.greatest("me.doc_id", "other.doc_id").alias("b")).distinct()
+        F.least("me.doc_id", "other.doc_id").alias("a"), F.greatest("me.doc_id", "other.doc_id").alias("b"))
 
 
 def _mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
@@ -228,23 +214,28 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     copies = signed.select("doc_id", "copy").join(firsts, "copy").select("doc_id", "first")
     members = (signed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
                .select("doc_id", F.posexplode("bands").alias("band", "key")))
-    pairs = stored(_proposals(members.withColumn("component", F.col("doc_id")), 0), "pairs")
+    pairs = stored(_proposals(members.withColumn("component", F.col("doc_id")), 0).distinct(), "pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     members = stored(members.join(involved, "doc_id", "left_semi"), "buckets")
-    texts = stored(docs.join(involved, "doc_id", "left_semi"), "texts")
+    contents = stored(docs.join(involved, "doc_id", "left_semi")
+                      .mapInPandas(_list_shingles, "doc_id bigint, bag array<bigint>"), "bags")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-        b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-        return stored(pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b")
-                      .mapInPandas(_verify(threshold), "a bigint, b bigint"), "links")
+        a = contents.select(F.col("doc_id").alias("a"), F.col("bag").alias("bag_a"))
+        b = contents.select(F.col("doc_id").alias("b"), F.col("bag").alias("bag_b"))
+        shared = F.size(F.array_intersect("bag_a", "bag_b"))
+        total = F.size("bag_a") + F.size("bag_b") - shared
+        # Rows are small but costly to compare, so their bytes must not decide on the number of tasks.
+        return stored(pairs.repartition(tasks, "a", "b").distinct().join(b, "b").join(a, "a")
+                      .filter(shared / total >= threshold).select("a", "b"), "links")
 
     links, turn = confirmed(pairs), 0
     while True:
         classes = stored(connected_components(links, "a", "b"), "classes")
         mixed = stored(_mixed_buckets(members, classes), "mixed")
         tries = [_proposals(mixed, turn * ORDERS + n + 1) for n in range(ORDERS)]
-        found, turn = confirmed(reduce(DataFrame.unionByName, tries).distinct()), turn + 1
+        found, turn = confirmed(reduce(DataFrame.unionByName, tries)), turn + 1
         if found.isEmpty():
             break
         links = found.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
