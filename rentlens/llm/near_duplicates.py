@@ -13,6 +13,8 @@ the pairs that are similar enough are joined into classes.  Copies, as judged by
 their words, stand for each other from the start.  A group of any size is linked
 to one leader per band and in a chain, never in all pairs; groups that still hold
 several classes are compared across them in new orders until no link turns up.
+Most of these later buckets take two bands, which similar texts share far more
+often than others do, and no pair is compared twice.
 """
 
 from __future__ import annotations
@@ -35,8 +37,8 @@ SIMILARITY = 0.8
 BANDS, BAND_PARTS = 24, 6
 # Parts into which a bucket of the same band value is dealt.
 SLICES = 64
-# Orders in which mixed buckets are compared before the classes are brought up to date.
-ORDERS = 4
+# Ways to form buckets that are compared before the classes are brought up to date.
+WAYS = 4
 # Characters hashed at once; longer texts are hashed alone.
 CHUNK = 1 << 20
 
@@ -180,7 +182,8 @@ def _proposals(members: DataFrame, turn: int) -> DataFrame:
         order = Window.partitionBy(*group).orderBy("mixed", "doc_id")
         return rows.withColumn("leader", F.first(me).over(order)).withColumn("previous", F.lag(me).over(order))
 
-    mixed = F.xxhash64(F.lit(turn), "band", "doc_id")
+    # One order for all bands: texts that share many of them meet often, as one pair.
+    mixed = F.xxhash64(F.lit(turn), "doc_id")
     sliced = in_line(members.withColumn("mixed", mixed).withColumn("slice", F.pmod("mixed", F.lit(SLICES))), "band", "key", "slice")
     leaders = in_line(sliced.filter(F.col("previous").isNull()).drop("leader", "previous"), "band", "key")
     pairs = (sliced.unionByName(leaders).filter(F.col("previous").isNotNull())
@@ -189,14 +192,19 @@ def _proposals(members: DataFrame, turn: int) -> DataFrame:
         F.least("me.doc_id", "other.doc_id").alias("a"), F.greatest("me.doc_id", "other.doc_id").alias("b"))
 
 
-def _mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Members, with their classes, of the buckets that hold more than one class."""
-    labelled = members.join(classes, members["doc_id"] == classes["node"], "left").select(
-        "band", "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed = labelled.groupBy("band", "key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
-    # Buckets of two have had their only pair compared.
-    return labelled.join(mixed.filter((F.col("low") != F.col("high")) & (F.col("n") > 2)), ["band", "key"], "left_semi")
+def _buckets(signed: DataFrame, shift: int = 0) -> DataFrame:
+    """One row for each band of each text; with ``shift``, the band ``shift`` places on must agree too."""
+    rows = signed.select("*", F.posexplode("bands").alias("band", "key"))
+    if shift:
+        other = F.get("bands", F.pmod(F.col("band") + shift, F.lit(BANDS)))
+        rows = rows.withColumn("key", F.xxhash64("key", other))
+    return rows.drop("bands")
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """Members of the buckets that hold more than one class."""
+    mixed = members.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return members.join(mixed.filter(F.col("low") != F.col("high")), ["band", "key"], "left_semi")
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -212,11 +220,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     signed = stored(docs.mapInPandas(_sign, "doc_id bigint, copy binary, bands array<bigint>"), "signatures")
     firsts = signed.groupBy("copy").agg(F.min("doc_id").alias("first"))
     copies = signed.select("doc_id", "copy").join(firsts, "copy").select("doc_id", "first")
-    members = (signed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-               .select("doc_id", F.posexplode("bands").alias("band", "key")))
-    pairs = stored(_proposals(members.withColumn("component", F.col("doc_id")), 0).distinct(), "pairs")
+    signed = signed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "bands")
+    pairs = stored(_proposals(_buckets(signed.withColumn("component", F.col("doc_id"))), 0).distinct(), "pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    members = stored(members.join(involved, "doc_id", "left_semi"), "buckets")
+    signed = stored(signed.join(involved, "doc_id", "left_semi"), "bands")
     contents = stored(docs.join(involved, "doc_id", "left_semi")
                       .mapInPandas(_list_shingles, "doc_id bigint, bag array<bigint>"), "bags")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -227,15 +234,19 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
         shared = F.size(F.array_intersect("bag_a", "bag_b"))
         total = F.size("bag_a") + F.size("bag_b") - shared
         # Rows are small but costly to compare, so their bytes must not decide on the number of tasks.
-        return stored(pairs.repartition(tasks, "a", "b").distinct().join(b, "b").join(a, "a")
+        return stored(pairs.repartition(tasks, "a", "b").join(b, "b").join(a, "a")
                       .filter(shared / total >= threshold).select("a", "b"), "links")
 
-    links, turn = confirmed(pairs), 0
+    links, tried, turn = confirmed(pairs), pairs, 0
     while True:
         classes = stored(connected_components(links, "a", "b"), "classes")
-        mixed = stored(_mixed_buckets(members, classes), "mixed")
-        tries = [_proposals(mixed, turn * ORDERS + n + 1) for n in range(ORDERS)]
-        found, turn = confirmed(reduce(DataFrame.unionByName, tries)), turn + 1
+        labelled = stored(signed.join(classes, signed["doc_id"] == classes["node"], "left").select(
+            "doc_id", "bands", F.coalesce("component", "doc_id").alias("component")), "labelled")
+        # Shifts up to half the bands give every two bands once.
+        shifts = [0] + [(turn * (WAYS - 1) + n) % (BANDS // 2) + 1 for n in range(WAYS - 1)]
+        ways = [_proposals(_mixed(_buckets(labelled, shift)), turn * WAYS + n + 1) for n, shift in enumerate(shifts)]
+        pairs = stored(reduce(DataFrame.unionByName, ways).distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
+        found, tried, turn = confirmed(pairs), tried.unionByName(pairs), turn + 1
         if found.isEmpty():
             break
         links = found.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
