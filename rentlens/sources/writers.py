@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _options(fmt: str) -> dict[str, str]:
+    """CSV files start with a header and double the quotes inside fields, as the CSV readers expect."""
+    return {"header": "true", "escape": '"'} if fmt == "csv" else {}
+
+
 def write_by_district(df: DataFrame, path: str, clear: list[str] | None = None,
                       fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``district``, replacing only the districts written.
@@ -19,18 +24,18 @@ def write_by_district(df: DataFrame, path: str, clear: list[str] | None = None,
         spark = df.sparkSession
         empty = spark.createDataFrame([], df.drop("district").schema)
         for name in sorted(set(clear)):
-            empty.write.mode("overwrite").format(fmt).save(f"{path}/district={name}")
+            empty.write.mode("overwrite").format(fmt).options(**_options(fmt)).save(f"{path}/district={name}")
     (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("district").format(fmt).save(path))
+     .partitionBy("district").format(fmt).options(**_options(fmt)).save(path))
 
 
 def append_by_district(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Append rows to a district-partitioned table; existing files are never rewritten."""
-    df.write.mode("append").partitionBy("district").format(fmt).save(path)
+    df.write.mode("append").partitionBy("district").format(fmt).options(**_options(fmt)).save(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
     """Read a district-partitioned table back with its declared column order."""
-    df = spark.read.schema(schema).format(fmt).load(path)
+    df = spark.read.schema(schema).format(fmt).options(**_options(fmt)).load(path)
     return df.select(*[F.col(f.name) for f in schema.fields])

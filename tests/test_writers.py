@@ -33,6 +33,16 @@ def test_write_replaces_only_written_districts(spark):
     assert Counter((r.district, r.title) for r in back.collect()) == Counter({("a", "y0"): 1})
 
 
+def test_csv_files_keep_every_row_and_quote(spark):
+    out = tempfile.mkdtemp(prefix="run-writers-") + "/t"
+    rows = _rows(spark, "a", 3, 'say "x", ')
+    writers.write_by_district(rows, out, fmt="csv")
+    writers.append_by_district(_rows(spark, "b", 1, "y"), out, fmt="csv")
+    back = writers.read_partitioned(spark, out, schemas.LISTINGS, fmt="csv")
+    assert sorted(r.title for r in back.collect()) == ['say "x", 0', 'say "x", 1', 'say "x", 2', "y0"]
+    assert spark.read.text(f"{out}/district=a").filter(F.col("value").startswith("title,url")).count() >= 1
+
+
 def test_clean_one_district_without_rows(spark):
     out = tempfile.mkdtemp(prefix="run-clean-") + "/t"
     raw = tables.raw_listings(spark, data_dir("sf0.01"))
