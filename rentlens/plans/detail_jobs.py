@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens import schemas
-from rentlens.operators import captures, cleaning, details
+from rentlens.operators import captures, details
 from rentlens.plans import inputs
-from rentlens.plans.listing_jobs import run_build_listings
+from rentlens.plans.listing_jobs import run_build_listings, run_clean_listings
 from rentlens.session import work_path
 from rentlens.sources import tables, writers
 
@@ -104,8 +104,8 @@ def run_build_details(cleaned: DataFrame, existing: DataFrame, ad_pages: DataFra
     details.attach_pages(details.pending_cards(cleaned, existing), parsed) \
         .write.mode("errorifexists").parquet(attached_path)
     attached = spark.read.parquet(attached_path)
-    stats = details.detail_run_stats(cleaned, existing, attached)
-    failures = details.detail_failures(attached)
+    stats = writers.write_report(details.detail_run_stats(cleaned, existing, attached), output, "run_stats")
+    failures = writers.write_report(details.detail_failures(attached), output, "failures")
     writers.append_by_district(details.new_details(attached), output)
     final = writers.read_partitioned(spark, output, schemas.DETAILS)
     return DetailsRun(final, stats, failures)
@@ -141,9 +141,7 @@ def pages_to_details(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = run_build_listings(spark, data_dir, f"{root}/raw_listings").rows
     if raw.isEmpty():
         raise RuntimeError("no raw listings were built from the search pages")
-    cleaned = cleaning.clean_listings(raw.select(*schemas.LISTING_COLUMNS))
-    writers.write_by_district(cleaned, f"{root}/cleaned_listings")
-    cleaned = writers.read_partitioned(spark, f"{root}/cleaned_listings", schemas.LISTINGS)
+    cleaned = run_clean_listings(raw.select(*schemas.LISTING_COLUMNS), f"{root}/cleaned_listings").rows
     if cleaned.isEmpty():
         raise RuntimeError("cleaning left no listings")
     existing = tables.card_details(spark, data_dir)

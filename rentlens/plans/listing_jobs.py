@@ -131,7 +131,7 @@ def run_build_listings(spark: SparkSession, data_dir: str, output: str,
     rows = cards.listing_rows(kept)
     writers.write_by_district(rows.select(*RAW_OUTPUT_COLUMNS), output, without_rows)
     written = spark.read.parquet(output).select(*RAW_OUTPUT_COLUMNS)
-    stats = cards.crawl_stats_of(table, max_pages)
+    stats = writers.write_report(cards.crawl_stats_of(table, max_pages), output, "crawl_stats")
     return ListingsBuild(written, stats)
 
 
@@ -168,7 +168,7 @@ def run_clean_listings(raw: DataFrame, output: str, district: str | None = None)
     written = writers.read_partitioned(spark, output, schemas.LISTINGS)
     if district is not None:
         written = written.filter(F.col("district") == district)
-    return CleaningRun(written, cleaning.cleaning_stats(raw))
+    return CleaningRun(written, writers.write_report(cleaning.cleaning_stats(raw), output, "cleaning_stats"))
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:

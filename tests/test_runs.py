@@ -159,6 +159,21 @@ def test_build_details_job_matches_single_day_loop(spark, folder):
     assert Counter(tuple(r) for r in got.select(*schemas.DETAIL_COLUMNS).collect()) == Counter(expected)
 
 
+def test_details_run_stores_its_reports(spark, tmp_path):
+    out = str(tmp_path / "details")
+    listings = _listing(spark, [("riverside", c, f"https://rent.example.test/{c}", "1 сум", 1.0) for c in "ab"])
+    existing = _details(spark, [("riverside", "z", "40", None)])
+    pages = spark.createDataFrame([
+        (1, "https://rent.example.test/a", 200, None, AD, datetime(2025, 3, 5), date(2025, 3, 5)),
+    ], schemas.AD_PAGES)
+    detail_jobs.seed_details(existing, out)
+    detail_jobs.run_build_details(listings, existing, pages, out)
+    stats = {r.district: r for r in spark.read.parquet(f"{out}_reports/run_stats/*").collect()}
+    assert (stats[None].total, stats[None].successful, stats[None].failed) == (2, 1, 1)
+    failed = spark.read.parquet(f"{out}_reports/failures/*").collect()
+    assert [(r.card_id, r.reason) for r in failed] == [("b", "no_capture")]
+
+
 def test_full_chain_equals_its_stages(spark):
     from rentlens.operators import cards
 
