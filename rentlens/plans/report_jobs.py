@@ -155,7 +155,7 @@ def run_price_report(cleaned: DataFrame, details: DataFrame, districts: DataFram
     their counts, and is written under ``output``/reports, then read back.
     """
     spark = cleaned.sparkSession
-    coverage = reports.district_coverage(cleaned, details, districts)
+    coverage = writers.write_report(reports.district_coverage(cleaned, details, districts), output, "district_coverage")
     skipped = reports.require_coverage(coverage)
     writers.write_by_district(pricing.priced_listings(cleaned, details, districts),
                               f"{output}/priced")
