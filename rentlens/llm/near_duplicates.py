@@ -10,22 +10,20 @@ later point can matter, instead of drawing for every unit of weight.
 
 Documents that share a band of their signature are compared shingle by shingle, and
 the pairs that are similar enough are joined into classes.  Copies, as judged by
-their words, stand for each other from the start.  A group of any size is linked
-to one leader per band and in a chain, never in all pairs; groups that still hold
-several classes are compared across them in new orders until no link turns up.
-Most of these later buckets take two bands, which similar texts share far more
-often than others do, and no pair is compared twice.
+their words, stand for each other from the start.  A group of any size is never
+compared in all pairs: its texts meet its most central ones, those that share
+bands with the most others and so lie closest to the origin of the group.  Groups
+that still hold several classes meet other leaders until no link turns up.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.llm import corpus
@@ -35,10 +33,8 @@ from rentlens.session import stored
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, BAND_PARTS = 24, 6
-# Parts into which a bucket of the same band value is dealt.
-SLICES = 64
-# Ways to form buckets that are compared before the classes are brought up to date.
-WAYS = 4
+# Ways to pair the bands for buckets of two, tried before the classes are brought up to date.
+SHIFTS = 3
 # Characters hashed at once; longer texts are hashed alone.
 CHUNK = 1 << 20
 
@@ -153,6 +149,7 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             keys = np.zeros((b - a, BANDS), np.uint64)
             for part in range(BAND_PARTS):
                 keys = mix(keys * _ODD + rows[:, part::BAND_PARTS] + np.uint64(1))
+            keys = mix(keys + np.arange(BANDS, dtype=np.uint64))  # bands must not meet each other
             yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b], "copy": copy,
                                 "bands": [k.view(np.int64) if n else np.zeros(0, np.int64) for k, n in zip(keys, counts)]})
 
@@ -169,42 +166,32 @@ def _list_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b], "bag": np.split(items, ends)})
 
 
-def _proposals(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs to compare: in each bucket every member with a leader and with the one before it.
+def _proposals(texts: DataFrame, turn: int) -> DataFrame:
+    """Pairs to compare: every text with the leaders of its buckets.
 
-    A bucket is dealt into slices first, and the slices' leaders are compared in
-    the same way, so no task holds a large bucket.  The order changes with
-    ``turn``.  Members that are known to be of one class are not compared again.
+    A bucket holds the texts that agree in one band, or in two.  Its classes are
+    dealt into two lots anew in each ``turn``, and a lot is led by its most central
+    text.  Buckets are only aggregated and joined, so their size does not matter.
     """
-    me = F.struct("doc_id", "component")
-
-    def in_line(rows: DataFrame, *group: str) -> DataFrame:
-        order = Window.partitionBy(*group).orderBy("mixed", "doc_id")
-        return rows.withColumn("leader", F.first(me).over(order)).withColumn("previous", F.lag(me).over(order))
-
-    # One order for all bands: texts that share many of them meet often, as one pair.
-    mixed = F.xxhash64(F.lit(turn), "doc_id")
-    sliced = in_line(members.withColumn("mixed", mixed).withColumn("slice", F.pmod("mixed", F.lit(SLICES))), "band", "key", "slice")
-    leaders = in_line(sliced.filter(F.col("previous").isNull()).drop("leader", "previous"), "band", "key")
-    pairs = (sliced.unionByName(leaders).filter(F.col("previous").isNotNull())
-             .select(me.alias("me"), F.explode(F.array("leader", "previous")).alias("other")))
-    return pairs.filter(F.col("other.component") != F.col("me.component")).select(
-        F.least("me.doc_id", "other.doc_id").alias("a"), F.greatest("me.doc_id", "other.doc_id").alias("b"))
-
-
-def _buckets(signed: DataFrame, shift: int = 0) -> DataFrame:
-    """One row for each band of each text; with ``shift``, the band ``shift`` places on must agree too."""
-    rows = signed.select("*", F.posexplode("bands").alias("band", "key"))
-    if shift:
-        other = F.get("bands", F.pmod(F.col("band") + shift, F.lit(BANDS)))
-        rows = rows.withColumn("key", F.xxhash64("key", other))
-    return rows.drop("bands")
-
-
-def _mixed(members: DataFrame) -> DataFrame:
-    """Members of the buckets that hold more than one class."""
-    mixed = members.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return members.join(mixed.filter(F.col("low") != F.col("high")), ["band", "key"], "left_semi")
+    # Shifts up to half the bands give every two bands once.
+    shifts = [(turn * SHIFTS + n) % (BANDS // 2) + 1 for n in range(SHIFTS)]
+    keys = F.concat("bands", *(F.zip_with("bands", F.concat(F.slice("bands", n + 1, BANDS), F.slice("bands", 1, n)),
+                                          lambda one, two: F.xxhash64(one, two)) for n in shifts))
+    members = texts.select("doc_id", "component", "central", F.explode(keys).alias("key"))
+    me, lot = F.struct("central", "doc_id", "component"), F.pmod(F.xxhash64(F.lit(turn), "key", "component"), F.lit(2))
+    leaders = (members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                          *(F.max(F.when(lot == n, me)).alias(f"lot{n}") for n in (0, 1)))
+               .filter(F.col("low") != F.col("high")).select("key", F.array("lot0", "lot1").alias("leaders")))
+    pairs = members.join(leaders, "key").select("doc_id", "component", F.explode("leaders").alias("leader"))
+    return pairs.filter(F.col("leader.component") != F.col("component")).select(
+        F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")).distinct()
+
+
+def _with_company(signed: DataFrame) -> DataFrame:
+    """Texts that share a band with another one; ``central`` counts how often they do."""
+    keys = signed.select("doc_id", F.explode("bands").alias("key"))
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).filter(F.col("texts") > 1)
+    return signed.join(keys.join(shared, "key").groupBy("doc_id").agg(F.sum("texts").alias("central")), "doc_id")
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -221,10 +208,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     firsts = signed.groupBy("copy").agg(F.min("doc_id").alias("first"))
     copies = signed.select("doc_id", "copy").join(firsts, "copy").select("doc_id", "first")
     signed = signed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "bands")
-    pairs = stored(_proposals(_buckets(signed.withColumn("component", F.col("doc_id"))), 0).distinct(), "pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    signed = stored(signed.join(involved, "doc_id", "left_semi"), "bands")
-    contents = stored(docs.join(involved, "doc_id", "left_semi")
+    signed = stored(_with_company(signed), "bands")
+    contents = stored(docs.join(signed.select("doc_id"), "doc_id", "left_semi")
                       .mapInPandas(_list_shingles, "doc_id bigint, bag array<bigint>"), "bags")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -237,19 +222,19 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
         return stored(pairs.repartition(tasks, "a", "b").join(b, "b").join(a, "a")
                       .filter(shared / total >= threshold).select("a", "b"), "links")
 
-    links, tried, turn = confirmed(pairs), pairs, 0
+    classes = signed.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
+    tried, turn = None, 0
     while True:
-        classes = stored(connected_components(links, "a", "b"), "classes")
-        labelled = stored(signed.join(classes, signed["doc_id"] == classes["node"], "left").select(
-            "doc_id", "bands", F.coalesce("component", "doc_id").alias("component")), "labelled")
-        # Shifts up to half the bands give every two bands once.
-        shifts = [0] + [(turn * (WAYS - 1) + n) % (BANDS // 2) + 1 for n in range(WAYS - 1)]
-        ways = [_proposals(_mixed(_buckets(labelled, shift)), turn * WAYS + n + 1) for n, shift in enumerate(shifts)]
-        pairs = stored(reduce(DataFrame.unionByName, ways).distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
-        found, tried, turn = confirmed(pairs), tried.unionByName(pairs), turn + 1
+        labelled = signed.join(classes, signed["doc_id"] == classes["node"], "left").select(
+            "doc_id", "bands", "central", F.coalesce("component", "doc_id").alias("component"))
+        pairs = _proposals(labelled, turn)
+        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "pairs")
+        found = confirmed(pairs)
         if found.isEmpty():
             break
         links = found.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        classes = stored(connected_components(links, "a", "b"), "classes")
+        tried, turn = tried.unionByName(pairs) if tried else pairs, turn + 1
     named = copies.join(classes, copies["first"] == classes["node"], "left").select(
         "doc_id", F.coalesce("component", "first").alias("class_id"))
     sizes = named.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
