@@ -20,15 +20,34 @@ def _last_value(lines: F.Column, prefix: str) -> F.Column:
     return ustrip(F.substring_index(last, ":", -1))
 
 
+def latest_pages(pages: DataFrame, archive: DataFrame, urls: DataFrame) -> DataFrame:
+    """Rows of ``pages`` that hold the latest capture of a URL in ``urls``.
+
+    The captures are chosen from the narrow columns of ``archive``, the table
+    that ``pages`` comes from.  A short list of them is broadcast, so the HTML
+    of other captures is dropped where it is read.
+    """
+    order = F.struct("fetched_at", "capture_id")
+    chosen = (archive.select("url", "fetched_at", "capture_id").join(urls.select("url").distinct(), "url", "left_semi")
+              .groupBy(F.col("url").alias("chosen_url")).agg(F.max(order).alias("latest")))
+    same = ((F.col("url") == F.col("chosen_url")) & F.col("capture_id").eqNullSafe(F.col("latest.capture_id"))
+            & F.col("fetched_at").eqNullSafe(F.col("latest.fetched_at")))
+    return pages.join(chosen, same, "left_semi")
+
+
 def parse_ad_pages(pages: DataFrame, today_word: str = config.TODAY_WORD,
-                   yesterday_word: str = config.YESTERDAY_WORD) -> DataFrame:
+                   yesterday_word: str = config.YESTERDAY_WORD, urls: DataFrame | None = None) -> DataFrame:
     """One row per stored capture with attributes, date and outcome; HTML dropped.
 
-    Only usable captures (status 200 with a body) are parsed.  The value rules
+    Only usable captures (status 200 with a body) are parsed; with ``urls``,
+    only the latest capture of each of these URLs is looked at.  The value rules
     run as column expressions on the parameter lines the parser returns.
     """
+    spread = spread_for_parsing(pages)
+    if urls is not None:
+        spread = latest_pages(spread, pages, urls)
     usable = F.coalesce((F.col("status") == 200) & F.col("html").isNotNull(), F.lit(False))
-    parsed = (spread_for_parsing(pages).withColumn("parsed", usable)
+    parsed = (spread.withColumn("parsed", usable)
               .withColumn("f", ad_fields_of(F.when(usable, F.col("html")))).drop("html"))
     lines = F.col("f.lines")
     rooms = _last_value(lines, config.ROOMS_PREFIX)

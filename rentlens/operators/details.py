@@ -59,9 +59,9 @@ def detail_failures(attached: DataFrame) -> DataFrame:
         F.coalesce(F.col("outcome"), F.lit("no_capture")).alias("reason"))
 
 
-def refetch_list(failures: DataFrame, parsed_captures: DataFrame) -> DataFrame:
+def refetch_list(failures: DataFrame, ad_pages: DataFrame) -> DataFrame:
     """Distinct failed URLs with their failure count, reason and latest fetch day."""
-    latest = latest_capture_per_url(parsed_captures).select(
+    latest = latest_capture_per_url(ad_pages.select("url", "fetched_at", "capture_id", "fetched_on")).select(
         "url", F.col("fetched_on").alias("last_fetched_on"))
     per_url = failures.groupBy("url").agg(
         F.count(F.lit(1)).alias("failed_rows"),

@@ -11,7 +11,7 @@ from rentlens import schemas
 from rentlens.operators import captures, details
 from rentlens.plans import inputs
 from rentlens.plans.listing_jobs import run_build_listings, run_clean_listings
-from rentlens.session import work_path
+from rentlens.session import stored, work_path
 from rentlens.sources import tables, writers
 
 
@@ -49,10 +49,18 @@ def pending_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return details.pending_cards(inputs.cleaned(spark, data_dir), tables.card_details(spark, data_dir))
 
 
+def _pending_with_pages(cleaned: DataFrame, existing: DataFrame, ad_pages: DataFrame) -> DataFrame:
+    """Pending rows with their latest captures; no other page is parsed.
+
+    The pending rows are stored, as they both choose the pages and receive them.
+    """
+    pending = stored(details.pending_cards(cleaned, existing), "pending")
+    return details.attach_pages(pending, captures.parse_ad_pages(ad_pages, urls=pending))
+
+
 def _attached(spark: SparkSession, data_dir: str) -> DataFrame:
-    pending = details.pending_cards(inputs.cleaned(spark, data_dir),
-                                    tables.card_details(spark, data_dir))
-    return details.attach_pages(pending, inputs.parsed_ads(spark, data_dir))
+    return _pending_with_pages(inputs.cleaned(spark, data_dir), tables.card_details(spark, data_dir),
+                               tables.ad_pages(spark, data_dir))
 
 
 def attach_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,15 +77,14 @@ def detail_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """URLs to fetch again, with their failure count, reason and last fetch day."""
     return details.refetch_list(details.detail_failures(_attached(spark, data_dir)),
-                                inputs.parsed_ads(spark, data_dir))
+                                tables.ad_pages(spark, data_dir))
 
 
 def detail_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of a details run per district and overall."""
     cleaned = inputs.cleaned(spark, data_dir)
     existing = tables.card_details(spark, data_dir)
-    attached = details.attach_pages(details.pending_cards(cleaned, existing),
-                                    inputs.parsed_ads(spark, data_dir))
+    attached = _pending_with_pages(cleaned, existing, tables.ad_pages(spark, data_dir))
     return details.detail_run_stats(cleaned, existing, attached)
 
 
@@ -99,9 +106,8 @@ def run_build_details(cleaned: DataFrame, existing: DataFrame, ad_pages: DataFra
     rewritten.  A rerun adds nothing for non-NULL ids already done.
     """
     spark = cleaned.sparkSession
-    parsed = captures.parse_ad_pages(ad_pages)
     attached_path = f"{output}_runs/{_run_id()}"
-    details.attach_pages(details.pending_cards(cleaned, existing), parsed) \
+    _pending_with_pages(cleaned, existing, ad_pages) \
         .write.mode("errorifexists").parquet(attached_path)
     attached = spark.read.parquet(attached_path)
     stats = writers.write_report(details.detail_run_stats(cleaned, existing, attached), output, "run_stats")

@@ -78,6 +78,21 @@ def test_resume_counts(spark):
     assert final.count() == 3
 
 
+def test_only_latest_pages_of_pending_ads_are_parsed(spark):
+    late, early = datetime(2025, 3, 6), datetime(2025, 3, 5)
+    pages = spark.createDataFrame([
+        (1, "pending", 200, None, AD, early, early.date()), (2, "pending", 200, None, AD, late, late.date()),
+        (3, "done", 200, None, AD, late, late.date()), (4, "gone", 200, None, AD, early, early.date()),
+        (5, "gone", 404, None, None, late, late.date()), (5, "gone", 404, None, None, late, late.date()),
+    ], schemas.AD_PAGES)
+    urls = spark.createDataFrame([("pending",), ("gone",), ("gone",), ("unknown",), (None,)], "url string")
+    parsed = captures.parse_ad_pages(pages, urls=urls).collect()
+    assert sorted((r.capture_id, r.outcome) for r in parsed) == [(2, "ok"), (5, "http_error"), (5, "http_error")]
+    failures = spark.createDataFrame([("d", "a", "gone", 404, "http_error")] * 2,
+                                     "district string, card_id string, url string, status int, reason string")
+    assert [tuple(r) for r in details.refetch_list(failures, pages).collect()] == [("gone", 2, "http_error", late.date())]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_run_laws_and_rerun(spark, folder):
     path = data_dir(folder)
