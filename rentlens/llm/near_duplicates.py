@@ -10,10 +10,12 @@ later point can matter, instead of drawing for every unit of weight.
 
 Documents that share a band of their signature are compared shingle by shingle, and
 the pairs that are similar enough are joined into classes.  Copies, as judged by
-their words, stand for each other from the start.  A group of any size is never
-compared in all pairs: its texts meet its most central ones, those that share
-bands with the most others and so lie closest to the origin of the group.  Groups
-that still hold several classes meet other leaders until no link turns up.
+their words, stand for each other from the start.  The texts of a group first meet
+its most central ones, those that share bands with the most others and so lie closest
+to the origin of the group.  Groups that still hold several classes meet other leaders
+until no link turns up.  That joins most of a group without comparing all its pairs.
+What is left are pairs across classes: each one is compared, unless the shingles that
+its texts share with any other class are too few for them to be similar.
 """
 
 from __future__ import annotations
@@ -187,6 +189,30 @@ def _proposals(texts: DataFrame, turn: int) -> DataFrame:
         F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")).distinct()
 
 
+def _open_pairs(texts: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
+    """Every pair of texts that share a band, are in different classes and may be similar.
+
+    Two texts of different classes only share shingles that several classes have.
+    How many of these a text holds bounds its similarity to all texts outside its
+    class, so no pair left out here can reach ``threshold``.
+    """
+    items = contents.join(texts.select("doc_id", "component"), "doc_id").select(
+        "doc_id", "component", F.size("bag").alias("size"), F.explode("bag").alias("item"))
+    mixed = (items.groupBy("item").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter(F.col("low") != F.col("high")).select("item"))
+    reach = (items.join(mixed, "item").groupBy("doc_id", "size").agg(F.count(F.lit(1)).alias("common"))
+             .filter(F.col("common") / F.col("size") >= threshold))
+    members = stored(texts.join(reach, "doc_id").select("doc_id", "component", "size", "common", "bands"), "open")
+    one, two = (members.select(F.explode("bands").alias("key"), F.struct("*").alias(side)) for side in ("one", "two"))
+    most = F.least("one.common", "two.common")
+    return one.join(two, "key").filter(
+        (F.col("one.doc_id") < F.col("two.doc_id")) & (F.col("one.component") != F.col("two.component"))
+        & (most / (F.col("one.size") + F.col("two.size") - most) >= threshold)
+        # A pair with several common bands counts in the first of them.
+        & (F.array_intersect("one.bands", "two.bands")[0] == F.col("key"))
+    ).select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b"))
+
+
 def _with_company(signed: DataFrame) -> DataFrame:
     """Texts that share a band with another one; ``central`` counts how often they do."""
     keys = signed.select("doc_id", F.explode("bands").alias("key"))
@@ -223,15 +249,15 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
                       .filter(shared / total >= threshold).select("a", "b"), "links")
 
     classes = signed.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
-    tried, turn = None, 0
-    while True:
+    tried, turn, complete = None, 0, False
+    while not complete:
         labelled = signed.join(classes, signed["doc_id"] == classes["node"], "left").select(
             "doc_id", "bands", "central", F.coalesce("component", "doc_id").alias("component"))
         pairs = _proposals(labelled, turn)
         pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "pairs")
         found = confirmed(pairs)
         if found.isEmpty():
-            break
+            found, complete = confirmed(stored(_open_pairs(labelled, contents, threshold), "open_pairs")), True
         links = found.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
         classes = stored(connected_components(links, "a", "b"), "classes")
         tried, turn = tried.unionByName(pairs) if tried else pairs, turn + 1

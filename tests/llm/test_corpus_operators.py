@@ -87,10 +87,8 @@ def test_near_duplicates_and_copies(docs):
     assert got == {0: 0, 1: 0, 2: 2, 3: 3, 4: 4, 5: 5, 6: 6, 7: 6, 8: 6, 9: 9, 10: 10, 11: 11}
 
 
-def test_large_group_of_unequal_copies_equals_brute_force(spark):
-    """Every copy changes other words of one text; copies with many changes are like no other."""
-    draw, origin = random.Random(5), prose(50, 150).split()
-    texts = {i: " ".join(f"changed{i}" if draw.random() < i % 12 / 200 else word for word in origin) for i in range(240)}
+def linked_classes(texts):
+    """Classes by comparing every two texts."""
     bags = {i: {tuple(words[k:k + 5]) for k in range(len(words) - 4)} for i, words in ((i, t.split()) for i, t in texts.items())}
     classes = {i: i for i in texts}
     for a in texts:
@@ -98,11 +96,31 @@ def test_large_group_of_unequal_copies_equals_brute_force(spark):
             if classes[a] != classes[b] and len(bags[a] & bags[b]) >= 0.8 * len(bags[a] | bags[b]):
                 old, new = max(classes[a], classes[b]), min(classes[a], classes[b])
                 classes = {i: new if c == old else c for i, c in classes.items()}
+    return classes
+
+
+def test_large_group_of_unequal_copies_equals_brute_force(spark):
+    """Every copy changes other words of one text; copies with many changes are like no other."""
+    draw, origin = random.Random(5), prose(50, 150).split()
+    texts = {i: " ".join(f"changed{i}" if draw.random() < i % 12 / 200 else word for word in origin) for i in range(240)}
+    classes = linked_classes(texts)
     found = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
     assert 1 < len(set(classes.values())) < 240
     assert {r["doc_id"]: r["class_id"] for r in found.collect()} == classes
 
 
+def test_classes_are_whole_without_leaders(spark, monkeypatch):
+    """Leaders only save work: pairs that never meet one are compared all the same."""
+    draw, origin = random.Random(6), prose(51, 120).split()
+    texts = {i: " ".join(f"changed{i}" if draw.random() < i % 12 / 200 else word for word in origin) for i in range(80)}
+    classes = linked_classes(texts)
+    monkeypatch.setattr(near_duplicates, "_proposals", lambda table, turn: table.select(
+        table["doc_id"].alias("a"), table["doc_id"].alias("b")).limit(0))
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert 1 < len(set(classes.values())) < 80
+    assert {r["doc_id"]: r["class_id"] for r in found.collect()} == classes
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(5)
     for most in (1, 7, 300):
