@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rentlens.llm import corpus
 from rentlens.operators.numbering import number_within
+from rentlens.session import stored
 
 
 def hypergeometric(rng: random.Random, wanted: int, others: int, draws: int) -> int:
@@ -71,21 +72,21 @@ def communication_matrix(sizes: dict[int, int], shards: int, seed: int) -> list[
 def shuffle_into_shards(table: DataFrame, key: list[str], shards: int, seed: int = 7) -> DataFrame:
     """All rows and columns of ``table`` with ``shard`` and ``slot``, a gapless place in the shard.
 
-    Shard sizes differ by one row at most.  ``table`` must be read from files:
-    its partitions are counted before they are dealt.  ``key`` should tell rows
-    apart; rows that agree in it, nulls included, are dealt like any others.
-    An empty table gives no rows.  Columns named ``shard`` or ``slot`` are replaced.
+    Shard sizes differ by one row at most.  The permuted partitions are stored
+    once, with each row's place: another scan may cut the same files differently.
+    ``key`` should tell rows apart; rows that agree in it, nulls included, are
+    dealt like any others.  An empty table gives no rows.  Columns named ``shard``
+    or ``slot`` are replaced.
     """
-    table = table.drop("shard", "slot")
-    sizes = {r[0]: r[1] for r in table.groupBy(F.spark_partition_id()).count().collect()}
+    place = F.monotonically_increasing_id()
+    placed = stored(table.drop("shard", "slot").sortWithinPartitions(F.xxhash64(F.lit(seed), *key), *key)
+                    .withColumn("_place", place)
+                    .withColumn("_part", F.shiftright("_place", 33).cast("int"))
+                    .withColumn("_place", F.col("_place").bitwiseAND((1 << 33) - 1)), "permuted")
+    sizes = {r[0]: r[1] for r in placed.groupBy("_part").count().collect()}
     matrix = table.sparkSession.createDataFrame(
         communication_matrix(sizes, shards, seed), "_part int, _ends array<bigint>")
-    place = F.monotonically_increasing_id()
-    dealt = (table.sortWithinPartitions(F.xxhash64(F.lit(seed), *key), *key)
-             .withColumn("_place", place)
-             .withColumn("_part", F.shiftright("_place", 33).cast("int"))
-             .withColumn("_place", F.col("_place").bitwiseAND((1 << 33) - 1))
-             .join(matrix, "_part")
+    dealt = (placed.join(matrix, "_part")
              .withColumn("shard", F.size(F.filter("_ends", lambda end: end <= F.col("_place"))))
              .drop("_part", "_place", "_ends"))
     return number_within(dealt, ["shard"], key, "slot", seed + 1)

@@ -174,6 +174,25 @@ def test_shards_are_equal_and_complete(spark, docs, tmp_path):
     assert all(s == list(range(len(s))) for s in sizes) and {len(s) for s in sizes} == {2, 3}
 
 
+def test_shards_are_complete_when_files_are_cut_anew(spark, tmp_path, monkeypatch):
+    """Other file splits after the count, as when the number of executors changes."""
+    spark.range(600).repartition(6).write.parquet(str(tmp_path / "rows"))
+    deal, setting = sharding.communication_matrix, "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+
+    def deal_later(*args):
+        spark.conf.set(setting, "300")
+        return deal(*args)
+
+    monkeypatch.setattr(sharding, "communication_matrix", deal_later)
+    try:
+        got = sharding.shuffle_into_shards(spark.read.parquet(str(tmp_path / "rows")), ["id"], 5).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(r.id for r in got) == list(range(600))
+    assert all(sorted(r.slot for r in got if r.shard == s) == list(range(120)) for s in range(5))
+
+
 def test_hypergeometric_draws_follow_their_law():
     rng = random.Random(1)
     draws = [sharding.hypergeometric(rng, 30, 70, 20) for _ in range(20_000)]
