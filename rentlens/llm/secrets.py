@@ -24,13 +24,16 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "random")
 
-# A possible key: long, with letters and digits, in the characters of base64 and URLs.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
-# Lengths of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 in hexadecimal, and UUIDs.
+# A possible key: letters, and whatever else base64 and URLs use.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{12,}")
+# Lengths of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 in hexadecimal, UUIDs, and points in time.
 KNOWN = re.compile(r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
-                   r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12})")
-# Names made of words and numbers, such as build_2024_final-copy.
-NAME = re.compile(r"(?:[A-Z]?[a-z]{3,}|[A-Z]{3,}|[0-9]+)(?:[-_/=+]*(?:[A-Z]?[a-z]{3,}|[A-Z]{3,}|[0-9]+))*[-_/=+]*")
+                   r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
+                   r"|[0-9]{4}-?[0-9]{2}-?[0-9]{2}T[0-9]{2,6}(?:Z|[+-][0-9]{2,4})?)")
+# Names made of words and numbers, such as build_2024_final-copy.  Shorter words may be rare ones of any
+# language; from 20 letters in one case on, the vocabulary tells words from keys.
+_PART = r"(?:[A-Z]?[a-z]{3,}+|(?>[A-Z]{3,}(?=[A-Z][a-z]{3})|[A-Z]{3,})|[0-9]++)"
+NAME = re.compile(rf"(?!.*(?:[a-z]{{20}}|[A-Z]{{20}})){_PART}(?:[-_/=+]*{_PART})*[-_/=+]*")
 CHARS_PER_TOKEN = 2.2
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

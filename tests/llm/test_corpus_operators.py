@@ -219,6 +219,20 @@ def test_secret_forms_and_random_strings():
     assert key not in secrets.redact(text, secrets.find_spans(text, encoding))
 
 
+@pytest.mark.parametrize("key", ["qZxKpwLRtVnBmYcHdJfG", "q7Zx9Kp2Lw8R", "xqzkvjwpbhtgzmxkwqjd", "XQZKVJWPBHTGZMXKWQJD"])
+def test_random_keys_without_digits_or_of_few_characters(key):
+    """The keys are made up for the test."""
+    encoding = secrets.load_encoding(vocabulary("byte_bpe_50k.tiktoken"))
+    assert secrets.redact(f"see {key} here", secrets.find_spans(f"see {key} here", encoding)) == "see [REDACTED] here"
+
+
+def test_long_words_names_and_times_are_no_secrets():
+    encoding = secrets.load_encoding(vocabulary("byte_bpe_50k.tiktoken"))
+    text = ("Rechtsschutzversicherungsgesellschaften internationalization INTERNATIONALIZATION parseHTTPServerResponse "
+            "2024-01-15T10:30:00Z 20240115T103000Z counterrevolutionaries " + "word" * 50 + "!")
+    assert secrets.find_spans(text, encoding) == []
+
+
 def test_disguised_insults_are_restored(spark):
     clean = [prose(n, 30) for n in range(150)]
     toxic = [f"{prose(1000 + n, 9)} grumbot {prose(2000 + n, 9)} snivler {prose(3000 + n, 5)}" for n in range(50)]
