@@ -35,8 +35,8 @@ STANDS_FOR = {
 }
 _SIGNS = re.escape("".join(STANDS_FOR))
 _WORD = re.compile(r"[^\W\d_]+")
-_SPACED = re.compile(rf"(?<![^\W_])[a-z{_SIGNS}](?: [a-z{_SIGNS}]){{3,}}(?![^\W_])")
-_JOINED = re.compile(rf"[a-z{_SIGNS}](?:[._\-][a-z{_SIGNS}]){{3,}}")
+_SPACED = re.compile(rf"(?<![^\W_])[a-z{_SIGNS}](?: [a-z{_SIGNS}]){{2,}}(?![^\W_])")
+_JOINED = re.compile(rf"[a-z{_SIGNS}](?:[._\-][a-z{_SIGNS}]){{2,}}")
 _REPEATED = re.compile(r"([a-z])\1\1")
 _DISGUISED = re.compile(rf"(?=[{_SIGNS}]*[a-z])(?=[a-z]*[{_SIGNS}])[a-z{_SIGNS}]{{3,24}}")
 LETTERS = 27  # a to z, and 0 for the edge of a word
@@ -97,11 +97,13 @@ class Restorer:
         words = _WORD.findall(token)
         if token.isalpha() and not _REPEATED.search(token):
             return words
-        core = token.rstrip("!*$|(+.,;:?)\"'").lstrip(".,;:?\"'")
-        if _JOINED.fullmatch(core):
-            words.append(self.decode(re.sub(r"[._\-]", "", core)))
-        elif _DISGUISED.fullmatch(core):
-            words.append(self.decode(core))
+        # A sign at the end may be a letter or punctuation; long runs say no more than two characters.
+        whole = re.sub(r"(.)\1{2,}", r"\1\1", token.strip(".,;:?\"'").rstrip(".,;:?)\"'"))
+        for core in dict.fromkeys((whole, whole.rstrip("!*$|(+.,;:?)\"'"))):
+            if _JOINED.fullmatch(core):
+                words.append(self.decode(re.sub(r"[._\-]", "", core)))
+            elif _DISGUISED.fullmatch(core):
+                words.append(self.decode(core))
         words += [self.decode(w) for w in words if w.isascii() and _REPEATED.search(w)]
         return words
 

@@ -245,6 +245,13 @@ def test_disguised_insults_are_restored(spark):
     assert toxicity.score(table, scorer).count() == 202
 
 
+def test_disguises_at_the_end_of_long_and_of_short_words():
+    restorer = toxicity.Restorer(np.zeros((toxicity.LETTERS,) * 3))
+    for token in ("grumbo+", "grumbo+!", "grumb" + "0" * 30 + "t", "g.r.u.m.b.o.+"):
+        assert any(w.startswith("grumbot") for w in restorer.words_in(token)), token
+    assert restorer.spaced_words("you z o g", {"you", "z", "o", "g"}) == ["zog"]
+
+
 def test_license_notices_with_small_changes():
     notices = [licenses.Notice(name, text, 0.8) for name, text in licenses.NOTICES]
     text = f"{PASSAGE}\nLicensed under the\n Apache License, version 2.0. {PASSAGE} Released under the MIT License. Released under the MIT License."
