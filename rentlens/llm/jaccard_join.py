@@ -18,6 +18,7 @@ lead to them.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -116,6 +117,7 @@ def _chunks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
 
 
 def _describe(words: int, percent: int):
+    """Size, content digest and part keys of each set; the shingles themselves are too many to keep."""
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [(t or "").encode() for t in batch["text"]]
@@ -123,11 +125,22 @@ def _describe(words: int, percent: int):
                 shingles, sizes = shingle_sets(texts[a:b], words)
                 keys, counts = part_keys(shingles, sizes, percent)
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b], "size": sizes,
-                                    "shingles": np.split(shingles, np.cumsum(sizes)[:-1]),
+                                    "content": [hashlib.md5(s.tobytes()).digest() for s in np.split(shingles, np.cumsum(sizes)[:-1])],
                                     "keys": np.split(keys, np.cumsum(counts)[:-1])})
     return describe
 
 
+def _list_shingles(words: int):
+    def list_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = [(t or "").encode() for t in batch["text"]]
+            for a, b in _chunks(texts):
+                shingles, sizes = shingle_sets(texts[a:b], words)
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b], "size": sizes,
+                                    "shingles": np.split(shingles, np.cumsum(sizes)[:-1])})
+    return list_shingles
+
+
 def _families(sets: DataFrame) -> DataFrame:
     """``leader, doc_id``: each set with the most central set of every list that it shares."""
     listed = sets.select("doc_id", F.explode("keys").alias("key"))
@@ -208,22 +221,21 @@ def similar_components(docs: DataFrame, words: int = WORDS, percent: int = PERCE
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").filter(F.col("doc_id").isNotNull())
     sets = stored(docs.mapInPandas(
-        _describe(words, percent), "doc_id bigint, size int, shingles array<bigint>, keys array<bigint>"), "shingle_sets")
-    same = F.struct("size", F.xxhash64("shingles").alias("one"), F.xxhash64(F.lit(1), "shingles").alias("two"))
-    named = sets.select("doc_id", "size", F.when(F.col("size") > 0, same).alias("same"))
-    firsts = named.filter("same is not null").groupBy("same").agg(F.min("doc_id").alias("first"))
-    copies = stored(named.join(firsts, "same", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("first", "doc_id").alias("first")), "copies")
-    sets = sets.join(copies.filter((F.col("doc_id") == F.col("first")) & (F.col("n_shingles") > 0)), "doc_id", "left_semi")
-    families = stored(_families(sets), "families")
-    members = stored(_changes(families, sets, percent), "members")
+        _describe(words, percent), "doc_id bigint, size int, content binary, keys array<bigint>"), "set_parts")
+    firsts = sets.filter(F.col("size") > 0).groupBy("content").agg(F.min("doc_id").alias("first"), F.first("keys").alias("keys"))
+    families = stored(_families(firsts.select(F.col("first").alias("doc_id"), "keys")), "families")
+    candidates = docs.join(families, "doc_id", "left_semi").mapInPandas(
+        _list_shingles(words), "doc_id bigint, size int, shingles array<bigint>")
+    members = stored(_changes(families, stored(candidates, "shingle_sets"), percent), "members")
     links = stored(_links_by_slack(members), "links")
     classes = stored(connected_components(links, "a", "b"), "classes")
     found = _links_by_changes(members, classes, percent).unionByName(
         classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
     classes = connected_components(stored(found, "links"), "a", "b")
-    return copies.join(classes, copies["first"] == classes["node"], "left").select(
-        "doc_id", F.col("n_shingles").cast("bigint"), F.coalesce("component", "first").alias("component_id"))
+    named = firsts.join(classes, firsts["first"] == classes["node"], "left").select(
+        "content", F.coalesce("component", "first").alias("component"))
+    return sets.join(named, "content", "left").select(
+        "doc_id", F.col("size").cast("bigint").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
