@@ -186,27 +186,28 @@ def _links_by_changes(members: DataFrame, classes: DataFrame, percent: int) -> D
     least = F.greatest(F.lit(1), F.ceil(-(F.col("slack") + F.col("most")) / step))
     open_sets = stored(named.join(mixed.select("leader", "most"), "leader")
                        .withColumn("prefix", F.size("changes") - least + 1).filter(F.col("prefix") > 0)
-                       .select("leader", "doc_id", "slack", "changes", "component", "prefix"), "open_sets")
+                       .select("leader", "doc_id", "slack", "changes", F.size("changes").alias("total"), "component", "prefix"), "open_sets")
     items = open_sets.select("leader", "doc_id", F.explode("changes").alias("change"))
     counts = items.groupBy("leader", "change").agg(F.count(F.lit(1)).alias("sets"))
     ordered = (items.join(counts.filter(F.col("sets") > 1), ["leader", "change"])
                .groupBy("leader", "doc_id").agg(F.array_sort(F.collect_list(F.struct("sets", "change"))).alias("common")))
     # Changes that no other set has come first in the order and lead nowhere.
-    alone = F.size("changes") - F.size("common")
-    listed = stored(open_sets.join(ordered, ["leader", "doc_id"]).filter(F.col("prefix") > alone).select(
-        "leader", "doc_id", "slack", "component", F.transform("common", lambda c: c["change"]).alias("changes"),
-        F.explode(F.slice("common", F.lit(1), (F.col("prefix") - alone).cast("int"))).alias("rare"))
-        .withColumn("change", F.col("rare.change")), "open_lists")
+    # Lists carry no changes, as those of a long text would be repeated in each of its lists.
+    listed = stored(open_sets.drop("changes").join(ordered.withColumn("shared", F.size("common")), ["leader", "doc_id"])
+                    .withColumn("reach", F.col("prefix") - (F.col("total") - F.col("shared"))).filter(F.col("reach") > 0)
+                    .select("leader", "doc_id", "component", F.explode(F.slice("common", F.lit(1), F.col("reach").cast("int"))).alias("item"))
+                    .select("leader", "doc_id", "component", F.col("item.change").alias("change")), "open_lists")
     several = (listed.groupBy("leader", "change").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                .filter(F.col("low") != F.col("high")).select("leader", "change"))
     held = listed.join(several, ["leader", "change"])
-    one, two = (held.select("leader", "change", F.struct("doc_id", "component", "slack", "changes").alias(side))
-                for side in ("one", "two"))
-    common = F.size(F.array_intersect("one.changes", "two.changes"))
-    return one.join(two, ["leader", "change"]).filter(
-        (F.col("one.component") < F.col("two.component"))
-        & (F.col("one.slack") + F.col("two.slack") + step * common >= 0)).select(
-            F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")).distinct()
+    one, two = (held.select("leader", "change", F.col("doc_id").alias(side), F.col("component").alias(f"{side}_component"))
+                for side in ("a", "b"))
+    pairs = one.join(two, ["leader", "change"]).filter(F.col("a_component") < F.col("b_component")).select("leader", "a", "b").distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(open_sets.select("leader", F.col("doc_id").alias(side), F.struct("slack", "changes").alias(f"{side}_set")),
+                           ["leader", side])
+    common = F.size(F.array_intersect("a_set.changes", "b_set.changes"))
+    return pairs.filter(F.col("a_set.slack") + F.col("b_set.slack") + step * common >= 0).select("a", "b")
 
 
 def similar_components(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:

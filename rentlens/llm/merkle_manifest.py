@@ -18,16 +18,20 @@ from rentlens.session import stored
 
 STEP = 8
 
-# The siblings passed so far are kept as bytes, as they make up most of a climbing row.
-CLIMB = """
+# ``path`` holds a node's siblings from the lowest level up, null where it has none.  The binary
+# digits of its ``place``, from the last one on, tell whether it stands to their right.
+# Siblings travel as bytes, as they make up most of a climbing row.
+_FOLD = """aggregate(transform(path, (sibling, level) -> struct(lower(hex(sibling)) AS digest, shiftright(place, level) % 2 AS on_right)),
+    {start}, (below, sibling) -> sha2(concat(if(sibling.on_right = 1, sibling.digest, ''), below,
+                                             if(sibling.on_right = 0, coalesce(sibling.digest, ''), '')), 256))"""
+_PASSED = "aggregate(path, {start}, (below, sibling) -> concat(below, coalesce(sibling, X'')))"
+CLIMB = f"""
 WITH RECURSIVE climb (doc_id, tree, leaf, folded, siblings, parent) AS (
-  SELECT doc_id, tree, leaf, aggregate(path, found, (below, way) -> sha2(concat(way.left, below, way.right), 256)),
-         unhex(aggregate(path, '', (below, way) -> concat(below, way.left, way.right))), parent
-  FROM {leaves}
+  SELECT doc_id, tree, leaf, {_FOLD.format(start="found")}, {_PASSED.format(start="X''")}, parent
+  FROM {{leaves}}
   UNION ALL
-  SELECT doc_id, tree, leaf, aggregate(path, folded, (below, way) -> sha2(concat(way.left, below, way.right), 256)),
-         concat(siblings, unhex(aggregate(path, '', (below, way) -> concat(below, way.left, way.right)))), nodes.parent
-  FROM climb JOIN {nodes} AS nodes ON climb.parent = nodes.node
+  SELECT doc_id, tree, leaf, {_FOLD.format(start="folded")}, {_PASSED.format(start="siblings")}, nodes.parent
+  FROM climb JOIN {{nodes}} AS nodes ON climb.parent = nodes.node
 )
 SELECT doc_id, tree, leaf, folded, sha2(lower(hex(siblings)), 256) AS proof FROM climb
 WHERE parent = :top OR parent IS NULL
@@ -81,8 +85,7 @@ def _name(height: int, tree: Column, position: Column) -> Column:
 def _raised(nodes: DataFrame, height: int, carried: list[str]) -> DataFrame:
     """Runs of 2 ** STEP neighbours joined into one node each: ``root`` and its ``members``.
 
-    Every member gets its way up to that node: level by level, what is hashed to its left
-    and to its right.
+    Every member gets its place in the run and its path, the siblings on its way up.
     """
     run = F.shiftright("position", STEP)
     runs = nodes.groupBy("tree", "size", run.alias("run")).agg(
@@ -100,19 +103,20 @@ def _raised(nodes: DataFrame, height: int, carried: list[str]) -> DataFrame:
         "steps", F.array(F.transform("members", lambda m: m["digest"])),
         lambda levels, _: F.concat(levels, F.array(joined(F.element_at(levels, -1))))))
 
-    def way(index: Column) -> Column:
-        def siblings(k: Column) -> Column:
-            at = F.floor(index / F.pow(F.lit(2), k)).cast("int")
-            level = F.get("levels", k)
-            return F.struct(F.when(at % 2 == 1, F.get(level, at - 1)).otherwise("").alias("left"),
-                            F.when(at % 2 == 0, F.coalesce(F.get(level, at + 1), F.lit(""))).otherwise("").alias("right"))
-        return F.transform("steps", siblings)
+    def path(place: Column) -> Column:
+        return F.transform("steps", lambda k: F.unhex(F.get(
+            F.get("levels", k), F.floor(place / F.pow(F.lit(2), k)).cast("int").bitwiseXOR(F.lit(1)))))
 
     return runs.select(
         "tree", "run", F.ceil(F.col("size") / (1 << STEP)).alias("size"),
         F.element_at(F.element_at("levels", -1), 1).alias("root"), _name(height, F.col("tree"), F.col("run")).alias("parent"),
         F.transform("members", lambda m, i: F.struct(*(m[c].alias(c) for c in ("digest", *carried)),
-                                                     way(i).alias("path"))).alias("members"))
+                                                     i.alias("place"), path(i).alias("path"))).alias("members"))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Tell rows with equal ids apart by the order of their digests."""
+    return rows.withColumn("nth", F.row_number().over(Window.partitionBy("doc_id").orderBy("digest")))
 
 
 def build_manifest(docs: DataFrame, fields: tuple[str, ...] = ("doc_id", "source", "lang", "n_chars", "text"),
@@ -124,6 +128,7 @@ def build_manifest(docs: DataFrame, fields: tuple[str, ...] = ("doc_id", "source
     ``fields`` don't count.  An empty table has no root.
     """
     leaves = stored(docs.select("doc_id", F.col(group).alias("group"), leaf_digest(list(fields)).alias("digest")), "leaves")
+    leaves = _numbered(leaves)
     trees = _placed(leaves.select("group").distinct(), [], ["group"]).select(
         F.col("group").alias("tree_group"), F.col("position").alias("tree"))
     trees = stored(trees, "trees")
@@ -135,32 +140,27 @@ def _climbable(leaves: DataFrame, fields: list[str], trees: int) -> Manifest:
     """All node rows, built up from the leaves until one node is left."""
     ways = []
 
-    def raise_to_roots(nodes: DataFrame, carried: str) -> DataFrame:
+    def raise_to_roots(nodes: DataFrame, carried: list[str]) -> DataFrame:
         while True:
-            runs = stored(_raised(nodes, len(ways) + 1, [carried]), "runs")
+            runs = stored(_raised(nodes, len(ways) + 1, carried), "runs")
             ways.append(runs.select("tree", "parent", F.inline("members")))
             nodes = runs.select("tree", "size", F.col("run").alias("position"), F.col("root").alias("digest"),
                                 F.col("parent").alias("node"))
             if nodes.filter(F.col("size") > 1).isEmpty():
                 return nodes
-            carried = "node"
+            carried = ["node"]
 
-    subroots = raise_to_roots(leaves, "doc_id")
+    subroots = raise_to_roots(leaves, ["doc_id", "nth"])
     number = F.lit(trees).cast("long")
     top = raise_to_roots(subroots.select(number.alias("tree"), number.alias("size"), F.col("tree").alias("position"),
-                                         "digest", "node"), "node").first()
-    upper = ways[1].select("node", "parent", "path")
+                                         "digest", "node"), ["node"]).first()
+    upper = ways[1].select("node", "parent", "place", "path")
     for way in ways[2:]:
-        upper = upper.unionByName(way.select("node", "parent", "path"))
+        upper = upper.unionByName(way.select("node", "parent", "place", "path"))
     return Manifest(fields, ways[0].withColumnRenamed("digest", "leaf"), stored(upper, "nodes"),
                     subroots.select("tree", F.col("digest").alias("subroot")), *(top and (top.node, top.digest) or (None, None)))
 
 
-def _numbered(rows: DataFrame, digest: str) -> DataFrame:
-    """Tell rows with equal ids apart by the order of their digests."""
-    return rows.withColumn("nth", F.row_number().over(Window.partitionBy("doc_id").orderBy(digest)))
-
-
 def verify(manifest: Manifest, docs: DataFrame) -> DataFrame:
     """Check every row of ``docs`` against the manifest of the table that it was copied from.
 
@@ -171,11 +171,11 @@ def verify(manifest: Manifest, docs: DataFrame) -> DataFrame:
     equal ids, the first digest in order is checked against the first, and so on.
     """
     spark = docs.sparkSession
-    found = _numbered(docs.select("doc_id", leaf_digest(manifest.fields).alias("found")), "found").select(
-        F.col("doc_id").alias("found_id"), F.col("nth").alias("found_nth"), "found")
-    known = _numbered(manifest.leaves, "leaf")
-    start = known.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("nth") == F.col("found_nth")), "full").select(
-        F.coalesce("doc_id", "found_id").alias("doc_id"), "tree", "leaf", "found", "path", "parent")
+    found = _numbered(docs.select("doc_id", leaf_digest(manifest.fields).alias("digest"))).select(
+        F.col("doc_id").alias("found_id"), F.col("nth").alias("found_nth"), F.col("digest").alias("found"))
+    start = manifest.leaves.join(
+        found, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("nth") == F.col("found_nth")), "full").select(
+            F.coalesce("doc_id", "found_id").alias("doc_id"), "tree", "leaf", "found", "place", "path", "parent")
     # By default a recursive query stops with an error at a million rows.
     limit = "spark.sql.cteRecursionRowLimit"
     before = spark.conf.get(limit)
