@@ -9,6 +9,8 @@ from rentlens import config
 from rentlens.functions import dates, prices
 from rentlens.functions.html import ad_fields_of, spread_for_parsing
 from rentlens.functions.text import ustrip
+from rentlens.session import stored
+from rentlens.sources.row_choice import address, rows_at
 
 OUTCOME_OK = "ok"
 
@@ -20,19 +22,18 @@ def _last_value(lines: F.Column, prefix: str) -> F.Column:
     return ustrip(F.substring_index(last, ":", -1))
 
 
-def latest_pages(pages: DataFrame, archive: DataFrame, urls: DataFrame) -> DataFrame:
-    """Rows of ``pages`` that hold the latest capture of a URL in ``urls``.
+def latest_pages(archive: DataFrame, urls: DataFrame) -> DataFrame:
+    """The latest capture of each URL in ``urls`` that ``archive`` has, one row each.
 
-    The captures are chosen from the narrow columns of ``archive``, the table
-    that ``pages`` comes from.  A short list of them is broadcast, so the HTML
-    of other captures is dropped where it is read.
+    They are chosen from the narrow columns, and their HTML is read in place.  An
+    archive that is not a plain Parquet scan is stored as one first.
     """
-    order = F.struct("fetched_at", "capture_id")
-    chosen = (archive.select("url", "fetched_at", "capture_id").join(urls.select("url").distinct(), "url", "left_semi")
-              .groupBy(F.col("url").alias("chosen_url")).agg(F.max(order).alias("latest")))
-    same = ((F.col("url") == F.col("chosen_url")) & F.col("capture_id").eqNullSafe(F.col("latest.capture_id"))
-            & F.col("fetched_at").eqNullSafe(F.col("latest.fetched_at")))
-    return pages.join(chosen, same, "left_semi")
+    if not archive.inputFiles():
+        archive = stored(archive, "pages")
+    chosen = (archive.select("url", F.struct("fetched_at", "capture_id").alias("order"), address().alias("at"))
+              .join(urls.select("url").distinct(), "url", "left_semi")
+              .groupBy("url").agg(F.max_by("at", "order").alias("at")))
+    return rows_at(archive, chosen)
 
 
 def parse_ad_pages(pages: DataFrame, today_word: str = config.TODAY_WORD,
@@ -43,9 +44,7 @@ def parse_ad_pages(pages: DataFrame, today_word: str = config.TODAY_WORD,
     only the latest capture of each of these URLs is looked at.  The value rules
     run as column expressions on the parameter lines the parser returns.
     """
-    spread = spread_for_parsing(pages)
-    if urls is not None:
-        spread = latest_pages(spread, pages, urls)
+    spread = spread_for_parsing(pages, None if urls is None else latest_pages(pages, urls))
     usable = F.coalesce((F.col("status") == 200) & F.col("html").isNotNull(), F.lit(False))
     parsed = (spread.withColumn("parsed", usable)
               .withColumn("f", ad_fields_of(F.when(usable, F.col("html")))).drop("html"))

@@ -15,6 +15,7 @@ from rentlens.operators import cards, cleaning
 from rentlens.operators.cards import fetched_ok
 from rentlens.session import work_path
 from rentlens.sources import tables, writers
+from rentlens.sources.row_choice import address, rows_at
 
 log = logging.getLogger(__name__)
 
@@ -60,16 +61,18 @@ def valid_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both page archives as one table of distinct captures with their fetch status."""
-    search = tables.search_pages(spark, data_dir).select(
-        F.lit("search").alias("kind"), "capture_id", "district_id", "page", "url", "status",
-        "error", "html", "fetched_at", "fetched_on")
-    ads = tables.ad_pages(spark, data_dir).select(
-        F.lit("ad").alias("kind"), "capture_id", F.lit(None).cast("int").alias("district_id"),
-        F.lit(None).cast("int").alias("page"), "url", "status", "error", "html", "fetched_at",
-        "fetched_on")
-    both = search.unionByName(ads).dropDuplicates(["kind", "capture_id"])
-    return both.withColumn("fetched_ok", fetched_ok())
+    """Both page archives as one table of distinct captures with their fetch status.
+
+    Captures stored twice are found by their ids alone; the pages are read in place.
+    """
+    def distinct(archive: DataFrame, kind: str) -> DataFrame:
+        firsts = archive.select("capture_id", address().alias("at")).groupBy("capture_id").agg(F.min("at").alias("at"))
+        return rows_at(archive, firsts).withColumn("kind", F.lit(kind))
+
+    both = distinct(tables.search_pages(spark, data_dir), "search").unionByName(
+        distinct(tables.ad_pages(spark, data_dir), "ad"), allowMissingColumns=True)
+    return both.select("kind", "capture_id", "district_id", "page", "url", "status", "error", "html", "fetched_at",
+                       "fetched_on", fetched_ok().alias("fetched_ok"))
 
 
 def page_plan(spark: SparkSession, data_dir: str, district_ids: list[int] | None = None,

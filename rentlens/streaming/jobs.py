@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from rentlens.sources import tables
 from rentlens.operators.dims import district_names
 from rentlens.streaming.common import (PartitionRecompute, ensure_table, run_until_caught_up,
                                        stream_of)
+from rentlens.streaming.versions import VersionedTable
 
 # Default number of buckets that spread one district's crawls, ads or URLs over
 # output folders, so a batch rewrites only the slices it touched.  Raise it
@@ -202,36 +205,30 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- details from an ad-page stream -------------------------------------------------
 
 def incremental_details_to(spark: SparkSession, pages: tuple[str, str | None], cleaned: DataFrame,
-                           existing: DataFrame, root: str, buckets: int = BUCKETS) -> DataFrame:
+                           existing: DataFrame, root: str) -> DataFrame:
     """Details for pending listing rows, built from an ad-page stream into ``root``.
 
-    The pending rows (cleaned listings without details) are written once, by
-    URL bucket.  Each batch stores its parsed captures by URL bucket and
-    rebuilds the new details of the buckets it touched from the latest stored
-    capture of every URL, so an older capture arriving late never displaces a
-    newer one.  The final table is the existing details plus those rows.
+    The stream only tells which files are new.  Each batch picks the latest page of every
+    pending ad from their narrow columns, parses those pages and publishes what they hold
+    as one version of the captures table.  So batches never read earlier ones again, and a
+    stop at any point leaves a whole table.  The details follow from the latest capture of
+    each ad over all batches, whatever order they came in.
     """
     pending_path = f"{root}/pending"
-    (details.pending_cards(cleaned, existing).withColumn("url_bucket", _bucket("url", buckets))
-     .write.mode("overwrite").partitionBy("url_bucket").parquet(pending_path))
-    pending = spark.read.parquet(pending_path)
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        return captures.parse_ad_pages(batch).withColumn("url_bucket", _bucket("url", buckets))
-
-    def transform(stored: DataFrame) -> DataFrame:
-        touched = stored.select("url_bucket").distinct()
-        rows = pending.join(F.broadcast(touched), "url_bucket", "left_semi").drop("url_bucket")
-        attached = details.attach_pages(rows, stored.drop("url_bucket"))
-        return (attached.filter(F.col("outcome") == captures.OUTCOME_OK)
-                .withColumn("url_bucket", _bucket("url", buckets))
-                .select(*schemas.DETAIL_COLUMNS, "url_bucket"))
-
-    sink = PartitionRecompute(f"{root}/state", f"{root}/new_details", ["url_bucket"],
-                              transform, prepare)
-    stream = stream_of(spark, pages[0], schemas.AD_PAGES, pages[1])
-    run_until_caught_up(stream.writeStream.foreachBatch(sink), f"{root}/checkpoint")
-    new_rows = sink.output(spark, schemas.AD_PAGES).select(*schemas.DETAIL_COLUMNS)
+    details.pending_cards(cleaned, existing).write.mode("overwrite").parquet(pending_path)
+    pending = spark.read.schema(schemas.LISTINGS).parquet(pending_path)
+    empty = captures.parse_ad_pages(spark.createDataFrame([], schemas.AD_PAGES))
+    found = VersionedTable(spark, f"{root}/captures", empty.schema, merge=captures.latest_capture_per_url)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = [unquote(row.file) for row in batch.distinct().collect()]
+        if new:
+            fresh = spark.read.schema(schemas.AD_PAGES).parquet(*new)
+            found.append(batch_id, captures.parse_ad_pages(fresh, urls=pending))
+
+    stream = stream_of(spark, pages[0], schemas.AD_PAGES, pages[1]).select(F.col("_metadata.file_path").alias("file"))
+    run_until_caught_up(stream.writeStream.foreachBatch(add), f"{root}/checkpoint")
+    new_rows = details.new_details(details.attach_pages(pending, found.read()))
     return existing.select(*schemas.DETAIL_COLUMNS).unionByName(new_rows)
 
 

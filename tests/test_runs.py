@@ -87,7 +87,7 @@ def test_only_latest_pages_of_pending_ads_are_parsed(spark):
     ], schemas.AD_PAGES)
     urls = spark.createDataFrame([("pending",), ("gone",), ("gone",), ("unknown",), (None,)], "url string")
     parsed = captures.parse_ad_pages(pages, urls=urls).collect()
-    assert sorted((r.capture_id, r.outcome) for r in parsed) == [(2, "ok"), (5, "http_error"), (5, "http_error")]
+    assert sorted((r.capture_id, r.outcome) for r in parsed) == [(2, "ok"), (5, "http_error")]  # one of two copies
     failures = spark.createDataFrame([("d", "a", "gone", 404, "http_error")] * 2,
                                      "district string, card_id string, url string, status int, reason string")
     assert [tuple(r) for r in details.refetch_list(failures, pages).collect()] == [("gone", 2, "http_error", late.date())]
