@@ -55,7 +55,7 @@ def parse_ad_pages(pages: DataFrame, today_word: str = config.TODAY_WORD,
                                           today_word=today_word, yesterday_word=yesterday_word)
     out = parsed.select(
         "capture_id", "url", "status", "error", "fetched_at", "fetched_on",
-        "parsed",
+        "parsed", F.col("f.has_parameters").alias("has_parameters"),
         prices.card_id_from_url(F.col("url")).alias("card_id"),
         F.when(rooms.rlike(r"^[+-]?[0-9]+$"), rooms.try_cast("int")).alias("number_rooms"),
         _last_value(lines, config.AREA_PREFIX).alias("area"),

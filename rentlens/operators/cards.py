@@ -54,14 +54,14 @@ def explode_cards(pages: DataFrame, base_url: str = config.BASE_URL) -> DataFram
     """
     usable = spread_for_parsing(pages).filter(
         (F.col("status") == 200) & F.col("html").isNotNull())
-    parsed = (usable.select("capture_id", "district_id", "fetched_on",
+    parsed = (usable.select("capture_id", "district_id", "fetched_on", "fetched_at",
                             cards_of(F.col("html"), base_url).alias("cards"))
               .dropDuplicates(["capture_id"]))
     return parsed.select(
         "capture_id",
         F.posexplode("cards").alias("card_no", "card"),
-        "district_id", "fetched_on",
-    ).select("capture_id", F.col("card_no").cast("int"), "district_id", "fetched_on",
+        "district_id", "fetched_on", "fetched_at",
+    ).select("capture_id", F.col("card_no").cast("int"), "district_id", "fetched_on", "fetched_at",
              *_card_columns())
 
 

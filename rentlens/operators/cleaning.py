@@ -20,7 +20,7 @@ def priceless() -> F.Column:
     return F.col("price_raw").isNull() & F.col("price_value").isNull()
 
 
-def _key_counts(listings: DataFrame) -> DataFrame:
+def key_counts(listings: DataFrame) -> DataFrame:
     """Per (district, card_id): rows, priceless rows, and the row itself when alone.
 
     NULL ids form one group per district, as equal keys do in a grouping.  The
@@ -46,7 +46,7 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     """
     listings = blank_prices_to_null(raw).select(*LISTING_COLUMNS)
     priced = listings.filter(~priceless())
-    counts = _key_counts(listings)
+    counts = key_counts(listings)
     lone = counts.filter((F.col("n") == 1) & (F.col("n_priceless") == 1)).select("row.*")
     return priced.unionByName(lone)
 

@@ -125,9 +125,10 @@ def weighted_pairs(cleaned: DataFrame | None, details: DataFrame, districts: Dat
         "condition": fill_condition(F.col("condition"), not_specified).alias("condition"),
         "number_rooms": F.col("number_rooms"),
         "furniture": F.col("furniture"),
+        "date": F.col("date"),
         "posted_month": F.trunc(F.col("date"), "month").alias("posted_month"),
     }
-    kept = [c for c in ("condition", "number_rooms", "furniture", "posted_month")
+    kept = [c for c in ("condition", "number_rooms", "furniture", "date", "posted_month")
             if c in detail_cols]
     detail_side = d.select("district", "card_id", *[attrs[c] for c in kept],
                            prices.area_value(F.col("area")).alias("area"))

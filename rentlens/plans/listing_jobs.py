@@ -14,7 +14,8 @@ from rentlens.functions import dates, footer, prices
 from rentlens.operators import cards, cleaning
 from rentlens.operators.cards import fetched_ok
 from rentlens.session import work_path
-from rentlens.sources import tables, writers
+from rentlens.sources import csv_files, tables, writers
+from rentlens.sources.district_files import export_by_district
 from rentlens.sources.row_choice import address, rows_at
 
 log = logging.getLogger(__name__)
@@ -189,3 +190,26 @@ def clean_one_district(spark: SparkSession, data_dir: str, district: str = "oldt
 def cleaning_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed by cleaning per district and in total."""
     return cleaning.cleaning_stats(tables.raw_listings(spark, data_dir))
+
+
+def export_district_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned listings and details as one CSV file per district, with a manifest of the files.
+
+    Records and empty fields are counted on the rows read back from the files.
+    """
+    folder = work_path(spark, "district_csv", fresh=True)
+    exports = (
+        ("cleaned", cleaning.clean_listings(tables.raw_listings(spark, data_dir)), csv_files.CLEANED_SUFFIX,
+         csv_files.read_cleaned_listings_csv),
+        ("details", tables.card_details(spark, data_dir), csv_files.DETAILS_SUFFIX, csv_files.read_details_csv),
+    )
+    manifests = []
+    for kind, rows, suffix, read in exports:
+        files = export_by_district(rows, folder, suffix)
+        back = read(spark, folder)
+        empty = sum((F.col(c).isNull().cast("bigint") for c in back.columns if c != "district"), F.lit(0))
+        counts = back.groupBy("district").agg(F.count(F.lit(1)).alias("records"), F.sum(empty).alias("empty_fields"))
+        manifests.append(files.join(counts, "district", "left").select(
+            F.lit(kind).alias("kind"), "district", "file_name", "has_bom", "header",
+            F.coalesce("records", F.lit(0)).alias("records"), F.coalesce("empty_fields", F.lit(0)).alias("empty_fields")))
+    return manifests[0].unionByName(manifests[1])

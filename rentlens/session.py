@@ -84,6 +84,12 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return "/".join(segments)
 
 
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of ``path``, and the path as an object of it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared work folder and read it back.
 

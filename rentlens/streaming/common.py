@@ -1,11 +1,8 @@
-"""Shared pieces of the streaming jobs: sources, runs and the recompute sink."""
+"""Shared pieces of the streaming jobs: sources and runs."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -23,11 +20,6 @@ def stream_of(spark: SparkSession, folder: str, schema: StructType, glob: str |
     return reader.parquet(folder)
 
 
-def ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Create an empty table at ``path`` unless one is there already."""
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
-
-
 def run_until_caught_up(writer, checkpoint: str, name: str | None = None) -> None:
     """Run a stream over everything available now, then stop.
 
@@ -42,59 +34,3 @@ def run_until_caught_up(writer, checkpoint: str, name: str | None = None) -> Non
     handle.awaitTermination()
     if handle.exception() is not None:
         raise handle.exception()
-
-
-class PartitionRecompute:
-    """A ``foreachBatch`` sink that recomputes the output partitions a batch touches.
-
-    Every batch is first stored under ``state/…/batch_id=N`` (overwritten if
-    the batch is replayed).  The output partitions named by the batch's
-    partition keys are then rebuilt by ``transform`` from all stored rows of
-    those keys up to this batch, and replaced with dynamic partition overwrite.
-    Late or repeated rows therefore revise exactly the partitions they belong
-    to, and replaying a batch yields the same table.
-    """
-
-    def __init__(self, state_path: str, output_path: str, keys: list[str],
-                 transform: Callable[[DataFrame], DataFrame],
-                 prepare: Callable[[DataFrame], DataFrame] | None = None):
-        self.state_path = state_path
-        self.output_path = output_path
-        self.keys = keys
-        self.transform = transform
-        self.prepare = prepare
-
-    def output(self, spark: SparkSession, input_schema: StructType) -> DataFrame:
-        """The output table, empty (with its schema) when no batch has written yet.
-
-        The schema comes from planning ``transform`` on an empty input; nothing
-        is computed.
-        """
-        empty = spark.createDataFrame([], input_schema)
-        staged = self.prepare(empty) if self.prepare else empty
-        schema = self.transform(staged).schema
-        (spark.createDataFrame([], schema).write.mode("ignore")
-         .partitionBy(*self.keys).parquet(self.output_path))
-        return spark.read.schema(schema).parquet(self.output_path)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        staged = self.prepare(batch) if self.prepare else batch
-        staged = staged.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.keys, "batch_id").parquet(self.state_path))
-        touched = (spark.read.parquet(self.state_path)
-                   .filter(F.col("batch_id") == batch_id).select(*self.keys).distinct())
-        stored = (spark.read.parquet(self.state_path)
-                  .filter(F.col("batch_id") <= batch_id)
-                  .join(F.broadcast(touched), self.keys, "left_semi")
-                  .drop("batch_id"))
-        out = self.transform(stored)
-        # Touched partitions that end up empty get an empty part so stale rows vanish.
-        out_keys = out.select(*self.keys).distinct()
-        for row in touched.join(out_keys, self.keys, "left_anti").collect():
-            folder = "/".join(f"{k}={row[k]}" for k in self.keys)
-            spark.createDataFrame([], out.drop(*self.keys).schema).write.mode(
-                "overwrite").parquet(f"{self.output_path}/{folder}")
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.keys).parquet(self.output_path))

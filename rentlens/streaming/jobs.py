@@ -11,64 +11,64 @@ from rentlens import config, schemas
 from rentlens.functions.html import spread_for_parsing
 from rentlens.operators import captures, cards, cleaning, details, pricing
 from rentlens.plans import inputs
-from rentlens.session import work_path
+from rentlens.session import file_system, work_path
 from rentlens.sources import tables
-from rentlens.operators.dims import district_names
-from rentlens.streaming.common import (PartitionRecompute, ensure_table, run_until_caught_up,
-                                       stream_of)
+from rentlens.operators.dims import broadcast_if_small, district_names
+from rentlens.streaming.common import run_until_caught_up, stream_of
 from rentlens.streaming.versions import VersionedTable
 
-# Default number of buckets that spread one district's crawls, ads or URLs over
-# output folders, so a batch rewrites only the slices it touched.  Raise it
-# with the data: each batch re-reads the stored rows of every slice it touches.
-BUCKETS = 16
-
-
 def _source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
     """Folder and file-name pattern of one table's files in a data folder.
 
     A table is a single file or, once it is larger, a folder of part files.
     """
     folder, file = data_dir.rstrip("/"), f"{name}.parquet"
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{file}")
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files, path = file_system(spark, f"{folder}/{file}")
     if files.getFileStatus(path).isDirectory():
         return f"{folder}/{file}", None
     return folder, file
 
 
-def _bucket(col: str, buckets: int = BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def _batches_into(table: VersionedTable, prepare=lambda batch, batch_id: batch):
+    """A sink that publishes each batch, once prepared, as the next version of ``table``."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.append(batch_id, prepare(batch, batch_id))
+    return add
+
+
+def _totals_into(table: VersionedTable):
+    """A sink whose every batch holds all totals and replaces ``table`` whole."""
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        table.replace(batch_id, batch)
+    return replace
 
 
 # --- raw listings from the search-page archive --------------------------------------
 
 def stream_build_listings_to(spark: SparkSession, pages: tuple[str, str | None], districts: DataFrame,
-                             root: str, max_pages: int = config.MAX_PAGES,
-                             buckets: int = BUCKETS) -> DataFrame:
-    """Build raw listings from a search-page stream into ``root``/listings.
+                             root: str, max_pages: int = config.MAX_PAGES) -> DataFrame:
+    """Build raw listings from a search-page stream into ``root``/listings, by district.
 
-    Each batch's pages are parsed once and stored by (district, crawl bucket).
-    The kept pages of the touched crawls are recomputed from every stored
-    capture, so a late capture that moves a crawl's cutoff revises its rows.
+    Each batch parses its own pages and publishes their cards.  Once the stream has caught
+    up, the listings follow from the latest capture of every page, so a late capture that
+    moves a crawl's cutoff revises its rows.  The new listings replace the old ones whole.
     """
     names = district_names(districts)
 
-    def prepare(batch: DataFrame) -> DataFrame:
+    def parsed(batch: DataFrame, _=None) -> DataFrame:
         scoped = (spread_for_parsing(batch).filter(F.col("page").between(1, max_pages))
                   .join(names, "district_id"))
-        return cards.parse_search_pages(scoped).withColumn("crawl_bucket", _bucket("crawl_id", buckets))
-
-    def transform(stored: DataFrame) -> DataFrame:
-        table = cards.latest_page_captures(stored.drop("crawl_bucket")) \
-            .withColumn("crawl_bucket", _bucket("crawl_id", buckets))
-        return cards.listing_rows(cards.kept_pages(table), carry=["crawl_bucket"])
+        return cards.parse_search_pages(scoped)
 
-    sink = PartitionRecompute(f"{root}/state", f"{root}/listings",
-                              ["district", "crawl_bucket"], transform, prepare)
+    found = VersionedTable(spark, f"{root}/pages", parsed(spark.createDataFrame([], schemas.SEARCH_PAGES)).schema,
+                           merge=cards.latest_page_captures)
     stream = stream_of(spark, pages[0], schemas.SEARCH_PAGES, pages[1])
-    run_until_caught_up(stream.writeStream.foreachBatch(sink), f"{root}/checkpoint")
-    return sink.output(spark, schemas.SEARCH_PAGES)
+    run_until_caught_up(stream.writeStream.foreachBatch(_batches_into(found, parsed)), f"{root}/checkpoint")
+    rows = cards.listing_rows(cards.kept_pages(cards.latest_page_captures(found.read())))
+    listings = VersionedTable(spark, f"{root}/listings", rows.schema, by=("district",))
+    if found.version() is not None:
+        listings.replace(found.version(), rows)
+    return listings.read()
 
 
 def stream_build_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,26 +81,31 @@ def stream_build_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- cleaning a raw-listing stream --------------------------------------------------
 
-def stream_clean_listings_to(spark: SparkSession, raw: tuple[str, str | None], root: str,
-                             buckets: int = BUCKETS) -> DataFrame:
-    """Clean a raw-listing stream into ``root``/cleaned.
+def stream_clean_listings_to(spark: SparkSession, raw: tuple[str, str | None], root: str) -> DataFrame:
+    """Clean a raw-listing stream into the tables ``root``/priced and ``root``/lone.
 
-    Rows are stored by (district, id bucket); a batch re-cleans the buckets it
-    touched, so a priceless row that looked alone is retracted once another
-    row of its ad arrives.
+    Rows with a price always stay and are only passed on.  Whether a priceless row is the
+    only row of its ad is kept in Spark's state store, one entry for each ad.  A batch reads
+    and updates the entries of its own ads alone, and reports those with priceless rows.  The
+    last report of an ad counts, so a row that looked alone vanishes once another one arrives.
     """
-    def prepare(batch: DataFrame) -> DataFrame:
-        return batch.withColumn("id_bucket", _bucket("card_id", buckets))
+    rows = cleaning.blank_prices_to_null(stream_of(spark, raw[0], schemas.LISTINGS, raw[1]))
+    priced = VersionedTable(spark, f"{root}/priced", schemas.LISTINGS)
+    run_until_caught_up(rows.filter(~cleaning.priceless()).writeStream.foreachBatch(_batches_into(priced)),
+                        f"{root}/checkpoint_priced")
 
-    def transform(stored: DataFrame) -> DataFrame:
-        return cleaning.clean_listings(stored.drop("id_bucket")).withColumn(
-            "id_bucket", _bucket("card_id", buckets))
+    def last_reports(reports: DataFrame) -> DataFrame:
+        report = F.struct(*[c for c in reports.columns if c not in ("district", "card_id")])
+        return reports.groupBy("district", "card_id").agg(F.max_by(report, "batch").alias("last")).select(
+            "district", "card_id", "last.*")
 
-    sink = PartitionRecompute(f"{root}/state", f"{root}/cleaned", ["district", "id_bucket"],
-                              transform, prepare)
-    stream = stream_of(spark, raw[0], schemas.LISTINGS, raw[1])
-    run_until_caught_up(stream.writeStream.foreachBatch(sink), f"{root}/checkpoint")
-    return sink.output(spark, schemas.LISTINGS).select(*schemas.LISTING_COLUMNS)
+    ads = cleaning.key_counts(rows)
+    schema = ads.withColumn("batch", F.lit(0).cast("long")).schema
+    lone = VersionedTable(spark, f"{root}/lone", schema, merge=last_reports)
+    sink = _batches_into(lone, lambda batch, batch_id: batch.filter("n_priceless > 0").withColumn(
+        "batch", F.lit(batch_id).cast("long")))
+    run_until_caught_up(ads.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint_lone")
+    return priced.read().unionByName(last_reports(lone.read()).filter("n = 1").select("row.*"))
 
 
 def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,18 +138,15 @@ def stream_price_means_to(spark: SparkSession, details_src: tuple[str, str | Non
         F.sum(F.col("price_per_sq_meter") * F.col("w")).alias("ppm_sum"),
         F.sum("w").alias("rows"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/sums")
-
-    ensure_table(spark, f"{root}/sums", sums.schema)
-    run_until_caught_up(sums.writeStream.outputMode("complete").foreachBatch(publish),
+    table = VersionedTable(spark, f"{root}/sums", sums.schema)
+    run_until_caught_up(sums.writeStream.outputMode("complete").foreachBatch(_totals_into(table)),
                         f"{root}/checkpoint")
-    result = spark.read.parquet(f"{root}/sums")
+    result = table.read()
     means = result.select("district", "condition",
                           (F.col("ppm_sum") / F.col("rows")).alias("avg_price_per_sq_meter"),
                           F.col("rows").cast("bigint"))
     named = districts.select("district", "display_name", "position")
-    return means.join(F.broadcast(named), "district").select(
+    return means.join(broadcast_if_small(named), "district").select(
         "district", "display_name", "position", "condition", "avg_price_per_sq_meter", "rows")
 
 
@@ -185,13 +187,10 @@ def stream_fetch_health_to(spark: SparkSession, search: tuple[str, str | None],
               .groupBy("kind", "fetched_on", _status_class(F.col("status")).alias("status_class"))
               .agg(F.count(F.lit(1)).alias("captures")))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/counts")
-
-    ensure_table(spark, f"{root}/counts", counts.schema)
-    run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(publish),
+    table = VersionedTable(spark, f"{root}/counts", counts.schema)
+    run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(_totals_into(table)),
                         f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/counts").select(
+    return table.read().select(
         "kind", "fetched_on", "status_class", F.col("captures").cast("bigint"))
 
 

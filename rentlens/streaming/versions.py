@@ -15,21 +15,26 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rentlens.session import file_system
+
 # So many folders of one tier are merged into one folder of the next tier.
 MERGED_FOLDERS = 16
 
 
 class VersionedTable:
-    """The table under ``path``; ``merge`` may shorten the rows of several batches put together."""
+    """The table under ``path``, its folders divided ``by`` some columns.
+
+    ``merge`` may shorten the rows of several batches put together.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType,
-                 merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, merged_folders: int = MERGED_FOLDERS):
+                 merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, merged_folders: int = MERGED_FOLDERS,
+                 by: tuple[str, ...] = ()):
         self.spark, self.path, self.schema, self.merge = spark, path.rstrip("/"), schema, merge
-        self.merged_folders = merged_folders
+        self.merged_folders, self.by = merged_folders, by
 
     def _hadoop(self, name: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return file_system(self.spark, f"{self.path}/{name}")
 
     def version(self) -> int | None:
         """The number of the last published batch."""
@@ -51,12 +56,12 @@ class VersionedTable:
         folders = self.folders() if folders is None else folders
         if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{f}" for f in folders))
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{f}" for f in folders)).select(*self.schema.names)
 
     def write(self, rows: DataFrame, tier: int = 0) -> str:
         """Write rows to a new folder, which does not belong to the table yet."""
         folder = f"tier{tier}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        rows.write.partitionBy(*self.by).parquet(f"{self.path}/{folder}")
         return folder
 
     def publish(self, batch: int, folders: list[str]) -> None:
@@ -69,10 +74,18 @@ class VersionedTable:
         if not files.rename(draft, marker):
             raise RuntimeError(f"batch {batch} could not be published under {self.path}")
 
+    def _published(self, batch: int) -> bool:
+        version = self.version()
+        return version is not None and batch <= version
+
+    def replace(self, batch: int, rows: DataFrame) -> None:
+        """Let ``rows`` alone be the table, unless this batch has been published already."""
+        if not self._published(batch):
+            self.publish(batch, [self.write(rows)])
+
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add the rows of a batch, unless it has been published already."""
-        version = self.version()
-        if version is not None and batch <= version:
+        if self._published(batch):
             return
         folders, tier = [*self.folders(), self.write(rows)], 0
         while len(full := [f for f in folders if f.startswith(f"tier{tier}-")]) >= self.merged_folders:
