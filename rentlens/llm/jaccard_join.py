@@ -195,14 +195,20 @@ def _links_by_changes(members: DataFrame, classes: DataFrame, percent: int) -> D
     # Lists carry no changes, as those of a long text would be repeated in each of its lists.
     listed = stored(open_sets.drop("changes").join(ordered.withColumn("shared", F.size("common")), ["leader", "doc_id"])
                     .withColumn("reach", F.col("prefix") - (F.col("total") - F.col("shared"))).filter(F.col("reach") > 0)
-                    .select("leader", "doc_id", "component", F.explode(F.slice("common", F.lit(1), F.col("reach").cast("int"))).alias("item"))
-                    .select("leader", "doc_id", "component", F.col("item.change").alias("change")), "open_lists")
+                    .select("leader", "doc_id", "component", "slack", "shared",
+                            F.posexplode(F.slice("common", F.lit(1), F.col("reach").cast("int"))).alias("at", "item"))
+                    .select("leader", "doc_id", "component", "slack", (F.col("shared") - F.col("at")).alias("rest"),
+                            F.col("item.change").alias("change")), "open_lists")
     several = (listed.groupBy("leader", "change").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                .filter(F.col("low") != F.col("high")).select("leader", "change"))
     held = listed.join(several, ["leader", "change"])
-    one, two = (held.select("leader", "change", F.col("doc_id").alias(side), F.col("component").alias(f"{side}_component"))
-                for side in ("a", "b"))
-    pairs = one.join(two, ["leader", "change"]).filter(F.col("a_component") < F.col("b_component")).select("leader", "a", "b").distinct()
+    one, two = (held.select("leader", "change", F.col("doc_id").alias(side),
+                            *(F.col(c).alias(f"{side}_{c}") for c in ("component", "slack", "rest"))) for side in ("a", "b"))
+    # In the list of their first common change, two sets have no more in common than what either
+    # has left from there on.  So the places in the order rule out most pairs of a list.
+    within_reach = F.col("a_slack") + F.col("b_slack") + step * F.least("a_rest", "b_rest") >= 0
+    pairs = one.join(two, ["leader", "change"]).filter(
+        (F.col("a_component") < F.col("b_component")) & within_reach).select("leader", "a", "b").distinct()
     for side in ("a", "b"):
         pairs = pairs.join(open_sets.select("leader", F.col("doc_id").alias(side), F.struct("slack", "changes").alias(f"{side}_set")),
                            ["leader", side])
