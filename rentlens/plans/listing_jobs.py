@@ -13,6 +13,7 @@ from rentlens import config, schemas
 from rentlens.functions import dates, footer, prices
 from rentlens.operators import cards, cleaning
 from rentlens.operators.cards import fetched_ok
+from rentlens.operators.dims import district_names, restrict_ids
 from rentlens.session import work_path
 from rentlens.sources import csv_files, tables, writers
 from rentlens.sources.district_files import export_by_district
@@ -126,16 +127,17 @@ def run_build_listings(spark: SparkSession, data_dir: str, output: str,
     # Parse every page once into a written table; rows and statistics both
     # read it, and a lost executor recomputes from it rather than from HTML.
     table_path = f"{output}_runs/{uuid.uuid4().hex}/pages"
-    cards.page_table(pages, districts, max_pages, district_ids).write.parquet(table_path)
-    table = spark.read.parquet(table_path)
+    table = writers.write_table(cards.page_table(pages, districts, max_pages, district_ids), table_path)
     kept = cards.kept_pages(table)
     # Crawled districts whose crawls kept no page yield no rows: clear them.
     without_rows = [r["district"] for r in table.select("district").distinct()
                     .join(kept.select("district").distinct(), "district", "left_anti").collect()]
-    rows = cards.listing_rows(kept)
-    writers.write_by_district(rows.select(*RAW_OUTPUT_COLUMNS), output, without_rows)
-    written = spark.read.parquet(output).select(*RAW_OUTPUT_COLUMNS)
-    stats = writers.write_report(cards.crawl_stats_of(table, max_pages), output, "crawl_stats")
+    rows = cards.listing_rows(kept).select(*RAW_OUTPUT_COLUMNS)
+    writers.write_by_district(rows, output, without_rows)
+    written = writers.read_partitioned(spark, output, rows.schema)
+    # A crawl counts even if all its archived pages lie beyond ``max_pages``.
+    crawls = pages.join(district_names(restrict_ids(districts, district_ids)), "district_id", "left_semi")
+    stats = writers.write_report(cards.crawl_stats_of(table, max_pages, crawls), output, "crawl_stats")
     return ListingsBuild(written, stats)
 
 

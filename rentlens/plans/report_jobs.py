@@ -157,15 +157,13 @@ def run_price_report(cleaned: DataFrame, details: DataFrame, districts: DataFram
     spark = cleaned.sparkSession
     coverage = writers.write_report(reports.district_coverage(cleaned, details, districts), output, "district_coverage")
     skipped = reports.require_coverage(coverage)
-    writers.write_by_district(pricing.priced_listings(cleaned, details, districts),
-                              f"{output}/priced")
-    priced = spark.read.parquet(f"{output}/priced")
-    pricing.pairs_from_priced(priced).write.parquet(f"{output}/pairs")
-    pairs = spark.read.parquet(f"{output}/pairs")
+    rows = pricing.priced_listings(cleaned, details, districts)
+    writers.write_by_district(rows, f"{output}/priced")
+    priced = writers.read_partitioned(spark, f"{output}/priced", rows.schema)
+    pairs = writers.write_table(pricing.pairs_from_priced(priced), f"{output}/pairs")
 
     def saved(name: str, df: DataFrame) -> DataFrame:
-        df.write.parquet(f"{output}/reports/{name}")
-        return spark.read.parquet(f"{output}/reports/{name}")
+        return writers.write_table(df, f"{output}/reports/{name}")
 
     means = saved("means", reports.avg_by_district_condition(pairs, districts))
     return PriceReport(

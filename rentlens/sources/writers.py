@@ -37,13 +37,17 @@ def append_by_district(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").partitionBy("district").format(fmt).options(**_options(fmt)).save(path)
 
 
-def write_report(df: DataFrame, output: str, name: str) -> DataFrame:
-    """Store a run's report beside its output, as ``<output>_reports/<name>/<run>``, and read it back."""
-    path = f"{output}_reports/{name}/{uuid.uuid4().hex}"
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back, also if it has no rows."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_report(df: DataFrame, output: str, name: str) -> DataFrame:
+    """Store a run's report beside its output, as ``<output>_reports/<name>/<run>``, and read it back."""
+    return write_table(df, f"{output}_reports/{name}/{uuid.uuid4().hex}")
+
+
 def read_partitioned(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
     """Read a district-partitioned table back with its declared column order."""
     df = spark.read.schema(schema).format(fmt).options(**_options(fmt)).load(path)
