@@ -170,10 +170,12 @@ def write_token_file(docs: DataFrame, path: str, vocabulary: str, end_id: int) -
     """Encode every text, in ascending ``doc_id`` order, into a token file at ``path``.
 
     A null text counts as empty; each document ends with ``end_id``.  Documents
-    without an id come first.  An empty table gives a file without blocks.
+    without an id come first.  An empty table gives a file without blocks.  The
+    setting for shuffle partitions, which adaptive execution fits to the data, gives
+    the number of parts.
     """
     ordered = (docs.select("doc_id", F.col("text"))
-               .repartitionByRange(docs.sparkSession.sparkContext.defaultParallelism * 4, "doc_id")
+               .repartitionByRange("doc_id")
                .sortWithinPartitions("doc_id").select(F.spark_partition_id().alias("part"), "doc_id", "text"))
     raw = stored(ordered.mapInPandas(
         _blocks_of(vocabulary, end_id),

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 import re
-import sys
-import types
 from array import array
 
 # Characters for which this module's split equals the vocabulary file's own:
@@ -13,7 +11,10 @@ from array import array
 _PLAIN = re.compile(r"[\t\n\r -~À-ÖØ-öø-ÿ]*")
 _PIECE = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|'s|'t|'re|'ve|'m|'ll|'d|[^\s0-9a-zß-öø-ÿ]+")
 _GAP = re.compile(r"[ \t\n\r]+")
-REMEMBERED_PIECES, REMEMBERED_WORDS = 700_000, 1_000_000
+# Memory for words seen before, and the same again for their pieces.
+REMEMBERED_BYTES = 16 << 20
+# What Python needs for an entry beside its characters and ids.
+_ENTRY_BYTES = 200
 
 
 def tokenizer_file(folder: str | None, name: str) -> str:
@@ -21,12 +22,30 @@ def tokenizer_file(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class _Pieces(dict):
-    """Ids of word pieces as packed 32-bit integers, computed on first use."""
+class _Remembered(dict):
+    """Ids as packed 32-bit integers, computed on first use and forgotten when they take too much memory."""
+
+    def __init__(self):
+        self.room = REMEMBERED_BYTES
+
+    def keep(self, text: str, ids: bytes) -> bytes:
+        size = len(text) + len(ids) + _ENTRY_BYTES
+        if size < REMEMBERED_BYTES // 64:  # long strings hardly ever come again
+            if size > self.room:
+                self.clear()
+                self.room = REMEMBERED_BYTES
+            self.room -= size
+            self[text] = ids
+        return ids
+
+
+class _Pieces(_Remembered):
+    """Ids of word pieces."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer, pre_tokenizers
 
+        super().__init__()
         self.whole = Tokenizer.from_file(path)
         self.model = self.whole.model
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -34,42 +53,32 @@ class _Pieces(dict):
                          for c in map(chr, [*range(33, 127), *range(0xDF, 0x100)]) if c != "÷"}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        ids = self[piece] = array("I", [t.id for t in self.model.tokenize(piece.translate(self.bytes_of))]).tobytes()
-        return ids
+        return self.keep(piece, array("I", [t.id for t in self.model.tokenize(piece.translate(self.bytes_of))]).tobytes())
 
 
-class _Words(dict):
+class _Words(_Remembered):
     """Ids of whole words with their punctuation, put together from pieces."""
 
     def __init__(self, path: str):
+        super().__init__()
         self.pieces = _Pieces(path)
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
         if _PLAIN.fullmatch(word) and "<|" not in word:
-            ids = b"".join(map(self.pieces.__getitem__, _PIECE.findall(word.lower())))
-        else:
-            ids = array("I", self.pieces.whole.encode(word, add_special_tokens=False).ids).tobytes()
-        self[word] = ids
-        return ids
+            return self.keep(word, b"".join(map(self.pieces.__getitem__, _PIECE.findall(word.lower()))))
+        return self.keep(word, array("I", self.pieces.whole.encode(word, add_special_tokens=False).ids).tobytes())
 
 
 class WordPieceEncoder:
     """Encodes texts with a lower-casing byte-pair vocabulary whose words never join.
 
     As each word is encoded on its own, the ids of a word seen before are looked
-    up.  The memory of words is bounded and outlives the task in a reused worker.
+    up.  The memory of words is bounded in bytes and ends with the encoder.
     Words with characters outside the plain range go to the tokenizer itself.
     """
 
     def __init__(self, path: str):
-        kept = sys.modules.setdefault("_rentlens_worker", types.ModuleType("_rentlens_worker")).__dict__
-        if path not in kept:
-            kept[path] = _Words(path)
-        self.words = kept[path]
+        self.words = _Words(path)
 
     def encode(self, text: str) -> bytes:
         """All ids of ``text`` as little-endian unsigned 32-bit integers."""
