@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rentlens.llm import corpus
 from rentlens.llm.tokens import WordPieceEncoder, tokenizer_file
-from rentlens.operators.numbering import number_within
+from rentlens.llm.numbering import number_within
 from rentlens.session import stored
 
 BUCKETS = 16

@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.llm import corpus
-from rentlens.operators.numbering import number_within
+from rentlens.llm.numbering import number_within
 from rentlens.session import stored
 
+# Numbers in a communication matrix that is sent to every task; a larger one is joined by shuffle.
+BROADCAST_COUNTS = 4_000_000
+
 
 def hypergeometric(rng: random.Random, wanted: int, others: int, draws: int) -> int:
     """How many of ``draws`` rows, taken without replacement, are ``wanted`` ones.
@@ -74,22 +77,24 @@ def shuffle_into_shards(table: DataFrame, key: list[str], shards: int, seed: int
 
     Shard sizes differ by one row at most.  The permuted partitions are stored
     once, with each row's place: another scan may cut the same files differently.
+    Whole rows are then exchanged once, on their way into the shards.
     ``key`` should tell rows apart; rows that agree in it, nulls included, are
     dealt like any others.  An empty table gives no rows.  Columns named ``shard``
     or ``slot`` are replaced.
     """
-    place = F.monotonically_increasing_id()
-    placed = stored(table.drop("shard", "slot").sortWithinPartitions(F.xxhash64(F.lit(seed), *key), *key)
-                    .withColumn("_place", place)
-                    .withColumn("_part", F.shiftright("_place", 33).cast("int"))
-                    .withColumn("_place", F.col("_place").bitwiseAND((1 << 33) - 1)), "permuted")
-    sizes = {r[0]: r[1] for r in placed.groupBy("_part").count().collect()}
-    matrix = table.sparkSession.createDataFrame(
-        communication_matrix(sizes, shards, seed), "_part int, _ends array<bigint>")
-    dealt = (placed.join(matrix, "_part")
-             .withColumn("shard", F.size(F.filter("_ends", lambda end: end <= F.col("_place"))))
-             .drop("_part", "_place", "_ends"))
-    return number_within(dealt, ["shard"], key, "slot", seed + 1)
+    row = F.struct(*[F.col(f"`{c}`") for c in table.columns if c not in ("shard", "slot")])
+    keys = [F.col("row")[name] for name in key]
+    placed = stored(table.select(row.alias("row")).sortWithinPartitions(F.xxhash64(F.lit(seed), *keys), *keys)
+                    .select("row", F.monotonically_increasing_id().alias("place"))
+                    .select("row", F.shiftright("place", 33).cast("int").alias("part"),
+                            F.col("place").bitwiseAND((1 << 33) - 1).alias("place")), "permuted")
+    sizes = {r[0]: r[1] for r in placed.groupBy("part").count().collect()}
+    matrix = table.sparkSession.createDataFrame(communication_matrix(sizes, shards, seed), "part int, ends array<bigint>")
+    if len(sizes) * shards <= BROADCAST_COUNTS:
+        matrix = F.broadcast(matrix)
+    dealt = placed.join(matrix, "part").select(
+        "row", "part", "place", F.size(F.filter("ends", lambda end: end <= F.col("place"))).alias("shard"))
+    return number_within(dealt, ["shard"], ["part", "place"], "slot", seed + 1).select("row.*", "shard", "slot")
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,5 +103,4 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     return placed.select(
         "doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.lit("rows").alias("law"), "shard", F.col("slot").cast("int"),
-        F.lit(None).cast("int").alias("grown_shard"))
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
