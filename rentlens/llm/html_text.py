@@ -9,6 +9,7 @@ the article.  The tree is grown from the labelled blocks below each time it is n
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -17,22 +18,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.llm import corpus
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/a-zA-Z][^>]*>", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
+_QUOTED = re.compile(r"""(?:[^>"']|"[^"]*"|'[^']*')*+>""")
+_ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# Classes that tell about a page's layout rather than name a part, such as has-sidebar.
+_STATE = re.compile(r"(?:has|is|js|no|with|without)[-_]")
 
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark math "
-                   "nobr q rp rt ruby s samp small span strike strong sub sup svg time tt u var wbr".split())
+                   "nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNREAD = frozenset("script style noscript template textarea select option button iframe object svg title".split())
+# Elements that hold plain characters up to their own end tag, and others whose text is not read.
+PLAIN = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.I) for tag in "script style noscript textarea iframe title".split()}
+UNREAD = frozenset("template select datalist button object svg".split())
 
 ARTICLE_TAGS = frozenset({"article", "main"})
-OTHER_TAGS = frozenset({"nav", "aside", "footer", "form", "head", "dialog", "menu"})
+OTHER_TAGS = frozenset({"nav", "aside", "footer", "head", "dialog", "menu"})
 ARTICLE_WORDS = frozenset("article content main post story entry body text".split())
+# Names of parts beside the article, and names that wrappers of a whole page carry as well.
 OTHER_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
-    "cookie cookies disqus footer form header login masthead menu modal nav navbar navigation newsletter notice "
-    "pagination pager popup promo promoted promotion related replies reply search share sharing sidebar signup "
-    "social sponsor sponsored subscribe subscription toolbar widget".split())
+    "cookie cookies disqus masthead modal newsletter notice pagination pager popup promo promoted promotion related "
+    "replies reply share sharing signup social sponsor sponsored subscribe subscription widget".split())
+WRAPPER_WORDS = frozenset("footer form header login menu nav navbar navigation search sidebar toolbar".split())
+ARTICLE, UNNAMED, WRAPPER, OTHER = 1, 0, -1, -2
 
 # Labelled blocks, page by page: region (1 inside an article, -1 inside another named
 # part, 0 unnamed), words, words inside links, and whether the block is main text.
@@ -100,26 +108,71 @@ def decide(tree, row: Row) -> int:
     return tree
 
 
+def _names(attributes: str) -> set[str]:
+    """Words in an element's class, id and role."""
+    values = " ".join(m[1] or m[2] or m[3] or "" for m in _ATTRIBUTE.finditer(attributes)).lower().split()
+    return {word for value in values if not _STATE.match(value) for word in re.split(r"[^a-z]+", value)}
+
+
 def _region(tag: str, attributes: str, outer: int) -> int:
-    """What an element says about its text; unnamed elements are like the one around them."""
-    if tag in OTHER_TAGS or tag == "header" and outer <= 0:
-        return -1
-    if outer < 0:
-        return outer
-    if attributes and tag not in ("body", "html"):
-        names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-        if names & OTHER_WORDS:
-            return -1
-        if names & ARTICLE_WORDS:
-            return 1
-    return 1 if tag in ARTICLE_TAGS else outer
+    """What an element says about its text; unnamed elements are like the one around them.
+
+    An article counts as one in a wrapper too, such as a form around the whole page.
+    """
+    if outer == OTHER or tag in OTHER_TAGS or tag == "header" and outer != ARTICLE:
+        return OTHER
+    names = _names(attributes) if attributes and tag not in ("body", "html") else set()
+    if names & OTHER_WORDS:
+        return OTHER
+    if tag in ARTICLE_TAGS:
+        return ARTICLE
+    if outer == WRAPPER or tag == "form" or names & WRAPPER_WORDS:
+        return WRAPPER
+    return ARTICLE if names & ARTICLE_WORDS else outer
+
+
+def markup(html: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """``(start, end, slash, tag, attributes)`` of each piece of markup, in time linear in the page.
+
+    Comments, declarations and elements of plain characters have no tag name.
+    Where a quote stays open, quotes are ignored from there on.
+    """
+    at, last, paired, endless = html.find("<"), html.rfind(">"), True, set()
+    while 0 <= at < last:
+        if html.startswith("<!--", at):
+            end = html.find("-->", at + 4)
+            end = end + 3 if end >= 0 else len(html)
+            yield at, end, "", "", ""
+        elif found := _TAG.match(html, at):
+            quoted = _QUOTED.match(html, found.end()) if paired else None
+            paired = quoted is not None
+            end = quoted.end() if paired else html.find(">", found.end()) + 1
+            slash, tag = found[1], found[2].lower()
+            attributes = html[found.end():end - 1]
+            if not slash and tag in PLAIN and tag not in endless:
+                closed = PLAIN[tag].search(html, end)
+                if closed:
+                    end, tag = closed.end(), ""
+                elif tag in ("script", "style"):
+                    end, tag = len(html), ""
+                else:
+                    endless.add(tag)
+            yield at, end, slash, tag, attributes
+        elif html.startswith(("<!", "<?", "</"), at):
+            end = html.find(">", at) + 1
+            yield at, end, "", "", ""
+        else:
+            end = at + 1
+        at = html.find("<", end)
 
 
 def text_blocks(html: str) -> list[tuple[int, int, int, str]]:
     """``(region, words, linked words, text)`` of each block of a page that has text."""
     blocks, pieces = [], []
     stack: list[tuple[str, int]] = []
-    region, links, skipped, done = 0, 0, None, 0
+    opened: Counter[str] = Counter()
+    region, links, done = UNNAMED, 0, 0
+    unread, inside = "", Counter()  # an element whose text is skipped, and what is open in it
 
     def close() -> None:
         if pieces:
@@ -130,23 +183,30 @@ def text_blocks(html: str) -> list[tuple[int, int, int, str]]:
                 blocks.append((region, words, min(linked, words), text))
             pieces.clear()
 
-    for mark in _MARKUP.finditer(html):
-        if skipped is None and mark.start() > done:
-            pieces.append((unescape(html[done:mark.start()]), links > 0))
-        done = mark.end()
-        closing, tag, attributes = mark[1], (mark[2] or "").lower(), mark[3]
-        if skipped is not None:
-            if closing and tag == skipped:
-                skipped = None
+    for start, end, slash, tag, attributes in markup(html):
+        if not unread and start > done:
+            pieces.append((unescape(html[done:start]), links > 0))
+        done = end
+        if not tag or tag in PLAIN:
             continue
-        if not tag:
-            continue
-        if tag in UNREAD:
-            if not closing and not attributes.endswith("/"):
-                skipped = tag
+        if unread:
+            if not slash:
+                inside[tag] += tag not in VOID and not attributes.endswith("/")
+                continue
+            if inside[tag]:
+                inside[tag] -= 1
+                if not inside[unread]:
+                    unread = ""
+                continue
+            if not opened[tag]:
+                continue
+            unread = ""  # it was left open, and ends with the element around it
+        elif tag in UNREAD:
+            if not slash and not attributes.endswith("/"):
+                unread, inside = tag, Counter([tag])
             continue
         if tag == "a":
-            links = 0 if closing else 1
+            links = 0 if slash else 1
         if tag == "br":
             pieces.append((" ", False))
         if tag in INLINE:
@@ -155,30 +215,41 @@ def text_blocks(html: str) -> list[tuple[int, int, int, str]]:
         links = 0
         if tag in VOID:
             continue
-        if not closing:
+        if not slash:
             if tag == "body":  # a head may be left open
                 stack.clear()
-                region = 0
+                opened.clear()
+                region = UNNAMED
             elif tag == "p" and stack and stack[-1][0] == "p":
                 region = stack.pop()[1]
+                opened["p"] -= 1
             stack.append((tag, region))
+            opened[tag] += 1
             region = _region(tag, attributes, region)
-        elif any(name == tag for name, _ in stack):
-            while True:
+        elif opened[tag]:
+            name = ""
+            while name != tag:
                 name, region = stack.pop()
-                if name == tag:
-                    break
-    if skipped is None and done < len(html):
+                opened[name] -= 1
+    if not unread and done < len(html):
         pieces.append((unescape(html[done:]), links > 0))
     close()
     return blocks
 
 
 def main_text(html: str, tree) -> str:
-    """The kept blocks of a page in order, joined by an empty line."""
+    """The kept blocks of a page in order, joined by an empty line.
+
+    If none is kept, wrappers may hold the article: the names of these are then
+    ignored, and only sizes and links decide there.
+    """
     blocks = text_blocks(html)
-    rows = features([b[:3] for b in blocks])
-    return "\n\n".join(b[3] for b, row in zip(blocks, rows) if decide(tree, row))
+    for wrapper in (-1, 0):
+        rows = features([(wrapper if b[0] == WRAPPER else max(b[0], -1), *b[1:3]) for b in blocks])
+        kept = [b[3] for b, row in zip(blocks, rows) if decide(tree, row)]
+        if kept:
+            break
+    return "\n\n".join(kept)
 
 
 def extract(pages: DataFrame) -> DataFrame:
