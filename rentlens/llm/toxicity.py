@@ -38,7 +38,7 @@ _WORD = re.compile(r"[^\W\d_]+")
 _SPACED = re.compile(rf"(?<![^\W_])[a-z{_SIGNS}](?: [a-z{_SIGNS}]){{2,}}(?![^\W_])")
 _JOINED = re.compile(rf"[a-z{_SIGNS}](?:[._\-][a-z{_SIGNS}]){{2,}}")
 _REPEATED = re.compile(r"([a-z])\1\1")
-_DISGUISED = re.compile(rf"(?=[{_SIGNS}]*[a-z])(?=[a-z]*[{_SIGNS}])[a-z{_SIGNS}]{{3,24}}")
+_DISGUISED = re.compile(rf"(?=[{_SIGNS}]*[a-z])(?=[a-z]*[{_SIGNS}])[a-z{_SIGNS}]{{3,}}")
 LETTERS = 27  # a to z, and 0 for the edge of a word
 
 
@@ -75,12 +75,12 @@ class Restorer:
 
     def decode(self, written: str) -> str:
         """The likeliest letters behind ``written``; a run of one character may stand for one letter or two."""
-        paths = {(0, 0): (0.0, "")}
+        paths = {(0, 0): (0.0, None)}  # the last two letters: cost, and the way there
         for m in re.finditer(r"(.)\1*", written):
             options = [m[1]] if m[1].isalpha() else list(STANDS_FOR[m[1]])
             options += [o * 2 for o in options] if len(m[0]) > 1 else []
-            reached: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, text) in paths.items():
+            reached: dict[tuple[int, int], tuple] = {}
+            for (a, b), (cost, way) in paths.items():
                 for option in options:
                     x, y, total = a, b, cost
                     for letter in option:
@@ -88,9 +88,14 @@ class Restorer:
                         total += self.cost[x][y][z]
                         x, y = y, z
                     if (x, y) not in reached or total < reached[x, y][0]:
-                        reached[x, y] = (total, text + option)
+                        reached[x, y] = (total, (option, way))
             paths = reached
-        return min((cost + self.cost[a][b][0], text) for (a, b), (cost, text) in paths.items())[1]
+        _, way = min(((cost + self.cost[a][b][0], way) for (a, b), (cost, way) in paths.items()), key=lambda found: found[0])
+        letters = []
+        while way:
+            option, way = way
+            letters.append(option)
+        return "".join(reversed(letters))
 
     def words_in(self, token: str) -> list[str]:
         """Words of a stretch without white space, in lower case; a disguised one is added restored."""
@@ -125,7 +130,7 @@ class Scorer:
     def tells(self, token: str) -> bool:
         found = self.known.get(token)
         if found is None:
-            if len(self.known) > 500_000:
+            if len(self.known) > 200_000:
                 self.known.clear()
             found = self.known[token] = any(w.startswith(self.telling) for w in self.restorer.words_in(token))
         return found
