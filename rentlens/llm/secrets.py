@@ -58,10 +58,13 @@ def find_spans(text: str, encoding, chars_per_token: float = CHARS_PER_TOKEN) ->
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(spans)
+    known, passed, covered = sorted(spans), 0, 0
     for m in CANDIDATE.finditer(text):
         word = m[0]
-        if KNOWN.fullmatch(word) or NAME.fullmatch(word) or any(s < m.end() and m.start() < e for s, _, e in known):
+        while passed < len(known) and known[passed][0] < m.end():
+            covered = max(covered, known[passed][2])
+            passed += 1
+        if covered > m.start() or KNOWN.fullmatch(word) or NAME.fullmatch(word):
             continue
         if len(word) < chars_per_token * len(encoding.encode_ordinary(word)):
             spans.append((m.start(), 3, m.end()))
