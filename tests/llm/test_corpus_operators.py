@@ -4,9 +4,11 @@ All texts, keys and insults here are made up for the tests.
 """
 
 import hashlib
+import math
 import os
 import random
 import re
+import time
 import zlib
 from array import array
 
@@ -15,6 +17,7 @@ import pytest
 
 from rentlens.llm import (decontamination, html_text, licenses, near_duplicates, packing, secrets, sharding,
                           token_files, tokens, toxicity, vector_search)
+from rentlens.llm.numbering import number_within
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, pos int, term string, shard int"
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
@@ -165,6 +168,44 @@ def test_vector_search_equals_brute_force(spark):
         assert [got[q, n + 1] for n in range(5)] == [(i, -s) for s, i in best]
 
 
+def test_vector_search_with_components_of_any_size(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, (rng.normal(size=4) * 10.0 ** rng.integers(-2, 38)).astype(np.float32).tolist()) for i in range(120)]
+    whole = {i: [math.floor(1024 * x) for x in v] for i, v in rows}
+    vectors = vector_search.scaled(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), 1024)
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in vector_search.top_k(vectors, vectors.filter("vec_id < 30"), 3).collect()}
+    for q in range(30):
+        scores = {i: sum(a * b for a, b in zip(whole[q], v)) for i, v in whole.items() if i != q}
+        best = sorted(scores, key=lambda i: (-scores[i], i))[:3]
+        assert [got[q, n + 1] for n in range(3)] == [(i, max(-1 << 63, min((1 << 63) - 1, scores[i]))) for i in best]
+
+
+def test_sortable_bytes_keep_the_order_of_numbers():
+    numbers = sorted({s * (1 << n) + d for n in range(0, 300, 7) for s in (-1, 1) for d in (-1, 0, 1)})
+    assert sorted(numbers, key=vector_search.sortable) == numbers
+
+
+def test_shards_keep_all_columns_and_move_whole_rows_once(spark, tmp_path):
+    table = spark.createDataFrame([(i, f"text {i}", i, i, None) for i in range(50)],
+                                  "doc_id long, text string, part int, place int, _slice string")
+    table.write.parquet(str(tmp_path / "rows"))
+    dealt = sharding.shuffle_into_shards(spark.read.parquet(str(tmp_path / "rows")), ["doc_id"], 4)
+    assert dealt.columns == [*table.columns, "shard", "slot"] and dict(dealt.dtypes)["slot"] == "bigint"
+    assert sorted(tuple(r)[:5] for r in dealt.collect()) == sorted(map(tuple, table.collect()))
+    nodes = dealt._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in nodes
+
+
+def test_numbers_have_no_gaps_whatever_the_slices(spark):
+    df = spark.range(1000).selectExpr("id", "id % 3 AS g").unionByName(spark.createDataFrame([(5, 2)], "id long, g long"))
+    for rows in (10, 1_000_000):
+        got = number_within(df, ["g"], ["id"], "n", slice_rows=rows).collect()
+        for g in range(3):
+            numbers = sorted(r.n for r in got if r.g == g)
+            assert numbers == list(range(len(numbers)))
+        assert len(got) == 1001
+
+
 def test_shards_are_equal_and_complete(spark, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "docs"))
     table = spark.read.parquet(str(tmp_path / "docs"))
@@ -233,6 +274,33 @@ def test_long_words_names_and_times_are_no_secrets():
     assert secrets.find_spans(text, encoding) == []
 
 
+def test_base_spans_and_many_ids_in_one_text():
+    """All values are made up for the test; none is a real credential."""
+    encoding = secrets.load_encoding(vocabulary("byte_bpe_50k.tiktoken"))
+    draw = random.Random(2)
+    pieces = ["token=", "API-key: ", "api_key='", "Password : ", "abc", "abcdef12", "AKIA", "Z9" * 8, "0f" * 12, " ", "é", "\n", "=", "."]
+    for _ in range(300):
+        text = "".join(draw.choices(pieces, k=12))
+        wanted = [("assign", m.start(), m.end()) for m in re.finditer(
+            r"""(?i:password|passwd|secret|token|api_?key)["']?[ ]*[:=][ ]*["']?([A-Za-z0-9+/_.=-]+)""", text) if len(m[1]) >= 6]
+        wanted += [("access", m.start(), m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        wanted += [("hex", m.start(), m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+        found = [(secrets.KINDS[k], a, b) for a, k, b in secrets.find_spans(text, encoding) if secrets.KINDS[k] != "random"]
+        assert sorted(found) == sorted(wanted)
+    started = time.monotonic()
+    assert len(secrets.find_spans(" ".join(f"{n:024x}" for n in range(100_000)), encoding)) == 100_000
+    assert time.monotonic() - started < 10
+
+
+def test_remembered_words_stay_within_their_memory(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 30_000)
+    encoder, fresh = tokens.WordPieceEncoder(vocabulary()), tokens.WordPieceEncoder(vocabulary())
+    texts = [prose(n, 50) for n in range(40)] + ["x" * 5000]
+    ids = [encoder.encode(t) for t in texts]
+    assert len(encoder.words) < 150 and max(map(len, encoder.words)) < 500
+    assert [fresh.encode(t) for t in reversed(texts)] == ids[::-1]
+
+
 def test_disguised_insults_are_restored(spark):
     clean = [prose(n, 30) for n in range(150)]
     toxic = [f"{prose(1000 + n, 9)} grumbot {prose(2000 + n, 9)} snivler {prose(3000 + n, 5)}" for n in range(50)]
@@ -247,7 +315,7 @@ def test_disguised_insults_are_restored(spark):
 
 def test_disguises_at_the_end_of_long_and_of_short_words():
     restorer = toxicity.Restorer(np.zeros((toxicity.LETTERS,) * 3))
-    for token in ("grumbo+", "grumbo+!", "grumb" + "0" * 30 + "t", "g.r.u.m.b.o.+"):
+    for token in ("grumbo+", "grumbo+!", "grumb" + "0" * 30 + "t", "g.r.u.m.b.o.+", "grumb0t" + "ab1c" * 5000):
         assert any(w.startswith("grumbot") for w in restorer.words_in(token)), token
     assert restorer.spaced_words("you z o g", {"you", "z", "o", "g"}) == ["zog"]
 
@@ -272,6 +340,51 @@ def test_main_text_of_pages(html, text):
     assert html_text.main_text(html, html_text.trained_tree()) == text
 
 
+ARTICLE = ("<h1>A made-up title</h1><p>This is the first paragraph of a text with enough words to count.</p>"
+           "<p>And a second one follows it, again long enough.</p>")
+
+
+@pytest.mark.parametrize("page", [
+    "<script>for(i=0;i<n;i++){if(a<b)x()}</script><article>%s</article>",
+    "<script><!-- x</script><article>%s</article>",
+    "<datalist><option value=1></datalist><article>%s</article>",
+    "<div><select><option>1<option>2</div><article>%s</article>",
+    "<form action=x><input><article>%s</article></form>",
+    "<form action=x>%s</form>",
+    "<div class='has-sidebar'>%s</div>",
+    "<div class='page header-fixed'>%s</div>",
+    "<div class=sidebar><p>About us</p></div><article>%s</article><div class=comments><article><p>A reader says much.</p></article></div>",
+])
+def test_articles_in_wrappers_and_after_odd_markup(page):
+    assert html_text.main_text(page % ARTICLE, html_text.trained_tree()) == "\n\n".join(
+        re.sub("<[^>]*>", "\n", ARTICLE).replace("\n\n", "\n").strip().split("\n"))
+
+
+@pytest.mark.parametrize("part", ["<a b", "<a b=\"", "<div>", "<textarea>", "<!--", "<select>", "<a '\">", "<"])
+def test_broken_markup_is_read_in_linear_time(part):
+    started = time.monotonic()
+    html_text.text_blocks(part * 20_000 + ">")
+    assert time.monotonic() - started < 2
+
+
+FOLDER_TYPES = {
+    decontamination.contaminated_documents: "doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, contaminated boolean",
+    vector_search.nearest_vectors: "query_id bigint, rank int, vec_id bigint, score bigint",
+    html_text.extracted_pages: "page_id bigint, url string, text string, n_chars bigint",
+    toxicity.scored_documents: "doc_id bigint, held_out boolean, score double, predicted int",
+    token_files.tokenized_documents: "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint",
+    secrets.scanned_documents: "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string",
+    sharding.shard_documents: "doc_id bigint, size bigint, text_crc32 bigint, law string, shard int, slot bigint, grown_shard int",
+}
+
+
+@pytest.mark.parametrize("job", FOLDER_TYPES, ids=lambda job: job.__name__)
+def test_columns_and_types_of_whole_tables(spark, job):
+    found = job(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    columns = FOLDER_TYPES[job].split(", ")
+    assert [" ".join(c) for c in found.dtypes][:len(columns)] == columns and found.count() > 0
+
+
 def test_pipeline_keeps_clean_documents(spark, docs):
     import corpus_pipeline
 
