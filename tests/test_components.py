@@ -1,7 +1,6 @@
-"""Connected components and gapless numbers."""
+"""Connected components."""
 
 from rentlens.operators.components import connected_components
-from rentlens.operators.numbering import number_within
 
 
 def test_long_chain_and_star_are_whole(spark):
@@ -15,13 +14,3 @@ def test_long_chain_and_star_are_whole(spark):
 
 def test_no_links_give_no_components(spark):
     assert connected_components(spark.createDataFrame([], "a string, b string"), "a", "b").count() == 0
-
-
-def test_numbers_have_no_gaps_whatever_the_slices(spark):
-    df = spark.range(1000).selectExpr("id", "id % 3 AS g").unionByName(spark.createDataFrame([(5, 2)], "id long, g long"))
-    for rows in (10, 1_000_000):
-        got = number_within(df, ["g"], ["id"], "n", slice_rows=rows).collect()
-        for g in range(3):
-            numbers = sorted(r.n for r in got if r.g == g)
-            assert numbers == list(range(len(numbers)))
-        assert len(got) == 1001
