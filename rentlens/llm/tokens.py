@@ -11,8 +11,8 @@ from array import array
 _PLAIN = re.compile(r"[\t\n\r -~À-ÖØ-öø-ÿ]*")
 _PIECE = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|'s|'t|'re|'ve|'m|'ll|'d|[^\s0-9a-zß-öø-ÿ]+")
 _GAP = re.compile(r"[ \t\n\r]+")
-# Memory for words seen before, and the same again for their pieces.
-REMEMBERED_BYTES = 16 << 20
+# Memory for words and word pieces seen before.
+REMEMBERED_BYTES = 48 << 20
 # What Python needs for an entry beside its characters and ids.
 _ENTRY_BYTES = 200
 
@@ -22,25 +22,12 @@ def tokenizer_file(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class _Remembered(dict):
-    """Ids as packed 32-bit integers, computed on first use and forgotten when they take too much memory."""
+class _Words(dict):
+    """Ids of words and of their pieces as packed 32-bit integers, computed on first use.
 
-    def __init__(self):
-        self.room = REMEMBERED_BYTES
-
-    def keep(self, text: str, ids: bytes) -> bytes:
-        size = len(text) + len(ids) + _ENTRY_BYTES
-        if size < REMEMBERED_BYTES // 64:  # long strings hardly ever come again
-            if size > self.room:
-                self.clear()
-                self.room = REMEMBERED_BYTES
-            self.room -= size
-            self[text] = ids
-        return ids
-
-
-class _Pieces(_Remembered):
-    """Ids of word pieces."""
+    Once half of the memory is full, the entries become the earlier ones.  Those used
+    again are taken over, and the rest is forgotten the next time.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer, pre_tokenizers
@@ -51,22 +38,27 @@ class _Pieces(_Remembered):
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.bytes_of = {ord(c): level.pre_tokenize_str(c)[0][0]
                          for c in map(chr, [*range(33, 127), *range(0xDF, 0x100)]) if c != "÷"}
-
-    def __missing__(self, piece: str) -> bytes:
-        return self.keep(piece, array("I", [t.id for t in self.model.tokenize(piece.translate(self.bytes_of))]).tobytes())
-
-
-class _Words(_Remembered):
-    """Ids of whole words with their punctuation, put together from pieces."""
-
-    def __init__(self, path: str):
-        super().__init__()
-        self.pieces = _Pieces(path)
+        self.earlier: dict[str, bytes] = {}
+        self.room = REMEMBERED_BYTES // 2
 
     def __missing__(self, word: str) -> bytes:
-        if _PLAIN.fullmatch(word) and "<|" not in word:
-            return self.keep(word, b"".join(map(self.pieces.__getitem__, _PIECE.findall(word.lower()))))
-        return self.keep(word, array("I", self.pieces.whole.encode(word, add_special_tokens=False).ids).tobytes())
+        ids = self.earlier.get(word) or self.computed(word)
+        size = len(word) + len(ids) + _ENTRY_BYTES
+        if size < REMEMBERED_BYTES // 64:  # long strings hardly ever come again
+            if size > self.room:
+                self.earlier, self.room = dict(self), REMEMBERED_BYTES // 2
+                self.clear()
+            self.room -= size
+            self[word] = ids
+        return ids
+
+    def computed(self, word: str) -> bytes:
+        if not _PLAIN.fullmatch(word) or "<|" in word:
+            return array("I", self.whole.encode(word, add_special_tokens=False).ids).tobytes()
+        pieces = _PIECE.findall(word.lower())
+        if pieces != [word]:
+            return b"".join(map(self.__getitem__, pieces))
+        return array("I", [t.id for t in self.model.tokenize(word.translate(self.bytes_of))]).tobytes()
 
 
 class WordPieceEncoder:

@@ -297,7 +297,7 @@ def test_remembered_words_stay_within_their_memory(monkeypatch):
     encoder, fresh = tokens.WordPieceEncoder(vocabulary()), tokens.WordPieceEncoder(vocabulary())
     texts = [prose(n, 50) for n in range(40)] + ["x" * 5000]
     ids = [encoder.encode(t) for t in texts]
-    assert len(encoder.words) < 150 and max(map(len, encoder.words)) < 500
+    assert len(encoder.words) + len(encoder.words.earlier) < 150 and max(map(len, encoder.words)) < 500
     assert [fresh.encode(t) for t in reversed(texts)] == ids[::-1]
 
 
