@@ -110,3 +110,21 @@ def detail_run_stats(cleaned: DataFrame, details: DataFrame, attached: DataFrame
         *[F.col(c).cast("bigint") for c in ("total", "skipped", "successful", "failed", "previous")],
         (F.col("previous") + F.col("successful")).cast("bigint").alias("final"),
         F.col("done_ids").cast("bigint"))
+
+
+def collection_report(crawls: DataFrame, cleaning: DataFrame, runs: DataFrame, districts: DataFrame) -> DataFrame:
+    """The reports of all stages of a run side by side, per district and, with NULL for it, in total.
+
+    Every district of ``districts`` or with stored details has a row; counts without rows are 0.
+    """
+    names = districts.select("district_id", "district")
+    crawled = (crawls.filter(F.col("crawl_id").isNotNull()).join(names, "district_id").groupBy("district")
+               .agg(F.count(F.lit(1)).alias("crawls"), F.sum("failed_crawls").alias("failed_crawls")))
+    cleaned = cleaning.select("district", F.col("rows_in").alias("raw_rows"), "rows_removed", F.col("rows_out").alias("cleaned_rows"))
+    done = runs.select("district", "skipped", "successful", "failed", F.col("previous").alias("previous_rows"),
+                       F.col("final").alias("final_rows"))
+    every = names.select("district").union(runs.select("district")).filter(F.col("district").isNotNull()).distinct()
+    for stage in (crawled, cleaned, done):
+        every = every.join(stage, "district", "left")
+    counts = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in every.columns[1:]]
+    return every.rollup("district").agg(*counts)

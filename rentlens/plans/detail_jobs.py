@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens import schemas
-from rentlens.operators import captures, details
+from rentlens.operators import captures, catalogue, details
 from rentlens.plans import inputs
-from rentlens.plans.listing_jobs import run_build_listings, run_clean_listings
+from rentlens.plans.listing_jobs import CleaningRun, ListingsBuild, run_build_listings, run_clean_listings
 from rentlens.session import stored, work_path
 from rentlens.sources import tables, writers
+from rentlens.sources.details_files import read_details_files
 
 
 def _usable_captures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,23 +138,79 @@ def build_details(spark: SparkSession, data_dir: str) -> DataFrame:
                              tables.ad_pages(spark, data_dir), out).details
 
 
-def pages_to_details(spark: SparkSession, data_dir: str) -> DataFrame:
+@dataclass
+class CollectionRun:
+    listings: ListingsBuild
+    cleaning: CleaningRun
+    details: DetailsRun
+    output: str
+
+
+def run_collection(spark: SparkSession, data_dir: str) -> CollectionRun:
     """The whole collection chain: search pages to raw, cleaned, then new details.
 
     Each stage writes its table; a stage that yields no rows stops the chain
     with an error before later stages write anything.
     """
     root = work_path(spark, "chain", fresh=True)
-    raw = run_build_listings(spark, data_dir, f"{root}/raw_listings").rows
+    listings = run_build_listings(spark, data_dir, f"{root}/raw_listings")
+    raw = listings.rows
     if raw.isEmpty():
         raise RuntimeError("no raw listings were built from the search pages")
-    cleaned = run_clean_listings(raw.select(*schemas.LISTING_COLUMNS), f"{root}/cleaned_listings").rows
-    if cleaned.isEmpty():
+    cleaning = run_clean_listings(raw.select(*schemas.LISTING_COLUMNS), f"{root}/cleaned_listings")
+    if cleaning.rows.isEmpty():
         raise RuntimeError("cleaning left no listings")
     existing = tables.card_details(spark, data_dir)
     seed_details(existing, f"{root}/details")
-    return run_build_details(cleaned, existing, tables.ad_pages(spark, data_dir),
-                             f"{root}/details").details
+    found = run_build_details(cleaning.rows, existing, tables.ad_pages(spark, data_dir), f"{root}/details")
+    return CollectionRun(listings, cleaning, found, root)
+
+
+def pages_to_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The details table after a whole collection run."""
+    return run_collection(spark, data_dir).details.details
+
+
+def collection_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stage of a collection run took in, removed, skipped, added and failed.
+
+    It is put together from the reports that the stages store as they run, and is stored
+    beside them.
+    """
+    run = run_collection(spark, data_dir)
+    report = details.collection_report(run.listings.stats, run.cleaning.stats, run.details.stats,
+                                       tables.districts(spark, data_dir))
+    return writers.write_report(report, f"{run.output}/details", "collection_run")
+
+
+@dataclass
+class DetailsLoad:
+    records: DataFrame
+    errors: DataFrame
+
+
+def run_load_details(files: DataFrame, output: str) -> DetailsLoad:
+    """Load saved details files: good records start a details table at ``output``, bad ones an error table.
+
+    The files are read once, into a table of all records that both are written from.
+    """
+    records = stored(read_details_files(files), "details_records")
+    seed_details(records.filter(F.col("problem").isNull()), output)
+    bad = records.filter(F.col("problem").isNotNull()).select("file_id", "district", "record_no", "problem")
+    return DetailsLoad(records, writers.write_report(bad, output, "errors"))
+
+
+def load_details_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the saved details files, with what is wrong with it, if anything."""
+    return run_load_details(tables.details_files(spark, data_dir), work_path(spark, "loaded_details", fresh=True)).records
+
+
+def refresh_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Details rows brought up to date with the latest usable ad pages, and written by district."""
+    refreshed = stored(catalogue.refresh_details(tables.card_details(spark, data_dir), inputs.parsed_ads(spark, data_dir)),
+                       "refreshed")
+    seed_details(refreshed, work_path(spark, "refreshed_details", fresh=True))
+    return refreshed
 
 
 def replay_details_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,14 @@ DETAIL_FIELDS = T.StructType([
 
 DETAILS = T.StructType(DETAIL_FIELDS.fields + [T.StructField("district", T.StringType())])
 
+# Details files as text, one row per file.
+DETAILS_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("district", T.StringType()),
+    T.StructField("saved_at", T.TimestampNTZType()),
+    T.StructField("content", T.StringType()),
+])
+
 LISTING_COLUMNS = [f.name for f in LISTINGS.fields]
 DETAIL_COLUMNS = [f.name for f in DETAILS.fields]
 
@@ -73,4 +81,5 @@ TABLE_SCHEMAS = {
     "ad_pages": AD_PAGES,
     "raw_listings": LISTINGS,
     "card_details": DETAILS,
+    "details_files": DETAILS_FILES,
 }

@@ -37,3 +37,7 @@ def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "card_details")
+
+
+def details_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "details_files")
