@@ -16,24 +16,24 @@ from pyspark.sql import functions as F
 
 from rentlens.session import stored
 
-STEP = 8
+STEP = 12
 
 # ``path`` holds a node's siblings from the lowest level up, null where it has none.  The binary
 # digits of its ``place``, from the last one on, tell whether it stands to their right.
-# Siblings travel as bytes, as they make up most of a climbing row.
+# Digests travel as bytes, as they make up most of a climbing row, and every turn stores its rows.
 _FOLD = """aggregate(transform(path, (sibling, level) -> struct(lower(hex(sibling)) AS digest, shiftright(place, level) % 2 AS on_right)),
     {start}, (below, sibling) -> sha2(concat(if(sibling.on_right = 1, sibling.digest, ''), below,
                                              if(sibling.on_right = 0, coalesce(sibling.digest, ''), '')), 256))"""
 _PASSED = "aggregate(path, {start}, (below, sibling) -> concat(below, coalesce(sibling, X'')))"
 CLIMB = f"""
 WITH RECURSIVE climb (doc_id, tree, leaf, folded, siblings, parent) AS (
-  SELECT doc_id, tree, leaf, {_FOLD.format(start="found")}, {_PASSED.format(start="X''")}, parent
+  SELECT doc_id, tree, unhex(leaf), unhex({_FOLD.format(start="found")}), {_PASSED.format(start="X''")}, parent
   FROM {{leaves}}
   UNION ALL
-  SELECT doc_id, tree, leaf, {_FOLD.format(start="folded")}, {_PASSED.format(start="siblings")}, nodes.parent
+  SELECT doc_id, tree, leaf, unhex({_FOLD.format(start="lower(hex(folded))")}), {_PASSED.format(start="siblings")}, nodes.parent
   FROM climb JOIN {{nodes}} AS nodes ON climb.parent = nodes.node
 )
-SELECT doc_id, tree, leaf, folded, sha2(lower(hex(siblings)), 256) AS proof FROM climb
+SELECT doc_id, tree, lower(hex(leaf)) AS leaf, lower(hex(folded)) AS folded, sha2(lower(hex(siblings)), 256) AS proof FROM climb
 WHERE parent = :top OR parent IS NULL
 """
 

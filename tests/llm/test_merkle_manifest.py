@@ -46,7 +46,7 @@ def _expected(rows):
                   for n, tree in enumerate(trees) for i, leaf in enumerate(tree[0]))
 
 
-@pytest.mark.parametrize("rows", [1, 2, 255, 700])
+@pytest.mark.parametrize("rows", [1, 2, 255, 10000])
 def test_untouched_rows_verify(spark, rows):
     langs = [None, "", "de", "é", "en", "en", "en", "en"]
     data = [(i, f"text {i}", langs[i * i % 8], None if i % 3 else "web", None if i % 5 else i) for i in range(rows)]
