@@ -8,14 +8,10 @@ Weights are cut into ranges 0-1, 1-2, 2-4, 4-8, ..., each with a process of its
 a bag draws whole ranges at once, thins only its last one, and stops as soon as no
 later point can matter, instead of drawing for every unit of weight.
 
-Documents that share a band of their signature are compared shingle by shingle, and
-the pairs that are similar enough are joined into classes.  Copies, as judged by
-their words, stand for each other from the start.  The texts of a group first meet
-its most central ones, those that share bands with the most others and so lie closest
-to the origin of the group.  Groups that still hold several classes meet other leaders
-until no link turns up.  That joins most of a group without comparing all its pairs.
-What is left are pairs across classes: each one is compared, unless the shingles that
-its texts share with any other class are too few for them to be similar.
+Copies, as judged by their words, stand for each other from the start.  Documents that
+share a band of their signature form a family.  Its most central text is compared with all
+others shingle by shingle, and what each of them has changed tells which others it is similar
+to (see ``families``).  So every link in a family counts, yet its pairs are never listed.
 """
 
 from __future__ import annotations
@@ -28,15 +24,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm import corpus
-from rentlens.operators.components import connected_components
+from rentlens.llm import corpus, families
 from rentlens.session import stored
 
 SHINGLE = 5
-SIMILARITY = 0.8
+PERCENT = 80
 BANDS, BAND_PARTS = 24, 6
-# Ways to pair the bands for buckets of two, tried before the classes are brought up to date.
-SHIFTS = 3
 # Characters hashed at once; longer texts are hashed alone.
 CHUNK = 1 << 20
 
@@ -165,66 +158,15 @@ def _list_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             items = mix(np.repeat(h, n) + nth.astype(np.uint64) * _ODD).view(np.int64)
             ends = np.searchsorted(np.repeat(doc, n), np.arange(1, b - a))
-            yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b], "bag": np.split(items, ends)})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b], "size": np.bincount(doc, n, b - a).astype(np.int32),
+                                "shingles": np.split(items, ends)})
 
 
-def _proposals(texts: DataFrame, turn: int) -> DataFrame:
-    """Pairs to compare: every text with the leaders of its buckets.
-
-    A bucket holds the texts that agree in one band, or in two.  Its classes are
-    dealt into two lots anew in each ``turn``, and a lot is led by its most central
-    text.  Buckets are only aggregated and joined, so their size does not matter.
-    """
-    # Shifts up to half the bands give every two bands once.
-    shifts = [(turn * SHIFTS + n) % (BANDS // 2) + 1 for n in range(SHIFTS)]
-    keys = F.concat("bands", *(F.zip_with("bands", F.concat(F.slice("bands", n + 1, BANDS), F.slice("bands", 1, n)),
-                                          lambda one, two: F.xxhash64(one, two)) for n in shifts))
-    members = texts.select("doc_id", "component", "central", F.explode(keys).alias("key"))
-    me, lot = F.struct("central", "doc_id", "component"), F.pmod(F.xxhash64(F.lit(turn), "key", "component"), F.lit(2))
-    leaders = (members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                          *(F.max(F.when(lot == n, me)).alias(f"lot{n}") for n in (0, 1)))
-               .filter(F.col("low") != F.col("high")).select("key", F.array("lot0", "lot1").alias("leaders")))
-    pairs = members.join(leaders, "key").select("doc_id", "component", F.explode("leaders").alias("leader"))
-    return pairs.filter(F.col("leader.component") != F.col("component")).select(
-        F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")).distinct()
-
-
-def _open_pairs(texts: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
-    """Every pair of texts that share a band, are in different classes and may be similar.
-
-    Two texts of different classes only share shingles that several classes have.
-    How many of these a text holds bounds its similarity to all texts outside its
-    class, so no pair left out here can reach ``threshold``.
-    """
-    items = contents.join(texts.select("doc_id", "component"), "doc_id").select(
-        "doc_id", "component", F.size("bag").alias("size"), F.explode("bag").alias("item"))
-    mixed = (items.groupBy("item").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter(F.col("low") != F.col("high")).select("item"))
-    reach = (items.join(mixed, "item").groupBy("doc_id", "size").agg(F.count(F.lit(1)).alias("common"))
-             .filter(F.col("common") / F.col("size") >= threshold))
-    members = stored(texts.join(reach, "doc_id").select("doc_id", "component", "size", "common", "bands"), "open")
-    one, two = (members.select(F.explode("bands").alias("key"), F.struct("*").alias(side)) for side in ("one", "two"))
-    most = F.least("one.common", "two.common")
-    return one.join(two, "key").filter(
-        (F.col("one.doc_id") < F.col("two.doc_id")) & (F.col("one.component") != F.col("two.component"))
-        & (most / (F.col("one.size") + F.col("two.size") - most) >= threshold)
-        # A pair with several common bands counts in the first of them.
-        & (F.array_intersect("one.bands", "two.bands")[0] == F.col("key"))
-    ).select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b"))
-
-
-def _with_company(signed: DataFrame) -> DataFrame:
-    """Texts that share a band with another one; ``central`` counts how often they do."""
-    keys = signed.select("doc_id", F.explode("bands").alias("key"))
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).filter(F.col("texts") > 1)
-    return signed.join(keys.join(shared, "key").groupBy("doc_id").agg(F.sum("texts").alias("central")), "doc_id")
-
-
-def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id, class_id, class_size`` for every document; the class is its smallest id.
 
     Documents of a class are linked by pairs whose bags of five-word shingles
-    have a weighted Jaccard similarity of ``threshold`` or more.  A text of one
+    have a weighted Jaccard similarity of ``percent`` or more.  A text of one
     to four words is a single shingle.  Texts without words, null counting as
     empty, only match the same text.  Ids must be distinct and not null; rows
     without an id are left out.  An empty table gives no rows.
@@ -234,33 +176,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     firsts = signed.groupBy("copy").agg(F.min("doc_id").alias("first"))
     copies = signed.select("doc_id", "copy").join(firsts, "copy").select("doc_id", "first")
     signed = signed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "bands")
-    signed = stored(_with_company(signed), "bands")
-    contents = stored(docs.join(signed.select("doc_id"), "doc_id", "left_semi")
-                      .mapInPandas(_list_shingles, "doc_id bigint, bag array<bigint>"), "bags")
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        a = contents.select(F.col("doc_id").alias("a"), F.col("bag").alias("bag_a"))
-        b = contents.select(F.col("doc_id").alias("b"), F.col("bag").alias("bag_b"))
-        shared = F.size(F.array_intersect("bag_a", "bag_b"))
-        total = F.size("bag_a") + F.size("bag_b") - shared
-        # Rows are small but costly to compare, so their bytes must not decide on the number of tasks.
-        return stored(pairs.repartition(tasks, "a", "b").join(b, "b").join(a, "a")
-                      .filter(shared / total >= threshold).select("a", "b"), "links")
-
-    classes = signed.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
-    tried, turn, complete = None, 0, False
-    while not complete:
-        labelled = signed.join(classes, signed["doc_id"] == classes["node"], "left").select(
-            "doc_id", "bands", "central", F.coalesce("component", "doc_id").alias("component"))
-        pairs = _proposals(labelled, turn)
-        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs, "pairs")
-        found = confirmed(pairs)
-        if found.isEmpty():
-            found, complete = confirmed(stored(_open_pairs(labelled, contents, threshold), "open_pairs")), True
-        links = found.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        classes = stored(connected_components(links, "a", "b"), "classes")
-        tried, turn = tried.unionByName(pairs) if tried else pairs, turn + 1
+    groups = stored(families.around_leaders(signed.select("doc_id", F.col("bands").alias("keys"))), "families")
+    contents = stored(docs.join(groups, "doc_id", "left_semi")
+                      .mapInPandas(_list_shingles, "doc_id bigint, size int, shingles array<bigint>"), "bags")
+    classes = stored(families.linked_classes(groups, contents, percent), "classes")
     named = copies.join(classes, copies["first"] == classes["node"], "left").select(
         "doc_id", F.coalesce("component", "first").alias("class_id"))
     sizes = named.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))

@@ -112,15 +112,17 @@ def test_large_group_of_unequal_copies_equals_brute_force(spark):
     assert {r["doc_id"]: r["class_id"] for r in found.collect()} == classes
 
 
-def test_classes_are_whole_without_leaders(spark, monkeypatch):
-    """Leaders only save work: pairs that never meet one are compared all the same."""
+def test_variants_of_variants_equal_brute_force(spark):
+    """Texts far from the centre of their group are linked through the changes that they share."""
     draw, origin = random.Random(6), prose(51, 120).split()
-    texts = {i: " ".join(f"changed{i}" if draw.random() < i % 12 / 200 else word for word in origin) for i in range(80)}
+    texts = {}
+    for branch in range(8):
+        start = [f"branch{branch}" if draw.random() < branch / 100 else word for word in origin]
+        for i in range(branch, 160, 8):
+            texts[i] = " ".join(f"changed{i}" if draw.random() < i % 5 / 200 else word for word in start)
     classes = linked_classes(texts)
-    monkeypatch.setattr(near_duplicates, "_proposals", lambda table, turn: table.select(
-        table["doc_id"].alias("a"), table["doc_id"].alias("b")).limit(0))
     found = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
-    assert 1 < len(set(classes.values())) < 80
+    assert 1 < len(set(classes.values())) < 160
     assert {r["doc_id"]: r["class_id"] for r in found.collect()} == classes
 
 
