@@ -40,15 +40,14 @@ def clean_listings(raw: DataFrame) -> DataFrame:
 
     Priced rows always stay, repeats included; a lone priceless row stays; a
     group of priceless rows only disappears whole.  Priced rows pass through
-    without any shuffle; only priceless rows are decided by the key counts,
-    and a kept priceless row is by definition the only row of its key, so it
-    is carried through the aggregation itself and no join back is needed.
+    without any shuffle.  Keys are counted on their two columns alone, and only
+    priceless rows are then looked up among the keys that occur once.
     """
     listings = blank_prices_to_null(raw).select(*LISTING_COLUMNS)
-    priced = listings.filter(~priceless())
-    counts = key_counts(listings)
-    lone = counts.filter((F.col("n") == 1) & (F.col("n_priceless") == 1)).select("row.*")
-    return priced.unionByName(lone)
+    lone = (listings.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("n"), F.count_if(priceless()).alias("n_priceless"))
+            .filter((F.col("n") == 1) & (F.col("n_priceless") == 1)).select(*(F.col(c).alias(f"lone_{c}") for c in _KEY)))
+    same = F.col("district").eqNullSafe(F.col("lone_district")) & F.col("card_id").eqNullSafe(F.col("lone_card_id"))
+    return listings.filter(~priceless()).unionByName(listings.filter(priceless()).join(lone, same, "left_semi"))
 
 
 def cleaning_stats(raw: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rentlens.operators import pricing, quality, reports
 from rentlens.plans import inputs
-from rentlens.session import work_path
+from rentlens.session import stored, work_path
 from rentlens.sources import tables, writers
 
 
@@ -96,15 +96,20 @@ def district_condition_head(spark: SparkSession, data_dir: str,
     return reports.district_condition_head(pairs)
 
 
+def _stored_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The means, joined once: the pivot reads them for its column list and again for its cells."""
+    return stored(avg_by_district_condition(spark, data_dir), "means")
+
+
 def condition_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conditions by districts table of mean price per square metre."""
-    return reports.condition_pivot(avg_by_district_condition(spark, data_dir),
+    return reports.condition_pivot(_stored_means(spark, data_dir),
                                    tables.districts(spark, data_dir))
 
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bar segments of the stacked and grouped charts."""
-    return reports.chart_series(avg_by_district_condition(spark, data_dir),
+    return reports.chart_series(_stored_means(spark, data_dir),
                                 tables.districts(spark, data_dir))
 
 
@@ -146,18 +151,20 @@ class PriceReport:
 
 
 def run_price_report(cleaned: DataFrame, details: DataFrame, districts: DataFrame,
-                     output: str) -> PriceReport:
+                     output: str, candidates: DataFrame | None = None) -> PriceReport:
     """Join, price and report, writing the priced table and every report.
 
     Fails when no district has both inputs; districts lacking one are listed
     in ``skipped``.  The priced rows are written by district; every report
     comes from that one table, reduced to distinct value combinations with
     their counts, and is written under ``output``/reports, then read back.
+    ``candidates`` may name the listings that have a price, where they can be
+    read without cleaning; only the coverage then needs ``cleaned``.
     """
     spark = cleaned.sparkSession
     coverage = writers.write_report(reports.district_coverage(cleaned, details, districts), output, "district_coverage")
     skipped = reports.require_coverage(coverage)
-    rows = pricing.priced_listings(cleaned, details, districts)
+    rows = pricing.priced_listings(cleaned if candidates is None else candidates, details, districts)
     writers.write_by_district(rows, f"{output}/priced")
     priced = writers.read_partitioned(spark, f"{output}/priced", rows.schema)
     pairs = writers.write_table(pricing.pairs_from_priced(priced), f"{output}/pairs")
@@ -181,4 +188,5 @@ def price_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price report job; returns the means by district and condition."""
     out = work_path(spark, "price_report", fresh=True)
     return run_price_report(inputs.cleaned(spark, data_dir), tables.card_details(spark, data_dir),
-                            tables.districts(spark, data_dir), out).means
+                            tables.districts(spark, data_dir), out,
+                            pricing.priced_candidates(tables.raw_listings(spark, data_dir))).means

@@ -49,3 +49,8 @@ def test_reports_use_reduced_join_sides(spark):
     # Both sides of the priced join are aggregated before they meet.
     text = plan_text(inputs.pairs(spark, data_dir("sf0.01"), ("condition",)))
     assert text.count("HashAggregate") >= 4
+
+
+def test_cleaning_counts_keys_without_sorting_rows(spark):
+    text = plan_text(cleaning.clean_listings(tables.raw_listings(spark, data_dir("sf0.01"))))
+    assert "HashAggregate" in text and "SortAggregate" not in text
