@@ -59,18 +59,25 @@ def _links_by_changes(members: DataFrame, classes: DataFrame, percent: int) -> D
     step = 2 * (100 + percent)
     named = members.filter(F.col("doc_id") != F.col("leader")).join(classes, members["doc_id"] == classes["node"], "left").select(
         "leader", "doc_id", "slack", "changes", F.coalesce("component", "doc_id").alias("component"))
-    mixed = named.groupBy("leader").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                        F.max("slack").alias("most")).filter(F.col("low") != F.col("high"))
+    # The most slack among the sets of other classes; families of one class have none and drop out.
+    slacks = named.groupBy("leader", "component").agg(F.max("slack").alias("slack"))
+    top = slacks.groupBy("leader").agg(F.max(F.struct("slack", "component")).alias("top"))
+    rivals = (slacks.join(top, "leader").filter(F.col("component") != F.col("top.component"))
+              .groupBy("leader").agg(F.first("top").alias("top"), F.max("slack").alias("next")))
+    most = F.when(F.col("component") == F.col("top.component"), F.col("next")).otherwise(F.col("top.slack"))
     # At least one common change, and so many that even the partner with the most slack is reached.
     least = F.greatest(F.lit(1), F.ceil(-(F.col("slack") + F.col("most")) / step))
-    open_sets = stored(named.join(mixed.select("leader", "most"), "leader")
+    open_sets = stored(named.join(rivals, "leader").withColumn("most", most)
                        .withColumn("prefix", F.size("changes") - least + 1).filter(F.col("prefix") > 0)
                        .select("leader", "doc_id", "slack", "changes", F.size("changes").alias("total"), "component", "prefix"), "open_sets")
-    items = open_sets.select("leader", "doc_id", F.explode("changes").alias("change"))
-    counts = items.groupBy("leader", "change").agg(F.count(F.lit(1)).alias("sets"))
-    ordered = (items.join(counts.filter(F.col("sets") > 1), ["leader", "change"])
+    items = open_sets.select("leader", "doc_id", "component", F.explode("changes").alias("change"))
+    # Only changes that several classes have can link two of them.
+    counts = (items.groupBy("leader", "change").agg(F.count(F.lit(1)).alias("sets"), F.min("component").alias("low"),
+                                                    F.max("component").alias("high"))
+              .filter(F.col("low") != F.col("high")).select("leader", "change", "sets"))
+    ordered = (items.join(counts, ["leader", "change"])
                .groupBy("leader", "doc_id").agg(F.array_sort(F.collect_list(F.struct("sets", "change"))).alias("common")))
-    # Changes that no other set has come first in the order and lead nowhere.
+    # Changes that no other class has come first in the order and lead nowhere.
     # Lists carry no changes, as those of a long text would be repeated in each of its lists.
     listed = stored(open_sets.drop("changes").join(ordered.withColumn("shared", F.size("common")), ["leader", "doc_id"])
                     .withColumn("reach", F.col("prefix") - (F.col("total") - F.col("shared"))).filter(F.col("reach") > 0)
