@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rentlens.session import prepare
+
+# New files that one micro-batch takes, in bytes.  Every batch has a fixed cost, whatever it
+# holds: each state partition is opened, saved and reported on.  So small files share a batch.
+BATCH_BYTES = 1 << 30
+
 
 def stream_of(spark: SparkSession, folder: str, schema: StructType, glob: str | None = None,
-              max_files_per_trigger: int = 1) -> DataFrame:
+              batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A Parquet file stream over ``folder`` with a fixed schema.
 
     ``glob`` picks the files of one table when several share the folder.
-    Each micro-batch takes at most ``max_files_per_trigger`` new files.
+    Each micro-batch takes new files of at most ``batch_bytes`` together, or a single larger one.
     """
+    prepare(spark)
     reader = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+              .option("maxBytesPerTrigger", batch_bytes))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(folder)

@@ -14,7 +14,7 @@ from rentlens.plans import inputs
 from rentlens.session import file_system, work_path
 from rentlens.sources import tables
 from rentlens.operators.dims import broadcast_if_small, district_names
-from rentlens.streaming.common import run_until_caught_up, stream_of
+from rentlens.streaming.common import BATCH_BYTES, run_until_caught_up, stream_of
 from rentlens.streaming.versions import VersionedTable
 
 def _source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
@@ -170,7 +170,7 @@ def _status_class(status: F.Column) -> F.Column:
 
 
 def stream_fetch_health_to(spark: SparkSession, search: tuple[str, str | None],
-                           ads: tuple[str, str | None], root: str) -> DataFrame:
+                           ads: tuple[str, str | None], root: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Distinct captures per (archive, fetch day, status class) from both archive streams.
 
     Stored repeats are removed by a streaming de-duplication on the capture
@@ -178,7 +178,7 @@ def stream_fetch_health_to(spark: SparkSession, search: tuple[str, str | None],
     watermark and is kept in checkpointed state.
     """
     def view(src: tuple[str, str | None], schema, kind: str) -> DataFrame:
-        return stream_of(spark, src[0], schema, src[1]).select(
+        return stream_of(spark, src[0], schema, src[1], batch_bytes).select(
             F.lit(kind).alias("kind"), "capture_id", "fetched_on", "status")
 
     both = view(search, schemas.SEARCH_PAGES, "search").unionByName(

@@ -151,3 +151,22 @@ def test_streams_read_tables_stored_as_folders(spark, tmp_path):
     for stream in (jobs.stream_clean_listings, jobs.stream_fetch_health):
         whole, parts = (sorted(map(repr, stream(spark, str(folder)).collect())) for folder in (path, tmp_path))
         assert whole and whole == parts
+
+
+def _batches(root: str, checkpoint: str = "checkpoint") -> int:
+    return sum(name.isdigit() for name in os.listdir(os.path.join(root, checkpoint, "commits")))
+
+
+def test_small_files_share_a_batch_of_fetch_health(spark):
+    path = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="stream-batches-")
+    sources = []
+    for name in ("search_pages", "ad_pages"):
+        os.makedirs(os.path.join(work, name))
+        _split(f"{path}/{name}.parquet", os.path.join(work, name), 3)
+        sources.append((os.path.join(work, name), "*.parquet"))
+    whole = jobs.stream_fetch_health_to(spark, *sources, os.path.join(work, "whole"))
+    assert _batches(os.path.join(work, "whole")) == 1
+    single = jobs.stream_fetch_health_to(spark, *sources, os.path.join(work, "single"), batch_bytes=1)
+    assert _batches(os.path.join(work, "single")) == 3
+    assert whole.count() and sorted(map(repr, whole.collect())) == sorted(map(repr, single.collect()))
