@@ -46,7 +46,8 @@ def _totals_into(table: VersionedTable):
 # --- raw listings from the search-page archive --------------------------------------
 
 def stream_build_listings_to(spark: SparkSession, pages: tuple[str, str | None], districts: DataFrame,
-                             root: str, max_pages: int = config.MAX_PAGES) -> DataFrame:
+                             root: str, max_pages: int = config.MAX_PAGES,
+                             batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Build raw listings from a search-page stream into ``root``/listings, by district.
 
     Each batch parses its own pages and publishes their cards.  Once the stream has caught
@@ -62,7 +63,7 @@ def stream_build_listings_to(spark: SparkSession, pages: tuple[str, str | None],
 
     found = VersionedTable(spark, f"{root}/pages", parsed(spark.createDataFrame([], schemas.SEARCH_PAGES)).schema,
                            merge=cards.latest_page_captures)
-    stream = stream_of(spark, pages[0], schemas.SEARCH_PAGES, pages[1])
+    stream = stream_of(spark, pages[0], schemas.SEARCH_PAGES, pages[1], batch_bytes)
     run_until_caught_up(stream.writeStream.foreachBatch(_batches_into(found, parsed)), f"{root}/checkpoint")
     rows = cards.listing_rows(cards.kept_pages(cards.latest_page_captures(found.read())))
     listings = VersionedTable(spark, f"{root}/listings", rows.schema, by=("district",))
@@ -81,7 +82,8 @@ def stream_build_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- cleaning a raw-listing stream --------------------------------------------------
 
-def stream_clean_listings_to(spark: SparkSession, raw: tuple[str, str | None], root: str) -> DataFrame:
+def stream_clean_listings_to(spark: SparkSession, raw: tuple[str, str | None], root: str,
+                             batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Clean a raw-listing stream into the tables ``root``/priced and ``root``/lone.
 
     Rows with a price always stay and are only passed on.  Whether a priceless row is the
@@ -89,7 +91,7 @@ def stream_clean_listings_to(spark: SparkSession, raw: tuple[str, str | None], r
     and updates the entries of its own ads alone, and reports those with priceless rows.  The
     last report of an ad counts, so a row that looked alone vanishes once another one arrives.
     """
-    rows = cleaning.blank_prices_to_null(stream_of(spark, raw[0], schemas.LISTINGS, raw[1]))
+    rows = cleaning.blank_prices_to_null(stream_of(spark, raw[0], schemas.LISTINGS, raw[1], batch_bytes))
     priced = VersionedTable(spark, f"{root}/priced", schemas.LISTINGS)
     run_until_caught_up(rows.filter(~cleaning.priceless()).writeStream.foreachBatch(_batches_into(priced)),
                         f"{root}/checkpoint_priced")
@@ -117,7 +119,7 @@ def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- running means as details arrive ------------------------------------------------
 
 def stream_price_means_to(spark: SparkSession, details_src: tuple[str, str | None], cleaned: DataFrame,
-                          districts: DataFrame, root: str) -> DataFrame:
+                          districts: DataFrame, root: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Maintain sums behind the mean price per square metre as details rows stream in.
 
     Each arriving details row joins the static cleaned listings of its
@@ -131,7 +133,7 @@ def stream_price_means_to(spark: SparkSession, details_src: tuple[str, str | Non
     # otherwise recompute the cleaning for every micro-batch.
     pricing.listing_weights(cleaned).write.mode("overwrite").parquet(f"{root}/listing_weights")
     weights = spark.read.parquet(f"{root}/listing_weights")
-    stream = stream_of(spark, details_src[0], schemas.DETAILS, details_src[1])
+    stream = stream_of(spark, details_src[0], schemas.DETAILS, details_src[1], batch_bytes)
     pairs = pricing.weighted_pairs(None, stream, districts, reduce_details=False,
                                    detail_cols=("condition",), listing_side=weights)
     sums = pairs.groupBy("district", "condition").agg(
@@ -204,7 +206,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- details from an ad-page stream -------------------------------------------------
 
 def incremental_details_to(spark: SparkSession, pages: tuple[str, str | None], cleaned: DataFrame,
-                           existing: DataFrame, root: str) -> DataFrame:
+                           existing: DataFrame, root: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Details for pending listing rows, built from an ad-page stream into ``root``.
 
     The stream only tells which files are new.  Each batch picks the latest page of every
@@ -225,7 +227,8 @@ def incremental_details_to(spark: SparkSession, pages: tuple[str, str | None], c
             fresh = spark.read.schema(schemas.AD_PAGES).parquet(*new)
             found.append(batch_id, captures.parse_ad_pages(fresh, urls=pending))
 
-    stream = stream_of(spark, pages[0], schemas.AD_PAGES, pages[1]).select(F.col("_metadata.file_path").alias("file"))
+    stream = (stream_of(spark, pages[0], schemas.AD_PAGES, pages[1], batch_bytes)
+              .select(F.col("_metadata.file_path").alias("file")))
     run_until_caught_up(stream.writeStream.foreachBatch(add), f"{root}/checkpoint")
     new_rows = details.new_details(details.attach_pages(pending, found.read()))
     return existing.select(*schemas.DETAIL_COLUMNS).unionByName(new_rows)

@@ -170,3 +170,16 @@ def test_small_files_share_a_batch_of_fetch_health(spark):
     single = jobs.stream_fetch_health_to(spark, *sources, os.path.join(work, "single"), batch_bytes=1)
     assert _batches(os.path.join(work, "single")) == 3
     assert whole.count() and sorted(map(repr, whole.collect())) == sorted(map(repr, single.collect()))
+
+
+def test_small_files_share_a_batch_of_price_means(spark):
+    path = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="stream-batches-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    _split(f"{path}/card_details.parquet", landing, 3)
+    static = inputs.cleaned(spark, path), tables.districts(spark, path)
+    whole, single = os.path.join(work, "whole"), os.path.join(work, "single")
+    once = rows_of(jobs.stream_price_means_to(spark, (landing, "*.parquet"), *static, whole))
+    assert_same_rows(rows_of(jobs.stream_price_means_to(spark, (landing, "*.parquet"), *static, single, batch_bytes=1)), once)
+    assert once and (_batches(whole), _batches(single)) == (1, 3)
