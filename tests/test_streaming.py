@@ -183,3 +183,16 @@ def test_small_files_share_a_batch_of_price_means(spark):
     once = rows_of(jobs.stream_price_means_to(spark, (landing, "*.parquet"), *static, whole))
     assert_same_rows(rows_of(jobs.stream_price_means_to(spark, (landing, "*.parquet"), *static, single, batch_bytes=1)), once)
     assert once and (_batches(whole), _batches(single)) == (1, 3)
+
+
+def test_small_files_share_a_batch_of_cleaning(spark):
+    work = tempfile.mkdtemp(prefix="stream-batches-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    _split(f"{data_dir('odd')}/raw_listings.parquet", landing, 3)
+    whole, single = os.path.join(work, "whole"), os.path.join(work, "single")
+    once = _multiset(jobs.stream_clean_listings_to(spark, (landing, "*.parquet"), whole), schemas.LISTING_COLUMNS)
+    assert once == _multiset(jobs.stream_clean_listings_to(spark, (landing, "*.parquet"), single, batch_bytes=1),
+                             schemas.LISTING_COLUMNS)
+    for checkpoint in ("checkpoint_priced", "checkpoint_lone"):
+        assert once and (_batches(whole, checkpoint), _batches(single, checkpoint)) == (1, 3)
