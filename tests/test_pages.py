@@ -5,10 +5,12 @@ The pages below are made up for the tests, in the shape of the archived pages.
 
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
 
 from rentlens import schemas
 from rentlens.functions.html import ad_page_fields, search_page_cards
 from rentlens.operators import captures, cards
+from rentlens.session import apply_runtime_conf
 
 GRID_PAGE = """
 <div data-testid="listing-grid">
@@ -140,3 +142,15 @@ def test_page_plan_urls(spark):
         f"?search[district_id]=41&currency=UZS&page={p}" for p in (1, 2)]
     assert cards.page_plan(_district_table(spark), [], 3).count() == 6
     assert cards.page_plan(_district_table(spark), [99], 3).count() == 0
+
+
+def test_python_workers_get_long_pages_in_small_batches(spark):
+    apply_runtime_conf(spark)
+
+    @F.pandas_udf("long")
+    def batch_bytes(html):
+        return html.str.len() * 0 + int(html.str.len().sum())
+
+    pages = spark.range(0, 600, 1, 1).select(F.repeat(F.lit("x"), F.lit(20_000)).alias("html"))
+    largest = pages.select(batch_bytes("html").alias("n")).agg(F.max("n")).first()[0]
+    assert 20_000 <= largest <= 3_000_000
