@@ -196,3 +196,17 @@ def test_small_files_share_a_batch_of_cleaning(spark):
                              schemas.LISTING_COLUMNS)
     for checkpoint in ("checkpoint_priced", "checkpoint_lone"):
         assert once and (_batches(whole, checkpoint), _batches(single, checkpoint)) == (1, 3)
+
+
+def test_small_files_share_a_batch_of_incremental_details(spark):
+    path = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="stream-batches-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    _split(f"{path}/ad_pages.parquet", landing, 3)
+    static = inputs.cleaned(spark, path), tables.card_details(spark, path)
+    whole, single = os.path.join(work, "whole"), os.path.join(work, "single")
+    once = _multiset(jobs.incremental_details_to(spark, (landing, "*.parquet"), *static, whole), schemas.DETAIL_COLUMNS)
+    assert once == _multiset(jobs.incremental_details_to(spark, (landing, "*.parquet"), *static, single, batch_bytes=1),
+                             schemas.DETAIL_COLUMNS)
+    assert once and (_batches(whole), _batches(single)) == (1, 3)
