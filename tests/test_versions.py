@@ -57,10 +57,10 @@ def test_a_stopped_details_run_resumes(spark, tmp_path, monkeypatch):
 
     monkeypatch.setattr(VersionedTable, "publish", stop_at_second)
     with pytest.raises(Exception):
-        jobs.incremental_details_to(spark, (landing, None), cleaned, existing, str(tmp_path / "out"))
+        jobs.incremental_details_to(spark, (landing, None), cleaned, existing, str(tmp_path / "out"), batch_bytes=1)
     monkeypatch.undo()
     table = VersionedTable(spark, str(tmp_path / "out/captures"), schemas.AD_PAGES)
     assert table.version() == 0 and len(table.folders()) == 1
-    out = jobs.incremental_details_to(spark, (landing, None), cleaned, existing, str(tmp_path / "out"))
+    out = jobs.incremental_details_to(spark, (landing, None), cleaned, existing, str(tmp_path / "out"), batch_bytes=1)
     batch = details.build_details(cleaned, existing, inputs.parsed_ads(spark, path))
     assert sorted(map(repr, out.collect())) == sorted(map(repr, batch.select(*out.columns).collect()))
