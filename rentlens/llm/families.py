@@ -20,11 +20,20 @@ from rentlens.operators.components import connected_components
 from rentlens.session import stored
 
 
+def shared_lists(sets: DataFrame) -> DataFrame:
+    """``key, doc_id, company``: every list of two or more sets, and how many it holds."""
+    listed = sets.select("doc_id", F.explode("keys").alias("key"))
+    return stored(listed.join(listed.groupBy("key").agg(F.count(F.lit(1)).alias("company"))
+                              .filter(F.col("company") > 1), "key"), "lists")
+
+
 def around_leaders(sets: DataFrame) -> DataFrame:
     """``leader, doc_id``: each set with the most central set of every list that it shares."""
-    listed = sets.select("doc_id", F.explode("keys").alias("key"))
-    shared = stored(listed.join(listed.groupBy("key").agg(F.count(F.lit(1)).alias("company"))
-                                .filter(F.col("company") > 1), "key"), "lists")
+    return led(shared_lists(sets))
+
+
+def led(shared: DataFrame) -> DataFrame:
+    """``leader, doc_id``: the sets of ``shared_lists`` with the most central set of each list."""
     central = shared.groupBy("doc_id").agg(F.sum("company").alias("central"))
     leaders = shared.join(central, "doc_id").groupBy("key").agg(
         F.max(F.struct("central", "doc_id"))["doc_id"].alias("leader"))

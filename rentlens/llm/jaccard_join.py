@@ -6,9 +6,15 @@ is therefore listed under its parts, by their position and content.  A list hold
 texts that are nearly alike, so texts that merely share a passage never meet, and
 almost every text is alone in all its lists and skipped as a whole.
 
-Deriving answers.  Each list is led by its most central set.  Only the leader is compared
-with the others shingle by shingle; the answers for all other pairs follow from what each
-set has more or less than its leader (see ``families``).
+Ruling out pairs.  A sketch of a set holds one bit for each of many bins: whether the bin has
+an odd number of its shingles.  Two sets differ in at least as many shingles as their sketches
+differ in bits, so short sketches rule out nearly every pair that is not similar.  Only the
+others are compared shingle by shingle.
+
+Deriving answers.  Each list is led by its most central set, which is compared with the others
+first.  Then only pairs from different classes are left.  Short lists give them one by one.
+In long lists they would be too many; there the answers follow from what each set has more or
+less than its leader (see ``families``).
 """
 
 from __future__ import annotations
@@ -20,15 +26,21 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from rentlens.llm import corpus, families
 from rentlens.llm.near_duplicates import mix
+from rentlens.operators.components import connected_components
 from rentlens.session import stored
 
 WORDS = 3
 PERCENT = 90
 # Characters hashed at once; longer texts are hashed alone.
 CHUNK = 1 << 20
+# Lists of more sets than this are not searched pair by pair.
+SHORT_LIST = 128
+# Bins of a sketch for each shingle in which similar sets may differ.
+BINS = 16
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = np.frombuffer(bytes(c + 32 if 65 <= c <= 90 else c for c in range(256)), np.uint8)
@@ -99,6 +111,31 @@ def part_keys(shingles: np.ndarray, sizes: np.ndarray, percent: int = PERCENT) -
     return keys.view(np.int64), np.bincount(of, weights=parts, minlength=len(sizes)).astype(np.int64)
 
 
+def sketches(shingles: np.ndarray, sizes: np.ndarray, percent: int = PERCENT) -> list[np.ndarray]:
+    """For each set, which of its bins hold an odd number of shingles, 64 bins an integer.
+
+    The number of bins is a power of two, so a longer sketch can be folded to a shorter one.
+    """
+    most = 2 * sizes * (100 - percent) // (100 + percent) + 1
+    bins = np.maximum(64, 1 << np.ceil(np.log2(BINS * most)).astype(np.int64))
+    ends = np.cumsum(bins)
+    inside = mix(shingles.view(np.uint64) ^ _ODD) & np.repeat(bins - 1, sizes).astype(np.uint64)
+    held = np.bincount(np.repeat(ends - bins, sizes) + inside.astype(np.int64), minlength=int(ends[-1]))
+    return np.split(np.packbits((held & 1).astype(np.uint8)).view(np.int64), ends[:-1] // 64)
+
+
+@F.pandas_udf(IntegerType())
+def differing_bins(a: pd.Series, b: pd.Series) -> pd.Series:
+    """In how many bins two sketches differ; the sets differ in no fewer shingles."""
+    found = np.zeros(len(a), np.int32)
+    for i, (long, short) in enumerate(zip(a, b)):
+        if len(long) < len(short):
+            long, short = short, long
+        folded = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)
+        found[i] = np.bitwise_count((folded ^ short).view(np.uint64)).sum()
+    return pd.Series(found)
+
+
 def _chunks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
     start = size = 0
     for i, text in enumerate(texts):
@@ -124,18 +161,66 @@ def _describe(words: int, percent: int):
     return describe
 
 
-def _list_shingles(words: int):
+def _list_shingles(words: int, percent: int):
     def list_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [(t or "").encode() for t in batch["text"]]
             for a, b in _chunks(texts):
                 shingles, sizes = shingle_sets(texts[a:b], words)
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b], "size": sizes,
+                                    "sketch": sketches(shingles, sizes, percent),
                                     "shingles": np.split(shingles, np.cumsum(sizes)[:-1])})
     return list_shingles
 
 
-def similar_components(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Pairs ``a, b`` with the size and one column of both sets."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("size").cast("bigint").alias(f"{side}_size"),
+                                       F.col(column).alias(f"{side}_{column}")), side)
+    return pairs
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose sets are similar; most others are ruled out by their sketches."""
+    total = F.col("a_size") + F.col("b_size")
+    possible = stored(_with_both(pairs, sets, "sketch").filter(
+        (100 + percent) * differing_bins("a_sketch", "b_sketch") <= (100 - percent) * total).select("a", "b"), "possible_links")
+    common = F.size(F.array_intersect("a_shingles", "b_shingles"))
+    return _with_both(possible, sets, "shingles").filter((100 + percent) * common >= percent * total).select("a", "b")
+
+
+def _pairs_across(lists: DataFrame) -> DataFrame:
+    """Distinct pairs ``a, b`` of different classes that share a short list."""
+    # Nearly alike texts share many lists with the same members, which are looked at once.
+    alike = lists.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("component", "doc_id"))).alias("sets")).select("sets").distinct()
+    first = alike.select(F.explode("sets").alias("one"), "sets")
+    later = F.filter("sets", lambda other: other["component"] > F.col("one.component"))
+    return first.select(F.col("one.doc_id").alias("a"), F.explode(later).alias("other")).select(
+        "a", F.col("other.doc_id").alias("b")).distinct()
+
+
+def _linked_classes(lists: DataFrame, sets: DataFrame, percent: int, short_list: int) -> DataFrame:
+    """``node, component`` for every set that is linked with another one of its ``lists``."""
+    stars = families.led(lists).filter(F.col("leader") != F.col("doc_id")).select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
+    links = stored(_similar(stars, sets, percent), "links")
+    classes = stored(connected_components(links, "a", "b"), "classes")
+    named = lists.join(classes, lists["doc_id"] == classes["node"], "left").select(
+        "key", "doc_id", "company", F.coalesce("component", "doc_id").alias("component"))
+    several = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
+        F.col("low") != F.col("high")).select("key")
+    unsettled = stored(named.join(several, "key"), "open_lists")
+    links = links.unionByName(_similar(_pairs_across(unsettled.filter(F.col("company") <= short_list)), sets, percent))
+    long_lists = unsettled.filter(F.col("company") > short_list)
+    if not long_lists.isEmpty():
+        groups = stored(families.led(long_lists), "families")
+        links = links.unionByName(families.linked_classes(groups, sets, percent).select(
+            F.col("node").alias("a"), F.col("component").alias("b")))
+    return connected_components(links, "a", "b")
+
+
+def similar_components(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
+                       short_list: int = SHORT_LIST) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document.
 
     Two documents are linked when the sets of their runs of ``words`` words, cut at ASCII
@@ -143,16 +228,17 @@ def similar_components(docs: DataFrame, words: int = WORDS, percent: int = PERCE
     more.  A component is named by its smallest id.  A text with fewer words is one
     shingle.  Null texts count as empty; texts without words are linked with nothing.
     Ids must be distinct; rows without an id are left out, other columns are ignored.
-    An empty table gives no rows.
+    An empty table gives no rows.  Lists of up to ``short_list`` sets are searched pair by
+    pair; the result is the same for any value.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").filter(F.col("doc_id").isNotNull())
     sets = stored(docs.mapInPandas(
         _describe(words, percent), "doc_id bigint, size int, content binary, keys array<bigint>"), "set_parts")
     firsts = sets.filter(F.col("size") > 0).groupBy("content").agg(F.min("doc_id").alias("first"), F.first("keys").alias("keys"))
-    groups = stored(families.around_leaders(firsts.select(F.col("first").alias("doc_id"), "keys")), "families")
-    candidates = docs.join(groups, "doc_id", "left_semi").mapInPandas(
-        _list_shingles(words), "doc_id bigint, size int, shingles array<bigint>")
-    classes = families.linked_classes(groups, stored(candidates, "shingle_sets"), percent)
+    lists = families.shared_lists(firsts.select(F.col("first").alias("doc_id"), "keys"))
+    candidates = docs.join(lists, "doc_id", "left_semi").mapInPandas(
+        _list_shingles(words, percent), "doc_id bigint, size int, sketch array<bigint>, shingles array<bigint>")
+    classes = _linked_classes(lists, stored(candidates, "shingle_sets"), percent, short_list)
     named = firsts.join(classes, firsts["first"] == classes["node"], "left").select(
         "content", F.coalesce("component", "first").alias("component"))
     return sets.join(named, "content", "left").select(

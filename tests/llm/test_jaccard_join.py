@@ -1,12 +1,15 @@
 """The exact n-gram join against a comparison of all pairs."""
 
+import os
 import random
 import re
+from urllib.parse import unquote, urlparse
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rentlens.llm import jaccard_join
+from rentlens.llm import families, jaccard_join
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -58,6 +61,48 @@ def test_components_equal_all_pairs(spark, edits):
     assert found == _components(texts)
 
 
+def test_lists_too_long_for_single_pairs(spark):
+    rng = random.Random(5)
+    origin = [str(rng.random()) for _ in range(80)]
+    texts = dict(enumerate(_variants(rng, origin, 60, (1, 3))))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id)
+             for r in jaccard_join.similar_components(docs, short_list=10).collect()}
+    assert found == _components(texts)
+
+
+def test_sketches_never_differ_in_more_bins_than_the_sets_in_shingles():
+    rng = np.random.default_rng(3)
+    for size in (1, 7, 300, 5000):
+        base = np.unique(rng.integers(-2**63, 2**63 - 1, size))
+        other = np.unique(np.concatenate((base[size // 8:], rng.integers(-2**63, 2**63 - 1, size // 20))))
+        pair = jaccard_join.sketches(np.concatenate((base, other)), np.array([len(base), len(other)]))
+        bins = jaccard_join.differing_bins.func(*([p] for p in pair))[0]
+        assert bins <= len(np.setxor1d(base, other))
+        assert size < 300 or bins > len(np.setxor1d(base, other)) * 3 // 4
+
+
+def test_long_texts_that_are_not_similar_store_little(spark, monkeypatch):
+    """Each of these texts shares some lists with others, but differs from them in many shingles."""
+    rng = random.Random(7)
+    origin = [f"w{n}" for n in range(2000)]
+    texts = []
+    for _ in range(60):
+        at = rng.randrange(1600)
+        texts.append(" ".join(origin[:at] + [str(rng.randrange(10**6)) for _ in range(350)] + origin[at + 350:]))
+    written = []
+
+    def stored(df, name, store=jaccard_join.stored):
+        table = store(df, name)
+        written.extend(os.path.getsize(unquote(urlparse(file).path)) for file in table.inputFiles())
+        return table
+    monkeypatch.setattr(jaccard_join, "stored", stored)
+    monkeypatch.setattr(families, "stored", stored)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert jaccard_join.similar_components(docs).filter("doc_id != component_id").count() == 0
+    assert sum(written) < 3 * sum(map(len, texts))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert jaccard_join.similar_components(docs).collect() == []
