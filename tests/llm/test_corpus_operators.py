@@ -303,6 +303,14 @@ def test_remembered_words_stay_within_their_memory(monkeypatch):
     assert [fresh.encode(t) for t in reversed(texts)] == ids[::-1]
 
 
+def test_a_word_is_remembered_once_whatever_surrounds_it():
+    encoder = tokens.WordPieceEncoder(vocabulary())
+    text = "pear, Pear. (pear) PEAR! pear7pear ÉTÉ;été"
+    ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
+    assert ids == encoder.words.whole.encode(text, add_special_tokens=False).ids
+    assert sorted(encoder.words) == sorted(["pear", "été", "7", *",.()!;"])
+
+
 def test_disguised_insults_are_restored(spark):
     clean = [prose(n, 30) for n in range(150)]
     toxic = [f"{prose(1000 + n, 9)} grumbot {prose(2000 + n, 9)} snivler {prose(3000 + n, 5)}" for n in range(50)]
