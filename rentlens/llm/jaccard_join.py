@@ -9,10 +9,11 @@ almost every text is alone in all its lists and skipped as a whole.
 Ruling out pairs.  A sketch of a set holds one bit for each of many bins: whether the bin has
 an odd number of its shingles.  Two sets differ in at least as many shingles as their sketches
 differ in bits, so short sketches rule out nearly every pair that is not similar.  Only the
-others are compared shingle by shingle.
+others are compared shingle by shingle.  Within a short list a task compares brief sketches of
+all its sets at once, so pairs that are not similar never become rows.
 
 Deriving answers.  Each list is led by its most central set, which is compared with the others
-first.  Then only pairs from different classes are left.  Short lists give them one by one.
+first.  Then only pairs from different classes are left.  Short lists are searched for them.
 In long lists they would be too many; there the answers follow from what each set has more or
 less than its leader (see ``families``).
 """
@@ -41,6 +42,8 @@ CHUNK = 1 << 20
 SHORT_LIST = 128
 # Bins of a sketch for each shingle in which similar sets may differ.
 BINS = 16
+# Most integers of a brief sketch, which goes along to each list of its set.
+BRIEF = 16
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = np.frombuffer(bytes(c + 32 if 65 <= c <= 90 else c for c in range(256)), np.uint8)
@@ -124,6 +127,11 @@ def sketches(shingles: np.ndarray, sizes: np.ndarray, percent: int = PERCENT) ->
     return np.split(np.packbits((held & 1).astype(np.uint8)).view(np.int64), ends[:-1] // 64)
 
 
+def folded(sketch: np.ndarray, length: int) -> np.ndarray:
+    """A sketch with the bins of ``length`` integers; one that is no longer than that stays as it is."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, length), axis=0) if len(sketch) > length else sketch
+
+
 @F.pandas_udf(IntegerType())
 def differing_bins(a: pd.Series, b: pd.Series) -> pd.Series:
     """In how many bins two sketches differ; the sets differ in no fewer shingles."""
@@ -131,8 +139,7 @@ def differing_bins(a: pd.Series, b: pd.Series) -> pd.Series:
     for i, (long, short) in enumerate(zip(a, b)):
         if len(long) < len(short):
             long, short = short, long
-        folded = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)
-        found[i] = np.bitwise_count((folded ^ short).view(np.uint64)).sum()
+        found[i] = np.bitwise_count((folded(long, len(short)) ^ short).view(np.uint64)).sum()
     return pd.Series(found)
 
 
@@ -167,8 +174,9 @@ def _list_shingles(words: int, percent: int):
             texts = [(t or "").encode() for t in batch["text"]]
             for a, b in _chunks(texts):
                 shingles, sizes = shingle_sets(texts[a:b], words)
+                found = sketches(shingles, sizes, percent)
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b], "size": sizes,
-                                    "sketch": sketches(shingles, sizes, percent),
+                                    "sketch": found, "brief": [folded(s, BRIEF) for s in found],
                                     "shingles": np.split(shingles, np.cumsum(sizes)[:-1])})
     return list_shingles
 
@@ -190,14 +198,35 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return _with_both(possible, sets, "shingles").filter((100 + percent) * common >= percent * total).select("a", "b")
 
 
-def _pairs_across(lists: DataFrame) -> DataFrame:
-    """Distinct pairs ``a, b`` of different classes that share a short list."""
+def _possible_pairs(percent: int):
+    """Pairs of each list whose classes differ and whose brief sketches do not rule them out."""
+    def possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            left, right = [], []
+            for ids, classes, sizes, briefs in batch.itertuples(index=False):
+                length = min(map(len, briefs))
+                bins = np.stack([folded(b, length) for b in briefs]).view(np.uint64)
+                differing = sum(np.bitwise_count(column[:, None] ^ column).astype(np.int64) for column in bins.T)
+                total = sizes[:, None].astype(np.int64) + sizes
+                a, b = np.nonzero((classes[:, None] < classes) & ((100 + percent) * differing <= (100 - percent) * total))
+                left.append(ids[a])
+                right.append(ids[b])
+            if left:
+                yield pd.DataFrame({"a": np.concatenate(left), "b": np.concatenate(right)})
+    return possible
+
+
+def _pairs_across(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``a, b`` of different classes that share a short list and may be similar."""
     # Nearly alike texts share many lists with the same members, which are looked at once.
-    alike = lists.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("component", "doc_id"))).alias("sets")).select("sets").distinct()
-    first = alike.select(F.explode("sets").alias("one"), "sets")
-    later = F.filter("sets", lambda other: other["component"] > F.col("one.component"))
-    return first.select(F.col("one.doc_id").alias("a"), F.explode(later).alias("other")).select(
-        "a", F.col("other.doc_id").alias("b")).distinct()
+    alike = (lists.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("component", "doc_id"))).alias("sets"))
+             .groupBy("sets").agg(F.min("key").alias("key")))
+    members = alike.select("key", F.explode("sets").alias("one")).select("key", "one.*").join(
+        sets.select("doc_id", "size", "brief"), "doc_id")
+    columns = ["doc_id", "component", "size", "brief"]
+    whole = members.groupBy("key").agg(F.collect_list(F.struct(*columns)).alias("sets"))
+    return whole.select(*(F.col(f"sets.{c}").alias(c) for c in columns)).mapInPandas(
+        _possible_pairs(percent), "a bigint, b bigint").distinct()
 
 
 def _linked_classes(lists: DataFrame, sets: DataFrame, percent: int, short_list: int) -> DataFrame:
@@ -210,7 +239,8 @@ def _linked_classes(lists: DataFrame, sets: DataFrame, percent: int, short_list:
     several = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
         F.col("low") != F.col("high")).select("key")
     unsettled = stored(named.join(several, "key"), "open_lists")
-    links = links.unionByName(_similar(_pairs_across(unsettled.filter(F.col("company") <= short_list)), sets, percent))
+    links = links.unionByName(_similar(
+        _pairs_across(unsettled.filter(F.col("company") <= short_list), sets, percent), sets, percent))
     long_lists = unsettled.filter(F.col("company") > short_list)
     if not long_lists.isEmpty():
         groups = stored(families.led(long_lists), "families")
@@ -237,7 +267,7 @@ def similar_components(docs: DataFrame, words: int = WORDS, percent: int = PERCE
     firsts = sets.filter(F.col("size") > 0).groupBy("content").agg(F.min("doc_id").alias("first"), F.first("keys").alias("keys"))
     lists = families.shared_lists(firsts.select(F.col("first").alias("doc_id"), "keys"))
     candidates = docs.join(lists, "doc_id", "left_semi").mapInPandas(
-        _list_shingles(words, percent), "doc_id bigint, size int, sketch array<bigint>, shingles array<bigint>")
+        _list_shingles(words, percent), "doc_id bigint, size int, sketch array<bigint>, brief array<bigint>, shingles array<bigint>")
     classes = _linked_classes(lists, stored(candidates, "shingle_sets"), percent, short_list)
     named = firsts.join(classes, firsts["first"] == classes["node"], "left").select(
         "content", F.coalesce("component", "first").alias("component"))

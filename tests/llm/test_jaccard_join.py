@@ -71,6 +71,18 @@ def test_lists_too_long_for_single_pairs(spark):
     assert found == _components(texts)
 
 
+def test_a_list_of_sets_that_are_not_similar_gives_no_pairs(spark):
+    rng = np.random.default_rng(11)
+    shared = rng.integers(-2**63, 2**63, 100)
+    sets = [np.concatenate((shared, rng.integers(-2**63, 2**63, 100))) for _ in range(40)]
+    sets.append(np.concatenate((sets[0][:-1], sets[1][-1:])))
+    found = jaccard_join.sketches(np.concatenate(sets), np.full(41, 200))
+    rows = [(n, 200, jaccard_join.folded(s, jaccard_join.BRIEF).tolist()) for n, s in enumerate(found)]
+    briefs = spark.createDataFrame(rows, "doc_id bigint, size int, brief array<bigint>")
+    lists = briefs.select("doc_id", F.col("doc_id").alias("component"), F.explode(F.array(F.lit(1), F.lit(2))).alias("key"))
+    assert [tuple(r) for r in jaccard_join._pairs_across(lists, briefs, 90).collect()] == [(0, 40)]
+
+
 def test_sketches_never_differ_in_more_bins_than_the_sets_in_shingles():
     rng = np.random.default_rng(3)
     for size in (1, 7, 300, 5000):
